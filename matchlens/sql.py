@@ -1,0 +1,7 @@
+"""Reference SQL (DuckDB dialect) stating what some jobs return, used to test them.
+
+Each constant is named for what it computes; ``QUERIES`` maps job names to
+them.  The views are the input tables under their own names.
+"""
+
+QUERIES: dict[str, str] = {}
