@@ -130,3 +130,154 @@ def team_objective_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 def route_platforms(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Routing region of every game's platform."""
     return M.route_platforms(matches(spark, tables_dir))
+
+
+# Reference SQL (DuckDB) for the jobs above, over the input tables as views.
+_GAMES = "SELECT DISTINCT ON (info.game_id) * FROM matches WHERE info.game_id IS NOT NULL"
+_PARTICIPANTS = f"""
+    SELECT info.game_id AS game_id, info.game_duration AS game_duration, info.game_version AS game_version,
+           info.queue_id AS queue_id,
+           CAST(UNNEST(generate_series(1, len(info.participants))) AS INTEGER) AS slot,
+           UNNEST(info.participants) AS e
+    FROM ({_GAMES})
+"""
+_SUPPORTED = f"""
+    SELECT game_id, slot, e.puuid AS puuid, queue_id, e.champion_name AS champion_name,
+           e.individual_position AS individual_position
+    FROM ({_PARTICIPANTS}) WHERE queue_id IN (420, 400) AND e.puuid IS NOT NULL
+"""
+_RANKED_OR_DRAFT = f"""
+    WITH s AS ({_SUPPORTED}),
+    c AS (SELECT puuid, CASE WHEN bool_or(queue_id = 420) THEN 420 ELSE 400 END AS q FROM s GROUP BY puuid)
+    SELECT s.* FROM s JOIN c ON s.puuid = c.puuid AND s.queue_id = c.q
+"""
+_VALID = f"""
+    SELECT game_id, slot, e.puuid AS puuid, e.champion_name AS champion_name,
+           e.individual_position AS individual_position
+    FROM ({_PARTICIPANTS})
+    WHERE game_version IS NOT NULL AND game_duration >= 900
+      AND e.individual_position IS NOT NULL AND e.individual_position <> 'Invalid'
+"""
+_POSITION_SHARE = f"""
+    SELECT champion_name, individual_position, games,
+           SUM(games) OVER (PARTITION BY champion_name) AS champion_games,
+           games * 100.0 / SUM(games) OVER (PARTITION BY champion_name) AS percentage
+    FROM (SELECT champion_name, individual_position, COUNT(*) AS games FROM ({_VALID})
+          GROUP BY champion_name, individual_position)
+"""
+
+
+def _frequent_sql(child: str, pct: int) -> str:
+    return f"""
+    WITH r AS (SELECT * FROM ({_RANKED_OR_DRAFT}) WHERE {child} IS NOT NULL),
+    c AS (SELECT puuid, {child}, COUNT(*) AS n, SUM(COUNT(*)) OVER (PARTITION BY puuid) AS t
+          FROM r GROUP BY puuid, {child})
+    SELECT r.game_id, r.slot, r.puuid, r.{child}, c.n * 100.0 / c.t AS share
+    FROM r JOIN c ON r.puuid = c.puuid AND r.{child} = c.{child}
+    WHERE c.n * 100 >= {pct} * c.t
+    """
+
+
+PARTICIPANT_KDA_SQL = f"""
+    SELECT game_id, slot,
+           CASE WHEN e.deaths = 0 THEN CAST(e.kills + e.assists AS DOUBLE)
+                ELSE (e.kills + e.assists) / e.deaths END AS kda
+    FROM ({_PARTICIPANTS})
+"""
+TOTAL_PINGS_SQL = f"""
+    SELECT game_id, slot,
+           CAST(e.all_in_pings AS BIGINT) + e.assist_me_pings + e.command_pings + e.enemy_missing_pings
+           + e.enemy_vision_pings + e.hold_pings + e.get_back_pings + e.need_vision_pings
+           + e.on_my_way_pings + e.push_pings + e.basic_pings + e.vision_cleared_pings AS total_pings
+    FROM ({_PARTICIPANTS})
+"""
+SURRENDER_TIMING_SQL = f"""
+    SELECT info.game_id AS game_id, info.game_duration AS game_duration,
+           CAST(floor(info.game_duration / 60) AS BIGINT) AS minute,
+           info.game_duration >= 1 AND info.game_duration < 1200 AS early
+    FROM ({_GAMES})
+"""
+DURATION_BUCKETS_SQL = f"""
+    SELECT game_id, bucket_start, '[' || bucket_start || ' - ' || (bucket_start + 5) || ']' AS bucket
+    FROM (SELECT info.game_id AS game_id, CAST(floor(info.game_duration / 300) * 5 AS INTEGER) AS bucket_start
+          FROM ({_GAMES}))
+"""
+CHAMPION_SLUGS_SQL = """
+    SELECT champion_id, champion_name, regexp_replace(champion_name, '[ .'']', '', 'g') AS slug,
+           lower(regexp_replace(champion_name, '[ .'']', '', 'g')) AS file_slug
+    FROM champion_list
+"""
+SUPPORTED_QUEUE_ROWS_SQL = f"SELECT game_id, slot, puuid, queue_id FROM ({_SUPPORTED})"
+RANKED_OR_DRAFT_ROWS_SQL = f"SELECT game_id, slot, puuid, queue_id FROM ({_RANKED_OR_DRAFT})"
+FREQUENT_CHAMPION_ROWS_SQL = _frequent_sql("champion_name", 7)
+FREQUENT_POSITION_ROWS_SQL = _frequent_sql("individual_position", 20)
+VALID_PARTICIPANTS_SQL = _VALID
+POSITION_SHARE_BY_CHAMPION_SQL = _POSITION_SHARE
+MAIN_POSITION_ROWS_SQL = f"""
+    SELECT v.game_id, v.slot, v.champion_name, v.individual_position
+    FROM ({_VALID}) v JOIN ({_POSITION_SHARE}) s
+      ON v.champion_name = s.champion_name AND v.individual_position = s.individual_position
+    WHERE s.games * 100 > 35 * s.champion_games
+"""
+SEASON_MATCHES_SQL = f"""
+    SELECT info.game_id AS game_id, match_id, info.game_creation AS game_creation
+    FROM ({_GAMES}) WHERE info.game_creation >= 1736409600000
+"""
+DISTINCT_MATCHES_SQL = """
+    SELECT match_id, corpus, seed_puuid, collected_at, info.game_id AS game_id
+    FROM (SELECT DISTINCT * FROM matches)
+"""
+MERGED_CORPORA_SQL = """
+    SELECT info.game_id AS game_id, bool_or(corpus = 'ladder') AS in_ladder,
+           bool_or(corpus = 'specialist') AS in_specialist
+    FROM matches WHERE info.game_id IS NOT NULL GROUP BY info.game_id
+"""
+COLLAPSE_TO_GAMES_SQL = f"""
+    SELECT info.game_id AS game_id, info.game_duration AS game_duration, info.teams[1].win AS team1_win,
+           len(list_filter(info.participants, lambda p: p.game_ended_in_surrender)) > 0 AS surrendered,
+           len(list_filter(info.participants, lambda p: p.game_ended_in_early_surrender)) > 0 AS early_surrendered
+    FROM ({_GAMES})
+"""
+MATCH_HEADERS_SQL = f"""
+    SELECT info.game_id AS game_id, info.game_creation AS game_creation, info.game_duration AS game_duration,
+           info.game_version AS game_version, info.platform_id AS platform_id, info.queue_id AS queue_id,
+           participant_ids
+    FROM ({_GAMES})
+"""
+MATCH_TEAMS_SQL = f"""
+    SELECT game_id, team_number, t.team_id AS team_id, t.win AS win, t.objectives.tower.kills AS towers,
+           t.objectives.tower.first AS first_tower, t.objectives.atakhan.first AS atakhan,
+           t.objectives.baron.kills AS barons, t.objectives.dragon.kills AS dragons,
+           t.objectives.horde.kills AS grubs, t.objectives.rift_herald.kills AS heralds
+    FROM (SELECT info.game_id AS game_id,
+                 CAST(UNNEST(generate_series(1, len(info.teams))) AS INTEGER) AS team_number,
+                 UNNEST(info.teams) AS t
+          FROM ({_GAMES}))
+"""
+STUDY_GAMES_SQL = """
+    SELECT DISTINCT ON (info.game_id) * FROM matches
+    WHERE corpus = 'ladder' AND info.game_id IS NOT NULL AND info.game_version IS NOT NULL
+      AND info.game_duration >= 900
+      AND len(list_filter(info.participants, lambda p: p.individual_position IS NOT NULL
+                                               AND p.individual_position <> 'Invalid')) > 0
+"""
+TEAM_OBJECTIVE_ROWS_SQL = f"""
+    SELECT game_id, t.team_id AS team_id, t.win AS won, t.objectives.tower.kills AS towers,
+           t.objectives.tower.first AS first_tower, coalesce(t.objectives.atakhan.first, false) AS atakhan,
+           t.objectives.baron.kills AS barons, t.objectives.dragon.kills AS dragons,
+           t.objectives.horde.kills AS grubs, t.objectives.rift_herald.kills AS heralds,
+           game_duration, surrendered
+    FROM (SELECT info.game_id AS game_id, info.game_duration AS game_duration,
+                 len(list_filter(info.participants, lambda p: p.game_ended_in_surrender)) > 0 AS surrendered,
+                 UNNEST(info.teams) AS t
+          FROM ({STUDY_GAMES_SQL}))
+"""
+ROUTE_PLATFORMS_SQL = f"""
+    SELECT info.game_id AS game_id, info.platform_id AS platform_id,
+           CASE WHEN lower(trim(info.platform_id)) IN ('na1', 'br1', 'la1', 'la2') THEN 'americas'
+                WHEN lower(trim(info.platform_id)) IN ('euw1', 'eun1', 'tr1', 'ru') THEN 'europe'
+                WHEN lower(trim(info.platform_id)) IN ('kr', 'jp1') THEN 'asia'
+                WHEN lower(trim(info.platform_id)) IN ('oc1', 'ph2', 'sg2', 'th2', 'tw2', 'vn2') THEN 'sea'
+                ELSE 'europe' END AS region
+    FROM ({_GAMES})
+"""
