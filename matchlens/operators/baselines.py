@@ -22,22 +22,60 @@ BASELINE_COLUMNS = ["champion", "position", "win", "metric", *STAT_NAMES]
 MULTI_KILL_COLUMNS = ["champion", "position", "win", *C.MULTI_KILL_FIELDS]
 
 
-def ladder_facts(matches: DataFrame, fields=FACT_FIELDS) -> DataFrame:
-    """Valid participant rows of top-ladder games."""
-    return M.valid_participants(
-        matches, [*fields, "win", "champion_name"], game_columns=["game_duration"], corpus="ladder"
+BASELINE_FIELDS = [*FACT_FIELDS, *C.MULTI_KILL_FIELDS, "champion_name", "win"]
+
+
+def baseline_facts(matches: DataFrame, fields=BASELINE_FIELDS) -> DataFrame:
+    """Valid participant rows of both corpora, each game once, for every baseline.
+
+    Columns: game_id, slot, in_ladder (some stored copy of the game is in the
+    ladder corpus), game_duration, surrendered (any participant's game ended
+    in surrender), individual_position and the requested fields.  Games have
+    a known patch and last at least 15 minutes; rows have a real position.
+    All five baselines read this one table, so a job publishing them scans
+    and deduplicates the match table once.
+    """
+    fields = list(dict.fromkeys([*fields, "individual_position"]))
+    where = F.col("info.game_version").isNotNull() & (F.col("info.game_duration") >= C.MIN_STUDY_SECONDS)
+    g = (
+        matches.where(where)
+        .select(
+            F.col("info.game_id").alias("game_id"),
+            (F.col("corpus") == "ladder").alias("_ladder"),
+            F.col("info.game_duration").alias("game_duration"),
+            D.any_true(F.col("info.participants.game_ended_in_surrender")).alias("surrendered"),
+            F.arrays_zip(*[F.col(f"info.participants.{f}").alias(f) for f in fields]).alias("_p"),
+        )
+        .where(F.col("game_id").isNotNull())
+        .groupBy("game_id")
+        .agg(
+            F.bool_or("_ladder").alias("in_ladder"),
+            F.first("game_duration").alias("game_duration"),
+            F.first("surrendered").alias("surrendered"),
+            F.first("_p").alias("_p"),
+        )
     )
+    rows = g.select("game_id", "in_ladder", "game_duration", "surrendered", F.posexplode("_p").alias("_pos", "_e"))
+    rows = rows.select(
+        "game_id", (F.col("_pos") + 1).cast("int").alias("slot"), "in_ladder", "game_duration", "surrendered",
+        *[F.col(f"_e.{f}").alias(f) for f in fields],
+    )
+    return rows.where(D.valid_position("individual_position"))
+
 
+def ladder_facts(facts: DataFrame) -> DataFrame:
+    """Valid rows of top-ladder games."""
+    return facts.where("in_ladder")
 
-def specialist_facts(matches: DataFrame, fields=FACT_FIELDS) -> DataFrame:
-    """Valid participant rows of both corpora played in a main position of their champion."""
-    valid = M.valid_participants(matches, [*fields, "win", "champion_name"], game_columns=["game_duration"])
-    return K.main_position_rows(valid)
 
+def specialist_facts(facts: DataFrame) -> DataFrame:
+    """Valid rows of both corpora played in a main position of their champion."""
+    return K.main_position_rows(facts)
 
-def role_baseline(matches: DataFrame, exact: bool = True) -> DataFrame:
+
+def role_baseline(facts: DataFrame, exact: bool = True) -> DataFrame:
     """Profiles of the 29 metrics by (position, win) over top-ladder games; champion ``GLOBAL``."""
-    rows = metric_rows(ladder_facts(matches), ["individual_position", "win"])
+    rows = metric_rows(ladder_facts(facts), ["individual_position", "win"])
     prof = profile(rows, ["individual_position", "win", "metric"], scale="scale", exact=exact)
     return prof.select(
         F.lit(C.GLOBAL_CHAMPION).alias("champion"),
@@ -48,9 +86,9 @@ def role_baseline(matches: DataFrame, exact: bool = True) -> DataFrame:
     )
 
 
-def champion_baseline(matches: DataFrame, exact: bool = True) -> DataFrame:
+def champion_baseline(facts: DataFrame, exact: bool = True) -> DataFrame:
     """Profiles of the 29 metrics by (champion, main position, win) over both corpora."""
-    rows = metric_rows(specialist_facts(matches), ["champion_name", "individual_position", "win"])
+    rows = metric_rows(specialist_facts(facts), ["champion_name", "individual_position", "win"])
     prof = profile(rows, ["champion_name", "individual_position", "win", "metric"], scale="scale", exact=exact)
     return prof.select(
         F.col("champion_name").alias("champion"),
@@ -61,22 +99,22 @@ def champion_baseline(matches: DataFrame, exact: bool = True) -> DataFrame:
     )
 
 
-def combined_metric_baseline(matches: DataFrame) -> DataFrame:
+def combined_metric_baseline(facts: DataFrame) -> DataFrame:
     """The one metric baseline table the comparison reads: GLOBAL role rows plus champion rows."""
-    return role_baseline(matches).unionByName(champion_baseline(matches))
+    return role_baseline(facts).unionByName(champion_baseline(facts))
 
 
-def multi_kill_baselines(matches: DataFrame) -> DataFrame:
+def multi_kill_baselines(facts: DataFrame) -> DataFrame:
     """Mean multi-kills by (position, win) as GLOBAL, and by (champion, main position, win)."""
     means = [F.avg(f).alias(f) for f in C.MULTI_KILL_FIELDS]
     role = (
-        ladder_facts(matches, C.MULTI_KILL_FIELDS)
+        ladder_facts(facts)
         .groupBy("individual_position", "win")
         .agg(*means)
         .select(F.lit(C.GLOBAL_CHAMPION).alias("champion"), F.col("individual_position").alias("position"), "win", *C.MULTI_KILL_FIELDS)
     )
     champ = (
-        specialist_facts(matches, C.MULTI_KILL_FIELDS)
+        specialist_facts(facts)
         .groupBy("champion_name", "individual_position", "win")
         .agg(*means)
         .select(F.col("champion_name").alias("champion"), F.col("individual_position").alias("position"), "win", *C.MULTI_KILL_FIELDS)
@@ -84,22 +122,14 @@ def multi_kill_baselines(matches: DataFrame) -> DataFrame:
     return role.unionByName(champ)
 
 
-def study_games(matches: DataFrame) -> DataFrame:
-    """Top-ladder study games with their length and surrender flag."""
-    return M.games(
-        matches,
-        {
-            "game_duration": F.col("info.game_duration"),
-            "surrendered": D.any_true(F.col("info.participants.game_ended_in_surrender")),
-        },
-        corpus="ladder",
-        where=M.study_game_filter(),
-    )
+def study_games(facts: DataFrame) -> DataFrame:
+    """Top-ladder study games (known patch, >= 15 minutes, a real position) with length and surrender flag."""
+    return ladder_facts(facts).select("game_id", "game_duration", "surrendered").dropDuplicates(["game_id"])
 
 
-def duration_baseline(matches: DataFrame) -> DataFrame:
+def duration_baseline(facts: DataFrame) -> DataFrame:
     """One row: mean and quartiles of study-game length in minutes, 2 places."""
-    g = study_games(matches).select(F.col("game_duration").cast("long").alias("v"))
+    g = study_games(facts).select(F.col("game_duration").cast("long").alias("v"))
     return profile(g, [], scale=60, places=2, names=("average", "q1", "median", "q3"), keep_empty=True)
 
 
@@ -120,19 +150,19 @@ def surrender_rates(games: DataFrame) -> DataFrame:
     )
 
 
-def surrender_baseline(matches: DataFrame) -> DataFrame:
+def surrender_baseline(facts: DataFrame) -> DataFrame:
     """Share of study games surrendered, and the early/late split of surrenders."""
-    return surrender_rates(study_games(matches))
+    return surrender_rates(study_games(facts))
 
 
-def surrender_curve_baseline(matches: DataFrame, max_minute: int = 52) -> DataFrame:
+def surrender_curve_baseline(facts: DataFrame, max_minute: int = 52) -> DataFrame:
     """Percent of surrendered study games ending in each whole minute; minutes below ``max_minute``.
 
     The cut is applied after the percentages, which therefore keep the full
     surrender count as denominator.
     """
     per_minute = (
-        study_games(matches)
+        study_games(facts)
         .where("surrendered")
         .groupBy(D.surrender_minute().alias("minute"))
         .agg(F.count(F.lit(1)).alias("n"))

@@ -7,6 +7,10 @@ from pyspark.sql import functions as F
 
 from matchlens.operators import baselines as B
 from matchlens.plans._common import matches, output_folder
+
+
+def _facts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return B.baseline_facts(matches(spark, tables_dir))
 from matchlens.sources.baseline_files import read_baseline, write_baseline
 
 
@@ -18,47 +22,47 @@ def _publish(spark: SparkSession, df: DataFrame, kind: str, root: str | None, na
 
 def build_role_baseline(spark: SparkSession, tables_dir: str, output_root: str | None = None) -> DataFrame:
     """GLOBAL baseline: metric profiles by position and outcome over top-ladder games, published as CSV."""
-    return _publish(spark, B.role_baseline(matches(spark, tables_dir)), "metric", output_root, "role_baseline")
+    return _publish(spark, B.role_baseline(_facts(spark, tables_dir)), "metric", output_root, "role_baseline")
 
 
 def build_champion_baseline(spark: SparkSession, tables_dir: str, output_root: str | None = None) -> DataFrame:
     """Champion baseline: metric profiles by champion, main position and outcome, published as CSV."""
-    return _publish(spark, B.champion_baseline(matches(spark, tables_dir)), "metric", output_root, "champion_baseline")
+    return _publish(spark, B.champion_baseline(_facts(spark, tables_dir)), "metric", output_root, "champion_baseline")
 
 
 def combined_metric_baseline(spark: SparkSession, tables_dir: str) -> DataFrame:
     """GLOBAL role rows plus champion rows: the metric baseline the comparison reads."""
-    return B.combined_metric_baseline(matches(spark, tables_dir))
+    return B.combined_metric_baseline(_facts(spark, tables_dir))
 
 
 def build_multi_kill_baselines(spark: SparkSession, tables_dir: str, output_root: str | None = None) -> DataFrame:
     """Mean multi-kills by role (GLOBAL) and by champion, published as CSV."""
-    return _publish(spark, B.multi_kill_baselines(matches(spark, tables_dir)), "multi_kill", output_root, "multi_kill_baselines")
+    return _publish(spark, B.multi_kill_baselines(_facts(spark, tables_dir)), "multi_kill", output_root, "multi_kill_baselines")
 
 
 def build_duration_baseline(spark: SparkSession, tables_dir: str, output_root: str | None = None) -> DataFrame:
     """One-row game-length profile of top-ladder games, published as CSV."""
-    return _publish(spark, B.duration_baseline(matches(spark, tables_dir)), "duration", output_root, "duration_baseline")
+    return _publish(spark, B.duration_baseline(_facts(spark, tables_dir)), "duration", output_root, "duration_baseline")
 
 
 def build_surrender_baseline(spark: SparkSession, tables_dir: str, output_root: str | None = None) -> DataFrame:
     """One-row surrender shares of top-ladder games, published as CSV."""
-    return _publish(spark, B.surrender_baseline(matches(spark, tables_dir)), "surrender_rates", output_root, "surrender_baseline")
+    return _publish(spark, B.surrender_baseline(_facts(spark, tables_dir)), "surrender_rates", output_root, "surrender_baseline")
 
 
 def build_surrender_curve_baseline(spark: SparkSession, tables_dir: str, output_root: str | None = None) -> DataFrame:
     """Per-minute surrender percentages of top-ladder games, published as CSV."""
-    return _publish(spark, B.surrender_curve_baseline(matches(spark, tables_dir)), "surrender_curve", output_root, "surrender_curve_baseline")
+    return _publish(spark, B.surrender_curve_baseline(_facts(spark, tables_dir)), "surrender_curve", output_root, "surrender_curve_baseline")
 
 
 def approx_role_baseline(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The role baseline with sketch-based quartiles, for corpora too large for exact percentiles."""
-    return B.role_baseline(matches(spark, tables_dir), exact=False)
+    return B.role_baseline(_facts(spark, tables_dir), exact=False)
 
 
 def approx_champion_baseline(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The champion baseline with sketch-based quartiles."""
-    return B.champion_baseline(matches(spark, tables_dir), exact=False)
+    return B.champion_baseline(_facts(spark, tables_dir), exact=False)
 
 
 def ordered_role_baseline(spark: SparkSession, tables_dir: str, n: int | None = None) -> DataFrame:
@@ -67,7 +71,7 @@ def ordered_role_baseline(spark: SparkSession, tables_dir: str, n: int | None =
     The baseline has at most positions x outcomes x metrics rows, so one
     ordered window over it is bounded.
     """
-    base = B.role_baseline(matches(spark, tables_dir))
+    base = B.role_baseline(_facts(spark, tables_dir))
     order = Window.orderBy(F.col("position").asc(), F.col("win").desc(), F.col("metric").asc())
     ranked = base.select(F.row_number().over(order).cast("int").alias("ordinal"), *base.columns)
     if n is not None:
@@ -82,24 +86,35 @@ def publish_baselines(spark: SparkSession, tables_dir: str, output_root: str | N
     the previous run's file.
     """
     root = output_root or output_folder(spark, "baselines")
-    m = matches(spark, tables_dir)
-    kinds = {
-        "metric": B.combined_metric_baseline(m),
-        "multi_kill": B.multi_kill_baselines(m),
-        "duration": B.duration_baseline(m),
-        "surrender_rates": B.surrender_baseline(m),
-        "surrender_curve": B.surrender_curve_baseline(m),
-    }
+    written = write_all_baselines(spark, matches(spark, tables_dir), root)
     counts = None
-    for kind, df in kinds.items():
-        write_baseline(df, kind, root)
-        part = read_baseline(spark, kind, root).agg(F.count(F.lit(1)).alias("rows")).select(
-            F.lit(kind).alias("kind"), "rows"
-        )
+    for kind, df in written.items():
+        part = df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(kind).alias("kind"), "rows")
         counts = part if counts is None else counts.unionByName(part)
     return counts
 
 
+def write_all_baselines(spark: SparkSession, m: DataFrame, root: str) -> dict[str, DataFrame]:
+    """Build the five baseline kinds from one shared fact table, write each, and read them back.
+
+    The fact table is persisted while the five writes run and released after.
+    """
+    facts = B.baseline_facts(m).persist()
+    try:
+        kinds = {
+            "metric": B.combined_metric_baseline(facts),
+            "multi_kill": B.multi_kill_baselines(facts),
+            "duration": B.duration_baseline(facts),
+            "surrender_rates": B.surrender_baseline(facts),
+            "surrender_curve": B.surrender_curve_baseline(facts),
+        }
+        for kind, df in kinds.items():
+            write_baseline(df, kind, root)
+    finally:
+        facts.unpersist()
+    return {kind: read_baseline(spark, kind, root) for kind in kinds}
+
+
 def read_published_baselines(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     """All five published kinds, read with their explicit schemas."""
     return {k: read_baseline(spark, k, root) for k in ("metric", "multi_kill", "duration", "surrender_rates", "surrender_curve")}

@@ -90,16 +90,18 @@ def export_wide_match_shards(
 ) -> DataFrame:
     """Write every stored game as a 644-field ';' line, in files per corpus with bounded lines."""
     root = output_root or output_folder(spark, "wide_match_shards")
-    lines = FF.wide_lines(matches(spark, tables_dir))
-    FF.write_match_shards(lines, root, max_lines_per_file)
+    FF.wide_lines(matches(spark, tables_dir)).write.mode("overwrite").parquet(f"{root}/table")
+    lines = spark.read.parquet(f"{root}/table")
+    FF.write_match_shards(lines, f"{root}/shards", max_lines_per_file)
     return lines
 
 
 def player_lines(spark: SparkSession, tables_dir: str, output_root: str | None = None) -> DataFrame:
     """One 85-field ',' line per player per game; written as per-player history files."""
     root = output_root or output_folder(spark, "player_histories")
-    lines = FF.player_lines(matches(spark, tables_dir))
-    FF.write_player_histories(lines, root)
+    FF.player_lines(matches(spark, tables_dir)).write.mode("overwrite").parquet(f"{root}/table")
+    lines = spark.read.parquet(f"{root}/table")
+    FF.write_player_histories(lines, f"{root}/histories")
     return lines
 
 

@@ -22,7 +22,8 @@ def player_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _compared(spark: SparkSession, tables_dir: str) -> DataFrame:
     m = matches(spark, tables_dir)
     profiles = PL.player_profiles(PL.player_rows(m, PL.FACT_FIELDS))
-    return PL.compare_to_baseline(profiles, B.champion_baseline(m), B.role_baseline(m))
+    facts = B.baseline_facts(m)
+    return PL.compare_to_baseline(profiles, B.champion_baseline(facts), B.role_baseline(facts))
 
 
 def compare_to_baseline(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -44,7 +45,7 @@ def compare_multi_kills(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Player multi-kill means beside the champion multi-kill baseline."""
     m = matches(spark, tables_dir)
     mk = PL.player_multi_kills(PL.player_rows(m, C.MULTI_KILL_FIELDS))
-    return PL.compare_multi_kills(mk, B.multi_kill_baselines(m))
+    return PL.compare_multi_kills(mk, B.multi_kill_baselines(B.baseline_facts(m)))
 
 
 def win_rates(spark: SparkSession, tables_dir: str) -> DataFrame:

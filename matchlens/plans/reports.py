@@ -10,7 +10,7 @@ from matchlens.operators import baselines as B
 from matchlens.operators import players as PL
 from matchlens.operators import reports as RP
 from matchlens.plans._common import matches, output_folder
-from matchlens.sources.baseline_files import read_baseline, write_baseline
+from matchlens.plans.baselines import write_all_baselines
 from matchlens.sources.tables import read_table
 
 
@@ -21,7 +21,8 @@ def _highlights(m: DataFrame, rows: DataFrame, champion_base: DataFrame, role_ba
 
 def _highlights_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     m = matches(spark, tables_dir)
-    return _highlights(m, PL.player_rows(m, PL.FACT_FIELDS), B.champion_baseline(m), B.role_baseline(m))
+    facts = B.baseline_facts(m)
+    return _highlights(m, PL.player_rows(m, PL.FACT_FIELDS), B.champion_baseline(facts), B.role_baseline(facts))
 
 
 def report_pings(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -43,13 +44,13 @@ def report_multi_kills(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Multi-kill section: player means beside the rounded champion baseline, by outcome."""
     m = matches(spark, tables_dir)
     mk = PL.player_multi_kills(PL.player_rows(m, C.MULTI_KILL_FIELDS))
-    return RP.report_multi_kills(PL.compare_multi_kills(mk, B.multi_kill_baselines(m)))
+    return RP.report_multi_kills(PL.compare_multi_kills(mk, B.multi_kill_baselines(B.baseline_facts(m))))
 
 
 def report_duration(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Game-length section: the player's profiles beside the top-ladder duration profile."""
     m = matches(spark, tables_dir)
-    return RP.report_duration(PL.player_durations(PL.player_rows(m)), B.duration_baseline(m))
+    return RP.report_duration(PL.player_durations(PL.player_rows(m)), B.duration_baseline(B.baseline_facts(m)))
 
 
 def report_surrenders(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -59,8 +60,8 @@ def report_surrenders(spark: SparkSession, tables_dir: str) -> DataFrame:
     return RP.report_surrenders(
         PL.player_surrender_summary(rows),
         PL.player_surrender_curve(rows),
-        B.surrender_baseline(m),
-        B.surrender_curve_baseline(m),
+        B.surrender_baseline(B.baseline_facts(m)),
+        B.surrender_curve_baseline(B.baseline_facts(m)),
     )
 
 
@@ -106,17 +107,7 @@ def player_reports(spark: SparkSession, tables_dir: str, output_root: str | None
     root = output_root or output_folder(spark, "player_reports")
     m = matches(spark, tables_dir)
 
-    kinds = {
-        "metric": B.combined_metric_baseline(m),
-        "multi_kill": B.multi_kill_baselines(m),
-        "duration": B.duration_baseline(m),
-        "surrender_rates": B.surrender_baseline(m),
-        "surrender_curve": B.surrender_curve_baseline(m),
-    }
-    base = {}
-    for kind, df in kinds.items():
-        write_baseline(df, kind, f"{root}/baselines")
-        base[kind] = read_baseline(spark, kind, f"{root}/baselines")
+    base = write_all_baselines(spark, m, f"{root}/baselines")
     metric_base = base["metric"]
     role_base = metric_base.where(F.col("champion") == C.GLOBAL_CHAMPION)
     champion_base = metric_base.where(F.col("champion") != C.GLOBAL_CHAMPION)

@@ -71,14 +71,15 @@ def player_lines(matches: DataFrame) -> DataFrame:
 def write_player_histories(lines: DataFrame, path: str) -> None:
     """Write each player's lines as comma-separated history files, one folder per player id.
 
-    Rows are sorted within their partitions so each task keeps one writer
-    open at a time; no shuffle by player, which would put a hot player's
-    whole history in one task.
+    Lines are rebalanced by player, so most players' histories land in one
+    task and one file; adaptive execution splits the partition of a player
+    with a very large history over several tasks (several files in the
+    player's folder) instead of giving it all to one task.
     """
     (
         lines.where(F.col("puuid").isNotNull())
         .select("puuid", "line")
-        .sortWithinPartitions("puuid")
+        .hint("rebalance", "puuid")
         .write.mode("overwrite")
         .partitionBy("puuid")
         .text(path)
