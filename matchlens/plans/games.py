@@ -127,6 +127,12 @@ def team_objective_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return M.team_objective_rows(matches(spark, tables_dir))
 
 
+def match_participants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every participant of every game with all 61 fields, slot 1-10 in document order."""
+    fields = [name for name, _ in C.PARTICIPANT_FIELDS]
+    return M.participants(matches(spark, tables_dir), fields).select("game_id", "slot", *fields)
+
+
 def route_platforms(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Routing region of every game's platform."""
     return M.route_platforms(matches(spark, tables_dir))
@@ -272,6 +278,7 @@ TEAM_OBJECTIVE_ROWS_SQL = f"""
                  UNNEST(info.teams) AS t
           FROM ({STUDY_GAMES_SQL}))
 """
+MATCH_PARTICIPANTS_SQL = f"SELECT game_id, slot, e.* FROM ({_PARTICIPANTS})"
 ROUTE_PLATFORMS_SQL = f"""
     SELECT info.game_id AS game_id, info.platform_id AS platform_id,
            CASE WHEN lower(trim(info.platform_id)) IN ('na1', 'br1', 'la1', 'la2') THEN 'americas'

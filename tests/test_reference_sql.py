@@ -28,6 +28,7 @@ CASES = {
     "match_teams": (games.match_teams, games.MATCH_TEAMS_SQL),
     "team_objective_rows": (games.team_objective_rows, games.TEAM_OBJECTIVE_ROWS_SQL),
     "route_platforms": (games.route_platforms, games.ROUTE_PLATFORMS_SQL),
+    "match_participants": (games.match_participants, games.MATCH_PARTICIPANTS_SQL),
 }
 
 
