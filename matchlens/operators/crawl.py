@@ -37,10 +37,21 @@ def unseen_match_ids(listings: DataFrame, stored: DataFrame) -> DataFrame:
 def plan_match_fetches(unseen: DataFrame, ladder_cap: int = LADDER_FETCH_CAP) -> DataFrame:
     """Per credited seed, unseen ids in listing order; ladder seeds keep the first ``ladder_cap``.
 
-    A seed's ids come from its own listings (at most 100 per listing), so each
-    window partition is bounded by the seed's listing count.
+    One seed can hold a large share of all ids, so ids are never ranked in a
+    window over the whole seed.  The rank is computed in two levels: a
+    running total over per-listing id counts (one row per listing of the
+    seed) gives each listing's offset, and a row number within the listing
+    (at most 100 ids) gives the rest.
     """
-    order = Window.partitionBy("seed_puuid", "corpus").orderBy("listed_at", "list_position", "match_id")
-    ranked = unseen.withColumn("fetch_rank", F.row_number().over(order).cast("int"))
+    listing = ["seed_puuid", "corpus", "listed_at"]
+    per_listing = unseen.groupBy(*listing).agg(F.count(F.lit(1)).alias("_n"))
+    running = Window.partitionBy("seed_puuid", "corpus").orderBy("listed_at").rowsBetween(
+        Window.unboundedPreceding, -1
+    )
+    offsets = per_listing.select(*listing, F.coalesce(F.sum("_n").over(running), F.lit(0)).alias("_offset"))
+    within = Window.partitionBy(*listing).orderBy("list_position", "match_id")
+    ranked = unseen.join(offsets, listing).withColumn(
+        "fetch_rank", (F.col("_offset") + F.row_number().over(within)).cast("int")
+    )
     keep = (F.col("corpus") != "ladder") | (F.col("fetch_rank") <= ladder_cap)
     return ranked.where(keep).select("seed_puuid", "corpus", "match_id", "fetch_rank")

@@ -312,3 +312,110 @@ COMPARE_MULTI_KILLS_SQL = f"""
     FROM ({PLAYER_MULTI_KILLS_SQL}) p
     LEFT JOIN (SELECT * FROM ({MULTI_KILL_BASELINES_SQL}) WHERE champion <> 'GLOBAL') b
       ON p.champion = b.champion AND p.position = b.position AND p.win = b.win"""
+
+# --- crawl, ranks and rosters ------------------------------------------------
+
+_FIRST_LISTINGS = """
+    SELECT * FROM (
+      SELECT *, row_number() OVER (PARTITION BY match_id ORDER BY listed_at, seed_puuid, corpus, list_position) AS rn
+      FROM (SELECT seed_puuid, corpus, listed_at,
+                   CAST(UNNEST(generate_series(1, len(match_ids))) AS INTEGER) AS list_position,
+                   UNNEST(match_ids) AS match_id
+            FROM match_listings)
+      WHERE list_position <= 100 AND match_id IS NOT NULL)
+    WHERE rn = 1"""
+
+UNSEEN_MATCH_IDS_SQL = f"""
+    SELECT match_id, seed_puuid, corpus, listed_at, list_position FROM ({_FIRST_LISTINGS})
+    WHERE match_id NOT IN (SELECT match_id FROM matches WHERE match_id IS NOT NULL)"""
+
+PLAN_MATCH_FETCHES_SQL = f"""
+    SELECT seed_puuid, corpus, match_id, CAST(r AS INTEGER) AS fetch_rank FROM (
+      SELECT *, row_number() OVER (PARTITION BY seed_puuid, corpus ORDER BY listed_at, list_position, match_id) AS r
+      FROM ({UNSEEN_MATCH_IDS_SQL}))
+    WHERE corpus <> 'ladder' OR r <= 40"""
+
+SOLO_QUEUE_RANKS_SQL = """
+    SELECT puuid, s.tier AS tier, s.rank AS division, s.league_points AS league_points, s.wins AS wins,
+           s.losses AS losses
+    FROM (SELECT puuid, list_filter(entries, lambda e: e.queue_type = 'RANKED_SOLO_5x5')[-1] AS s FROM rank_entries)"""
+
+LADDER_ROSTER_SQL = """
+    SELECT tier, puuid, e.league_points AS league_points, e.wins AS wins, e.losses AS losses, page FROM (
+      SELECT tier, page, e, e.puuid AS puuid,
+             row_number() OVER (PARTITION BY tier, e.puuid ORDER BY page, pos) AS rn
+      FROM (SELECT tier, page, UNNEST(generate_series(1, len(entries))) AS pos, UNNEST(entries) AS e FROM ladder_pages)
+      WHERE e.puuid IS NOT NULL)
+    WHERE rn = 1"""
+
+LADDER_COUNTS_SQL = """
+    SELECT t.tier, coalesce(c.entries, 0) AS entries, coalesce(c.players, 0) AS players
+    FROM (SELECT DISTINCT tier FROM ladder_pages) t
+    LEFT JOIN (SELECT tier, count(e) AS entries, count(DISTINCT e.puuid) AS players
+               FROM (SELECT tier, UNNEST(entries) AS e FROM ladder_pages) GROUP BY tier) c ON t.tier = c.tier"""
+
+SPLIT_TIPS_SQL = """
+    SELECT puuid, map_from_entries(list_transform(generate_series(1, len(lines)),
+               lambda i: {'k': 'tips' || i, 'v': substr(replace(lines[i], '*', ''), 2)})) AS tips
+    FROM (SELECT puuid, list_filter(string_split(coalesce(text, ''), chr(10)), lambda s: len(s) > 0) AS lines
+          FROM advice_texts)"""
+
+# --- report sections ----------------------------------------------------------
+
+
+def _lane(col: str, support: str = "support") -> str:
+    if support.isupper():
+        return f"CASE WHEN {col} = 'UTILITY' THEN '{support}' ELSE {col} END"
+    return f"CASE WHEN {col} = 'UTILITY' THEN '{support}' ELSE lower({col}) END"
+
+
+def _ref2(col: str) -> str:
+    return f"CAST(round(CAST({col} AS DECIMAL(18, 4)), 2) AS DOUBLE)"
+
+
+def _section(metric_expr: str, where: str) -> str:
+    stats = {"average": "AVG", "q1": "Q1", "median": "Q2", "q3": "Q3"}
+    cols = []
+    for prefix, cond in (("win", "win"), ("loose", "NOT win")):
+        cols += [f"max(CASE WHEN {cond} THEN {s} END) AS {prefix}_{o}" for o, s in stats.items()]
+        cols += [f"max(CASE WHEN {cond} THEN {_ref2('ref_' + s)} END) AS {prefix}_ref_{o}" for o, s in stats.items()]
+    return f"""
+    SELECT puuid, {metric_expr} AS metric, champion, position, {_lane('position')} AS lane, {", ".join(cols)}
+    FROM ({PLAYER_HIGHLIGHTS_SQL}) WHERE {where}
+    GROUP BY puuid, {metric_expr}, champion, position"""
+
+
+def _in(values) -> str:
+    return "(" + ", ".join(f"'{v}'" for v in values) + ")"
+
+
+REPORT_PINGS_SQL = _section("metric", f"metric IN {_in(C.PING_REPORT_METRICS)}")
+REPORT_KDA_SQL = _section("metric", f"metric IN {_in(C.KDA_REPORT_METRICS)}")
+REPORT_DAMAGE_SQL = _section(
+    "CASE " + " ".join(f"WHEN metric = '{k}' THEN '{v}'" for k, v in C.DAMAGE_REPORT_NAMES.items()) + " END",
+    f"metric IN {_in(C.DAMAGE_REPORT_NAMES)}",
+)
+
+_MK_COLS = []
+for _prefix, _cond in (("win", "win"), ("loose", "NOT win")):
+    _MK_COLS += [f"max(CASE WHEN {_cond} THEN {f} END) AS {_prefix}_{f}" for f in C.MULTI_KILL_FIELDS]
+    _MK_COLS += [f"max(CASE WHEN {_cond} THEN {_ref2('ref_' + f)} END) AS {_prefix}_ref_{f}" for f in C.MULTI_KILL_FIELDS]
+REPORT_MULTI_KILLS_SQL = f"""
+    SELECT puuid, champion, position, {_lane('position')} AS lane, {", ".join(_MK_COLS)}
+    FROM ({COMPARE_MULTI_KILLS_SQL}) c
+    GROUP BY puuid, champion, position
+    HAVING NOT bool_or(puuid IS NULL OR champion IS NULL OR position IS NULL OR win IS NULL OR
+                       {" OR ".join(f"{p}{f} IS NULL" for p in ("", "ref_") for f in C.MULTI_KILL_FIELDS)})"""
+
+REPORT_TOP_CHAMPIONS_SQL = f"""
+    SELECT puuid, list({{'champion': champion_name, 'lane': {_lane('individual_position', 'SUPPORT')},
+                         'winRate': win_rate, 'totalGames': total_games}}
+                       ORDER BY champion_name, individual_position) AS top_champions
+    FROM ({WIN_RATES_SQL}) GROUP BY puuid"""
+
+REPORT_DURATION_SQL = f"""
+    SELECT d.puuid, d.player_duration,
+           {{'average': b.average, 'q1': b.q1, 'median': b.median, 'q3': b.q3}} AS chall_duration
+    FROM (SELECT puuid, list({{'lane': {_lane('position')}, 'win': win, 'q1': Q1, 'median': Q2, 'q3': Q3,
+                               'average': AVG}} ORDER BY position, win) AS player_duration
+          FROM ({PLAYER_DURATIONS_SQL}) GROUP BY puuid) d, ({DURATION_BASELINE_SQL}) b"""

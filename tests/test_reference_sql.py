@@ -87,3 +87,34 @@ def test_statistics_match_reference_sql(spark, name, folder):
     cols, ref = duckdb_rows(tables, sql)
     assert [c.lower() for c in df.columns] == [c.lower() for c in cols]
     assert_same_rows(df.collect(), ref, tol=1e-9, columns=cols)
+
+
+from matchlens.plans import reports, rosters  # noqa: E402
+
+MORE_CASES = {
+    "unseen_match_ids": (rosters.unseen_match_ids, R.UNSEEN_MATCH_IDS_SQL),
+    "plan_match_fetches": (rosters.plan_match_fetches, R.PLAN_MATCH_FETCHES_SQL),
+    "solo_queue_ranks": (reports.solo_queue_ranks, R.SOLO_QUEUE_RANKS_SQL),
+    "ladder_roster": (rosters.ladder_roster, R.LADDER_ROSTER_SQL),
+    "ladder_counts": (rosters.ladder_counts, R.LADDER_COUNTS_SQL),
+    "split_tips": (reports.split_tips, R.SPLIT_TIPS_SQL),
+    "report_pings": (reports.report_pings, R.REPORT_PINGS_SQL),
+    "report_kda": (reports.report_kda, R.REPORT_KDA_SQL),
+    "report_damage": (reports.report_damage, R.REPORT_DAMAGE_SQL),
+    "report_multi_kills": (reports.report_multi_kills, R.REPORT_MULTI_KILLS_SQL),
+    "report_top_champions": (reports.report_top_champions, R.REPORT_TOP_CHAMPIONS_SQL),
+    "report_duration": (reports.report_duration, R.REPORT_DURATION_SQL),
+}
+
+
+@pytest.mark.parametrize("name", sorted(MORE_CASES))
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_reports_and_crawl_match_reference_sql(spark, name, folder):
+    from tests.conftest import data_dir
+
+    job, sql = MORE_CASES[name]
+    tables = data_dir(folder)
+    df = job(spark, tables)
+    cols, ref = duckdb_rows(tables, sql)
+    assert [c.lower() for c in df.columns] == [c.lower() for c in cols]
+    assert_same_rows(df.collect(), ref, tol=1e-9, columns=cols)
