@@ -419,3 +419,167 @@ REPORT_DURATION_SQL = f"""
     FROM (SELECT puuid, list({{'lane': {_lane('position')}, 'win': win, 'q1': Q1, 'median': Q2, 'q3': Q3,
                                'average': AVG}} ORDER BY position, win) AS player_duration
           FROM ({PLAYER_DURATIONS_SQL}) GROUP BY puuid) d, ({DURATION_BASELINE_SQL}) b"""
+
+# --- legacy flat lines ------------------------------------------------------------
+
+_LINES = """
+    SELECT shard, line_no, f, hl FROM (
+      SELECT shard, line_no, string_split(line, ';') AS f,
+             CASE WHEN starts_with(shard, 'v2/') THEN 6 ELSE 5 END AS hl,
+             CASE WHEN starts_with(shard, 'v1/') THEN 643 WHEN starts_with(shard, 'v2/') THEN 644 END AS w
+      FROM (SELECT DISTINCT ON (shard, line_no) * FROM wide_match_lines))
+    WHERE len(f) = w"""
+
+
+def _txt(index: str) -> str:
+    """0-based field ``index`` of the split line as text, empty as null."""
+    return f"NULLIF(f[({index}) + 1], '')"
+
+
+def _bool(index: str) -> str:
+    return f"CASE lower(trim({_txt(index)})) WHEN 'true' THEN true WHEN 'false' THEN false END"
+
+
+def _pbase(p: str) -> str:
+    return f"(10 + hl + 18 + ({p}) * 61)"
+
+
+IMPORT_WIDE_MATCH_LINES_SQL = f"""
+    SELECT game_id, shard, line_no, game_creation, game_duration, game_version, platform_id, queue_id, team1_win, kills
+    FROM (
+      SELECT *, row_number() OVER (PARTITION BY game_id ORDER BY shard, line_no) AS rn FROM (
+        SELECT TRY_CAST({_txt('12')} AS BIGINT) AS game_id, shard, line_no,
+               TRY_CAST({_txt('10')} AS BIGINT) AS game_creation, TRY_CAST({_txt('11')} AS INTEGER) AS game_duration,
+               {_txt('13')} AS game_version, lower({_txt('14')}) AS platform_id,
+               CASE WHEN hl = 6 THEN TRY_CAST({_txt('15')} AS INTEGER) END AS queue_id,
+               {_bool('10 + hl + 1')} AS team1_win,
+               list_sum(list_transform(range(10), lambda p: TRY_CAST({_txt(_pbase('p') + ' + 24')} AS BIGINT))) AS kills
+        FROM ({_LINES}))
+      WHERE game_id IS NOT NULL)
+    WHERE rn = 1"""
+
+WIDE_LINE_PARTICIPANTS_SQL = f"""
+    SELECT shard, line_no, CAST(p + 1 AS INTEGER) AS slot, TRY_CAST({_txt('12')} AS BIGINT) AS game_id,
+           TRY_CAST({_txt('11')} AS INTEGER) AS game_duration, {_txt(_pbase('p'))} AS puuid,
+           {_txt(_pbase('p') + ' + 23')} AS champion_name, {_txt(_pbase('p') + ' + 27')} AS individual_position,
+           {_bool(_pbase('p') + ' + 7')} AS win, TRY_CAST({_txt(_pbase('p') + ' + 24')} AS INTEGER) AS kills,
+           TRY_CAST({_txt(_pbase('p') + ' + 25')} AS INTEGER) AS deaths,
+           TRY_CAST({_txt(_pbase('p') + ' + 26')} AS INTEGER) AS assists
+    FROM (SELECT *, UNNEST(range(10)) AS p FROM ({_LINES}))"""
+
+_BOOL_FIELDS = ", ".join(
+    [_bool(f"10 + hl + {t * 9} + {i}") for t in range(2) for i in (1, 3, 4)]
+    + [_bool(f"10 + hl + 18 + {p * 61} + {i}") for p in range(10) for i in (7, 39, 40, 41)]
+)
+PARSE_BOOLEAN_FIELDS_SQL = f"""
+    SELECT shard, line_no,
+           CAST(len(list_filter(b, lambda x: x IS NOT NULL AND x)) AS INTEGER) AS n_true,
+           CAST(len(list_filter(b, lambda x: x IS NOT NULL AND NOT x)) AS INTEGER) AS n_false,
+           CAST(len(list_filter(b, lambda x: x IS NULL)) AS INTEGER) AS n_null
+    FROM (SELECT shard, line_no, [{_BOOL_FIELDS}] AS b FROM ({_LINES}))"""
+
+# --- service payloads ----------------------------------------------------------------
+
+
+def _absent(path: str, doc: str = "body") -> str:
+    return f"coalesce(json_type({doc}, '{path}'), 'NULL') = 'NULL'"
+
+
+_OBJECTIVES = ["tower", "atakhan", "baron", "dragon", "horde", "riftHerald"]
+_REASON = f"""
+    CASE WHEN http_status <> 200 THEN 'http_status'
+         WHEN body IS NULL OR NOT coalesce(json_valid(body), false) OR NOT starts_with(ltrim(body), '{{') THEN 'unparsable'
+         WHEN {" OR ".join(_absent(p) for p in ["$.metadata.participants", "$.info.gameId", "$.info.gameCreation", "$.info.gameDuration", "$.info.teams", "$.info.participants"])}
+              OR len(list_filter(json_extract(body, '$.info.teams[*]'),
+                     lambda t: {" OR ".join(_absent("$.objectives." + k, "t") for k in _OBJECTIVES)})) > 0
+              THEN 'missing_field'
+         WHEN json_array_length(body, '$.metadata.participants') <> 10 OR json_array_length(body, '$.info.participants') <> 10
+              OR json_array_length(body, '$.info.teams') <> 2 THEN 'participant_count'
+    END"""
+
+QUARANTINE_MATCH_PAYLOADS_SQL = f"""
+    SELECT match_id, landed_at, http_status, reason
+    FROM (SELECT *, {_REASON} AS reason FROM match_payloads) WHERE reason IS NOT NULL"""
+
+_PING_KEYS = [C.camel(p) for p in C.PING_FIELDS]
+PARSE_MATCH_PAYLOADS_SQL = f"""
+    SELECT json_extract_string(body, '$.metadata.matchId') AS match_id, landed_at,
+           CAST(json_extract(body, '$.info.gameId') AS BIGINT) AS game_id,
+           CAST(json_extract(body, '$.info.gameCreation') AS BIGINT) AS game_creation,
+           CAST(json_extract(body, '$.info.gameDuration') AS INTEGER) AS game_duration,
+           json_extract_string(body, '$.info.gameVersion') AS game_version,
+           lower(json_extract_string(body, '$.info.platformId')) AS platform_id,
+           CAST(json_extract(body, '$.info.queueId') AS INTEGER) AS queue_id,
+           CAST(json_extract(body, '$.info.teams[0].win') AS BOOLEAN) AS team1_win,
+           list_sum(list_transform(json_extract(body, '$.info.participants[*]'),
+                                   lambda p: TRY_CAST(json_extract(p, '$.kills') AS BIGINT))) AS kills,
+           CAST(len(list_filter(json_extract(body, '$.info.participants[*]'),
+                lambda p: {" OR ".join(_absent("$." + k, "p") for k in _PING_KEYS)})) AS INTEGER) AS missing_pings
+    FROM (SELECT *, {_REASON} AS reason FROM match_payloads) WHERE reason IS NULL"""
+
+# --- landing, prompts, surrender section, published counts ---------------------------
+
+INGEST_MATCH_PAYLOADS_SQL = f"""
+    SELECT game_id, match_id, platform_id, game_creation, game_duration, queue_id, seed_puuid, landed_at FROM (
+      SELECT *, row_number() OVER (PARTITION BY game_id ORDER BY landed_at, body) AS rn FROM (
+        SELECT CAST(json_extract(body, '$.info.gameId') AS BIGINT) AS game_id,
+               json_extract_string(body, '$.metadata.matchId') AS match_id,
+               lower(json_extract_string(body, '$.info.platformId')) AS platform_id,
+               CAST(json_extract(body, '$.info.gameCreation') AS BIGINT) AS game_creation,
+               CAST(json_extract(body, '$.info.gameDuration') AS INTEGER) AS game_duration,
+               CAST(json_extract(body, '$.info.queueId') AS INTEGER) AS queue_id,
+               seed_puuid, landed_at, body
+        FROM (SELECT *, {_REASON} AS reason FROM match_payloads) WHERE reason IS NULL))
+    WHERE rn = 1 AND game_id NOT IN (SELECT info.game_id FROM matches WHERE info.game_id IS NOT NULL)"""
+
+
+def _plain(col: str) -> str:
+    text = f"CAST(CAST({col} AS DECIMAL(38, 4)) AS VARCHAR)"
+    trimmed = f"regexp_replace({text}, '0+$', '')"
+    return f"CASE WHEN ends_with({trimmed}, '.') THEN {trimmed} || '0' ELSE {trimmed} END"
+
+
+_HIGHLIGHT_TEXT = (
+    "'[' || metric || ': championName{' || champion || '}, individualPosition{' || position || '}, win{' || "
+    "CASE WHEN win THEN 'True' ELSE 'False' END || '}, player{' || "
+    + " || ', ' || ".join(_plain(s) for s in ("AVG", "Q1", "Q2", "Q3"))
+    + " || '}, challenger{' || "
+    + " || ', ' || ".join(_plain("ref_" + s) for s in ("AVG", "Q1", "Q2", "Q3"))
+    + " || '}]'"
+)
+
+ADVICE_PROMPTS_SQL = f"""
+    SELECT h.puuid, replace('The playere division is ' || coalesce(r.tier, 'UNRANKED') || '.' || chr(10) || h.body, '''', '') AS prompt
+    FROM (SELECT puuid, string_agg({_HIGHLIGHT_TEXT}, ', '
+                 ORDER BY ends_with(metric, 'PerMins'), champion, position, win, metric) AS body
+          FROM ({PLAYER_HIGHLIGHTS_SQL}) GROUP BY puuid) h
+    LEFT JOIN ({SOLO_QUEUE_RANKS_SQL}) r ON h.puuid = r.puuid"""
+
+REPORT_SURRENDERS_SQL = f"""
+    SELECT s.puuid,
+           {{'totalGames': s.total_games, 'totalGamesSurrendered': s.surrendered,
+             'percentageGamesSurrendered': s.pct_surrendered, 'percentageSurrenders15To20': s.pct_early,
+             'percentageSurrendersAfter20': s.pct_late,
+             'SurrenderCurve': coalesce(c.curve, CAST([] AS DOUBLE[][]))}} AS playerStats,
+           {{'percentageGamesSurrendered': b.percentageGamesSurrendered,
+             'percentageSurrenders15To20': b.percentageSurrenders15To20,
+             'percentageSurrendersAfter20': b.percentageSurrendersAfter20,
+             'SurrenderCurve': coalesce(bc.curve, CAST([] AS DOUBLE[][]))}} AS challengerStats
+    FROM ({PLAYER_SURRENDER_SUMMARY_SQL}) s
+    LEFT JOIN (SELECT puuid, list([CAST(minute AS DOUBLE), percent] ORDER BY minute) AS curve
+               FROM ({PLAYER_SURRENDER_CURVE_SQL}) GROUP BY puuid) c ON s.puuid = c.puuid,
+         ({SURRENDER_BASELINE_SQL}) b,
+         (SELECT list([CAST(minute AS DOUBLE), percent] ORDER BY minute) AS curve FROM ({SURRENDER_CURVE_BASELINE_SQL})) bc"""
+
+PUBLISH_BASELINES_SQL = f"""
+    SELECT 'metric' AS kind, count(*) AS rows FROM ({COMBINED_METRIC_BASELINE_SQL})
+    UNION ALL SELECT 'multi_kill', count(*) FROM ({MULTI_KILL_BASELINES_SQL})
+    UNION ALL SELECT 'duration', count(*) FROM ({DURATION_BASELINE_SQL})
+    UNION ALL SELECT 'surrender_rates', count(*) FROM ({SURRENDER_BASELINE_SQL})
+    UNION ALL SELECT 'surrender_curve', count(*) FROM ({SURRENDER_CURVE_BASELINE_SQL})"""
+
+READ_PLAYER_LINE_FILES_SQL = f"""
+    SELECT game_id, queue_id, game_duration, e.puuid AS puuid, e.champion_name AS champion_name,
+           e.individual_position AS individual_position, e.win AS win, e.kills AS kills, e.deaths AS deaths,
+           e.assists AS assists
+    FROM ({_participants(_GAMES)}) WHERE e.puuid IS NOT NULL"""

@@ -118,3 +118,48 @@ def test_reports_and_crawl_match_reference_sql(spark, name, folder):
     cols, ref = duckdb_rows(tables, sql)
     assert [c.lower() for c in df.columns] == [c.lower() for c in cols]
     assert_same_rows(df.collect(), ref, tol=1e-9, columns=cols)
+
+from matchlens.plans import files, ingest  # noqa: E402
+
+PARSER_CASES = {
+    "import_wide_match_lines": (files.import_wide_match_lines, R.IMPORT_WIDE_MATCH_LINES_SQL),
+    "wide_line_participants": (files.wide_line_participants, R.WIDE_LINE_PARTICIPANTS_SQL),
+    "parse_boolean_fields": (files.parse_boolean_fields, R.PARSE_BOOLEAN_FIELDS_SQL),
+    "quarantine_match_payloads": (ingest.quarantine_match_payloads, R.QUARANTINE_MATCH_PAYLOADS_SQL),
+    "parse_match_payloads": (ingest.parse_match_payloads, R.PARSE_MATCH_PAYLOADS_SQL),
+}
+
+
+@pytest.mark.parametrize("name", sorted(PARSER_CASES))
+@pytest.mark.parametrize("folder", ["sf0.001", "sf0.01", "odd"])
+def test_parsers_match_reference_sql(spark, name, folder):
+    from tests.conftest import data_dir
+
+    job, sql = PARSER_CASES[name]
+    tables = data_dir(folder)
+    df = job(spark, tables)
+    cols, ref = duckdb_rows(tables, sql)
+    assert [c.lower() for c in df.columns] == [c.lower() for c in cols]
+    assert_same_rows(df.collect(), ref, tol=1e-9, columns=cols)
+
+LATE_CASES = {
+    "ingest_match_payloads": (ingest.ingest_match_payloads, R.INGEST_MATCH_PAYLOADS_SQL),
+    "stream_ingest_match_payloads": (ingest.stream_ingest_match_payloads, R.INGEST_MATCH_PAYLOADS_SQL),
+    "advice_prompts": (reports.advice_prompts, R.ADVICE_PROMPTS_SQL),
+    "report_surrenders": (reports.report_surrenders, R.REPORT_SURRENDERS_SQL),
+    "publish_baselines": (baselines.publish_baselines, R.PUBLISH_BASELINES_SQL),
+    "read_player_line_files": (files.read_player_line_files, R.READ_PLAYER_LINE_FILES_SQL),
+}
+
+
+@pytest.mark.parametrize("name", sorted(LATE_CASES))
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_landing_and_documents_match_reference_sql(spark, name, folder):
+    from tests.conftest import data_dir
+
+    job, sql = LATE_CASES[name]
+    tables = data_dir(folder)
+    df = job(spark, tables)
+    cols, ref = duckdb_rows(tables, sql)
+    assert [c.lower() for c in df.columns] == [c.lower() for c in cols]
+    assert_same_rows(df.collect(), ref, tol=1e-9, columns=cols)
