@@ -56,19 +56,11 @@ def wide_line_participants(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ten participant rows per accepted legacy line, repeating the game's id and length."""
     split = _split(spark, tables_dir).where("accepted")
     header = W.header_columns()
-    entries = [
-        F.struct(
-            F.lit(s + 1).alias("slot"),
-            *[W.participant_field(s, f).alias(f) for f in
-              ["puuid", "champion_name", "individual_position", "win", "kills", "deaths", "assists"]],
-        )
-        for s in range(10)
-    ]
-    return split.select(
-        "shard", "line_no", header[2], header[1], F.inline(F.array(*entries))
-    ).select(
-        "shard", "line_no", F.col("slot").cast("int").alias("slot"), "game_id", "game_duration",
-        "puuid", "champion_name", "individual_position", "win", "kills", "deaths", "assists",
+    names = ["puuid", "champion_name", "individual_position", "win", "kills", "deaths", "assists"]
+    rows = split.select("shard", "line_no", header[2], header[1], F.posexplode(W.participant_array(names)).alias("_pos", "_p"))
+    return rows.select(
+        "shard", "line_no", (F.col("_pos") + 1).cast("int").alias("slot"), "game_id", "game_duration",
+        *[F.col(f"_p.{n}").alias(n) for n in names],
     )
 
 

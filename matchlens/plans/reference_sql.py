@@ -583,3 +583,45 @@ READ_PLAYER_LINE_FILES_SQL = f"""
            e.individual_position AS individual_position, e.win AS win, e.kills AS kills, e.deaths AS deaths,
            e.assists AS assists
     FROM ({_participants(_GAMES)}) WHERE e.puuid IS NOT NULL"""
+
+# --- flat line writers ---------------------------------------------------------------------
+
+
+def _fmt(expr: str, data_type, sep: str) -> str:
+    from pyspark.sql import types as T
+
+    if isinstance(data_type, T.BooleanType):
+        return f"CASE WHEN {expr} THEN 'True' WHEN NOT {expr} THEN 'False' ELSE '' END"
+    if isinstance(data_type, T.StringType):
+        needs = f"(contains({expr}, '{sep}') OR contains({expr}, '\"') OR contains({expr}, chr(10)) OR contains({expr}, chr(13)))"
+        return f"CASE WHEN {expr} IS NULL THEN '' WHEN {needs} THEN '\"' || replace({expr}, '\"', '\"\"') || '\"' ELSE {expr} END"
+    return f"coalesce(CAST({expr} AS VARCHAR), '')"
+
+
+def _line_parts(sep: str, with_ids: bool) -> str:
+    parts = []
+    if with_ids:
+        parts += [_fmt(f"participant_ids[{i + 1}]", C.STR, sep) for i in range(10)]
+    parts += [_fmt(f"info.{n}", t, sep) for n, t in C.HEADER_FIELDS]
+    for i in range(2):
+        for _, path, t in C.TEAM_FIELDS:
+            parts.append(_fmt(f"info.teams[{i + 1}].{path}", t, sep))
+    return ", ".join(parts)
+
+
+def _participant_text(p: str, sep: str) -> str:
+    return f"concat_ws('{sep}', " + ", ".join(_fmt(f"{p}.{n}", t, sep) for n, t in C.PARTICIPANT_FIELDS) + ")"
+
+
+EXPORT_WIDE_MATCH_SHARDS_SQL = f"""
+    SELECT corpus, info.game_id AS game_id,
+           concat_ws(';', {_line_parts(';', True)},
+                     array_to_string(list_transform(info.participants, lambda p: {_participant_text('p', ';')}), ';')) AS line
+    FROM (SELECT DISTINCT ON (corpus, info.game_id) * FROM matches WHERE info.game_id IS NOT NULL)"""
+
+PLAYER_LINES_SQL = f"""
+    SELECT game_id, slot, e.puuid AS puuid, concat_ws(',', head, {_participant_text('e', ',')}) AS line
+    FROM (SELECT info.game_id AS game_id, concat_ws(',', {_line_parts(',', False)}) AS head,
+                 CAST(UNNEST(generate_series(1, len(info.participants))) AS INTEGER) AS slot,
+                 UNNEST(info.participants) AS e
+          FROM ({_GAMES}))"""

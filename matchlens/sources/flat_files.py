@@ -37,8 +37,11 @@ def wide_lines(matches: DataFrame) -> DataFrame:
     games = matches.withColumn("game_id", F.col("info.game_id")).dropDuplicates(["corpus", "game_id"])
     ids = [format_field(F.get(F.col("participant_ids"), i), T.StringType(), sep) for i in range(10)]
     teams = [f for i in range(2) for f in _team_fields(F.get(F.col("info.teams"), i), sep)]
-    parts = [f for i in range(10) for f in _participant_fields(F.get(F.col("info.participants"), i), sep)]
-    line = F.concat_ws(sep, *ids, *_header_fields(sep), *teams, *parts)
+    # One participant's 61 fields are written once and applied to each entry.
+    blocks = F.transform(
+        F.col("info.participants"), lambda p: F.concat_ws(sep, *_participant_fields(p, sep))
+    )
+    line = F.concat_ws(sep, *ids, *_header_fields(sep), *teams, F.array_join(blocks, sep))
     return games.select("corpus", "game_id", line.alias("line"))
 
 

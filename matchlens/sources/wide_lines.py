@@ -63,7 +63,7 @@ def _team_base(team: int) -> Column:
     return ID_FIELDS + header_width(F.col("has_queue")) + team * TEAM_WIDTH
 
 
-def _participant_base(slot: int) -> Column:
+def _participant_base(slot: int | Column) -> Column:
     return ID_FIELDS + header_width(F.col("has_queue")) + 2 * TEAM_WIDTH + slot * PARTICIPANT_WIDTH
 
 
@@ -84,13 +84,20 @@ def team_struct(team: int) -> Column:
     )
 
 
-def participant_field(slot: int, name: str) -> Column:
+def participant_field(slot: int | Column, name: str) -> Column:
     index = [n for n, _ in C.PARTICIPANT_FIELDS].index(name)
     return _typed(_field(_participant_base(slot) + index), C.PARTICIPANT_TYPES[name])
 
 
-def participant_struct(slot: int) -> Column:
-    return F.struct(*[participant_field(slot, n).alias(n) for n, _ in C.PARTICIPANT_FIELDS])
+def participant_array(names: list[str] | None = None) -> Column:
+    """The ten participant blocks of a split line as an array of typed structs.
+
+    The 61 field expressions are written once, inside a ``transform`` over the
+    slot numbers, which keeps the generated code small.
+    """
+    names = names or [n for n, _ in C.PARTICIPANT_FIELDS]
+    slots = F.sequence(F.lit(0), F.lit(9))
+    return F.transform(slots, lambda s: F.struct(*[participant_field(s, n).alias(n) for n in names]))
 
 
 def to_stored_matches(split: DataFrame) -> DataFrame:
@@ -98,7 +105,7 @@ def to_stored_matches(split: DataFrame) -> DataFrame:
     info = F.struct(
         *header_columns(),
         F.array(team_struct(0), team_struct(1)).alias("teams"),
-        F.array(*[participant_struct(s) for s in range(10)]).alias("participants"),
+        participant_array().alias("participants"),
     )
     corpus = F.regexp_extract(F.col("shard"), r"^v\d+/([a-z]+)_", 1)
     return split.where("accepted").select(
@@ -106,7 +113,7 @@ def to_stored_matches(split: DataFrame) -> DataFrame:
         F.nullif(corpus, F.lit("")).alias("corpus"),
         F.lit(None).cast("string").alias("seed_puuid"),
         F.lit(None).cast("timestamp").alias("collected_at"),
-        F.array(*[_typed(_field(i), T.StringType()) for i in range(ID_FIELDS)]).alias("participant_ids"),
+        F.transform(F.slice(F.col("fields"), 1, ID_FIELDS), lambda x: F.nullif(x, F.lit(""))).alias("participant_ids"),
         info.alias("info"),
         "shard",
         "line_no",
@@ -119,9 +126,9 @@ BOOLEAN_POSITIONS_PARTICIPANT = [i for i, (_, t) in enumerate(C.PARTICIPANT_FIEL
 
 def boolean_fields(split: DataFrame) -> Column:
     """Array of the 46 parsed boolean fields of a split line (per team 3, per participant 4)."""
-    cols = []
-    for team in range(2):
-        cols += [D.parse_bool(_field(_team_base(team) + i)) for i in BOOLEAN_POSITIONS_TEAM]
-    for slot in range(10):
-        cols += [D.parse_bool(_field(_participant_base(slot) + i)) for i in BOOLEAN_POSITIONS_PARTICIPANT]
-    return F.array(*cols)
+    teams = [D.parse_bool(_field(_team_base(team) + i)) for team in range(2) for i in BOOLEAN_POSITIONS_TEAM]
+    per_slot = F.transform(
+        F.sequence(F.lit(0), F.lit(9)),
+        lambda s: F.array(*[D.parse_bool(_field(_participant_base(s) + i)) for i in BOOLEAN_POSITIONS_PARTICIPANT]),
+    )
+    return F.concat(F.array(*teams), F.flatten(per_slot))

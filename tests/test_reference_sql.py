@@ -163,3 +163,21 @@ def test_landing_and_documents_match_reference_sql(spark, name, folder):
     cols, ref = duckdb_rows(tables, sql)
     assert [c.lower() for c in df.columns] == [c.lower() for c in cols]
     assert_same_rows(df.collect(), ref, tol=1e-9, columns=cols)
+
+WRITER_CASES = {
+    "export_wide_match_shards": (files.export_wide_match_shards, R.EXPORT_WIDE_MATCH_SHARDS_SQL),
+    "player_lines": (files.player_lines, R.PLAYER_LINES_SQL),
+}
+
+
+@pytest.mark.parametrize("name", sorted(WRITER_CASES))
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_line_writers_match_reference_sql(spark, name, folder):
+    from tests.conftest import data_dir
+
+    job, sql = WRITER_CASES[name]
+    tables = data_dir(folder)
+    df = job(spark, tables)
+    cols, ref = duckdb_rows(tables, sql)
+    assert [c.lower() for c in df.columns] == [c.lower() for c in cols]
+    assert_same_rows(df.collect(), ref, columns=cols)
