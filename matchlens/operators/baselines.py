@@ -28,39 +28,22 @@ BASELINE_FIELDS = [*FACT_FIELDS, *C.MULTI_KILL_FIELDS, "champion_name", "win"]
 def baseline_facts(matches: DataFrame, fields=BASELINE_FIELDS) -> DataFrame:
     """Valid participant rows of both corpora, each game once, for every baseline.
 
-    Columns: game_id, slot, in_ladder (some stored copy of the game is in the
-    ladder corpus), game_duration, surrendered (any participant's game ended
-    in surrender), individual_position and the requested fields.  Games have
-    a known patch and last at least 15 minutes; rows have a real position.
-    All five baselines read this one table, so a job publishing them scans
-    and deduplicates the match table once.
+    Games have a known patch and last at least 15 minutes (filters evaluated
+    at the scan); rows have a real position.  Columns are those of
+    ``matches.participant_facts``.  All five baselines read this one table, so
+    a job publishing them scans and deduplicates the match table once.
     """
-    fields = list(dict.fromkeys([*fields, "individual_position"]))
     where = F.col("info.game_version").isNotNull() & (F.col("info.game_duration") >= C.MIN_STUDY_SECONDS)
-    g = (
-        matches.where(where)
-        .select(
-            F.col("info.game_id").alias("game_id"),
-            (F.col("corpus") == "ladder").alias("_ladder"),
-            F.col("info.game_duration").alias("game_duration"),
-            D.any_true(F.col("info.participants.game_ended_in_surrender")).alias("surrendered"),
-            F.arrays_zip(*[F.col(f"info.participants.{f}").alias(f) for f in fields]).alias("_p"),
-        )
-        .where(F.col("game_id").isNotNull())
-        .groupBy("game_id")
-        .agg(
-            F.bool_or("_ladder").alias("in_ladder"),
-            F.first("game_duration").alias("game_duration"),
-            F.first("surrendered").alias("surrendered"),
-            F.first("_p").alias("_p"),
-        )
-    )
-    rows = g.select("game_id", "in_ladder", "game_duration", "surrendered", F.posexplode("_p").alias("_pos", "_e"))
-    rows = rows.select(
-        "game_id", (F.col("_pos") + 1).cast("int").alias("slot"), "in_ladder", "game_duration", "surrendered",
-        *[F.col(f"_e.{f}").alias(f) for f in fields],
+    return valid_rows(M.participant_facts(matches, [*fields, "individual_position"], where))
+
+
+def valid_rows(facts: DataFrame) -> DataFrame:
+    """Rows of a participant fact table fit for baselines."""
+    return facts.where(
+        F.col("game_version").isNotNull()
+        & (F.col("game_duration") >= C.MIN_STUDY_SECONDS)
+        & D.valid_position("individual_position")
     )
-    return rows.where(D.valid_position("individual_position"))
 
 
 def ladder_facts(facts: DataFrame) -> DataFrame:
@@ -124,7 +107,7 @@ def multi_kill_baselines(facts: DataFrame) -> DataFrame:
 
 def study_games(facts: DataFrame) -> DataFrame:
     """Top-ladder study games (known patch, >= 15 minutes, a real position) with length and surrender flag."""
-    return ladder_facts(facts).select("game_id", "game_duration", "surrendered").dropDuplicates(["game_id"])
+    return ladder_facts(facts).select("game_id", "game_duration", "surrendered").distinct()
 
 
 def duration_baseline(facts: DataFrame) -> DataFrame:

@@ -51,7 +51,11 @@ def games(
     """One row per distinct game: ``game_id`` plus the requested columns.
 
     ``columns`` maps output names to expressions over a matches row; plain
-    names are header fields of ``info``.
+    names are header fields of ``info``.  Copies of a game carry the same
+    document, so the dedup groups on all projected columns: a hash
+    aggregation with no aggregate functions, which combines copies map-side
+    and keeps the plan deterministic (so Spark can reuse the exchange when
+    several branches of one job read the same games).
     """
     if not isinstance(columns, dict):
         columns = {c: _info(c) for c in columns}
@@ -68,7 +72,6 @@ def participants(
     game_columns: Sequence[str] = (),
     corpus: str | None = None,
     where: Column | None = None,
-    extra: dict[str, Column] | None = None,
 ) -> DataFrame:
     """One row per distinct game and participant.
 
@@ -77,14 +80,59 @@ def participants(
     ``where`` filters on the matches row before the dedup (game-level only).
     """
     fields = list(dict.fromkeys(fields))
-    cols: dict[str, Column] = {c: _info(c) for c in game_columns}
-    cols.update(extra or {})
-    cols["_p"] = F.arrays_zip(*[_info(f"participants.{f}").alias(f) for f in fields])
-    g = games(matches, cols, corpus=corpus, where=where)
-    keep = ["game_id", *game_columns, *(extra or {}).keys()]
-    exploded = g.select(*keep, F.posexplode("_p").alias("_pos", "_e"))
-    return exploded.select(
-        *keep, (F.col("_pos") + 1).cast("int").alias("slot"), *[F.col(f"_e.{f}").alias(f) for f in fields]
+    df = _corpus_filter(matches, corpus)
+    if where is not None:
+        df = df.where(where)
+    arrays = df.selectExpr("info.game_id AS game_id", *[f"info.{c} AS {c}" for c in game_columns], *_zip_sql(fields))
+    keep = ["game_id", *game_columns]
+    g = (
+        arrays.selectExpr(*keep, f"arrays_zip({', '.join(fields)}) AS _p")
+        .where("game_id IS NOT NULL")
+        .dropDuplicates(["game_id"])
+    )
+    return g.selectExpr(*keep, "posexplode(_p) AS (_pos, _e)").selectExpr(
+        *keep, "CAST(_pos + 1 AS INT) AS slot", *[f"_e.{f} AS {f}" for f in fields]
+    )
+
+
+FACT_GAME_COLUMNS = ["game_duration", "game_version", "queue_id", "game_creation"]
+
+
+def _zip_sql(fields: Sequence[str]) -> list[str]:
+    """SQL projecting each participant field as an array, to be zipped by name."""
+    return [f"info.participants.{f} AS {f}" for f in fields]
+
+
+def participant_facts(matches: DataFrame, fields: Sequence[str], where: Column | None = None) -> DataFrame:
+    """Participant rows of every distinct game, for both the baseline and the player side.
+
+    Columns: game_id, slot, in_ladder (some stored copy is in the ladder
+    corpus), surrendered (any participant's game ended in surrender), the
+    header columns game_duration, game_version, queue_id, game_creation, and
+    the requested participant fields.  One dedup shuffle of narrow rows
+    serves every branch of a job that derives baselines and player
+    statistics from it.
+    """
+    fields = list(dict.fromkeys(fields))
+    df = matches if where is None else matches.where(where)
+    arrays = df.selectExpr(
+        "info.game_id AS game_id",
+        "corpus = 'ladder' AS _ladder",
+        "coalesce(exists(info.participants.game_ended_in_surrender, x -> coalesce(x, false)), false) AS surrendered",
+        *[f"info.{c} AS {c}" for c in FACT_GAME_COLUMNS],
+        *_zip_sql(fields),
+    )
+    g = arrays.selectExpr(
+        "game_id", "_ladder", "surrendered", *FACT_GAME_COLUMNS, f"arrays_zip({', '.join(fields)}) AS _p"
+    ).where("game_id IS NOT NULL").groupBy("game_id").agg(
+        F.bool_or("_ladder").alias("in_ladder"),
+        *[F.first(c).alias(c) for c in ["surrendered", *FACT_GAME_COLUMNS, "_p"]],
+    )
+    return g.selectExpr(
+        "game_id", "in_ladder", "surrendered", *FACT_GAME_COLUMNS, "posexplode(_p) AS (_pos, _e)"
+    ).selectExpr(
+        "game_id", "CAST(_pos + 1 AS INT) AS slot", "in_ladder", "surrendered", *FACT_GAME_COLUMNS,
+        *[f"_e.{f} AS {f}" for f in fields],
     )
 
 

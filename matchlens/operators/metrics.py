@@ -13,25 +13,37 @@ from matchlens.functions import derived as D
 FACT_FIELDS = [*C.METRIC_INPUT_FIELDS]
 
 
-def _per_game(metric: str, field: str | None) -> tuple[Column, int]:
-    if field is None:  # kda
-        return D.kda_fixed(), C.KDA_SCALE
-    return F.col(field).cast("long"), 1
+def _total_pings_sql() -> str:
+    return "(" + " + ".join(f"CAST({p} AS BIGINT)" for p in C.PING_FIELDS) + ")"
 
 
-def _per_minute(source: str) -> tuple[Column, int]:
-    counter = D.total_pings() if source == "total_pings" else F.col(source)
-    return D.per_minute_fixed(counter, "game_duration"), C.RATE_SCALE
+def _half_up_ratio_sql(num: str, den: str) -> str:
+    """round_half_up(num / den) for non-negative BIGINT num and positive den, in integer arithmetic."""
+    return f"(({num}) * 2 + ({den})) div (({den}) * 2)"
 
 
-def metric_value(metric: str) -> tuple[Column, int]:
-    """Fixed-point value and scale of one catalogue metric over a participant row."""
+def metric_sql(metric: str) -> tuple[str, int]:
+    """Spark SQL text of one catalogue metric's fixed-point value, and its scale.
+
+    Rates are ``counter * 60 * 1000 / duration`` rounded half up in integer
+    arithmetic (null when the duration is 0); kda is scaled by 1e6 the same
+    way.  The whole unpivot is one SQL expression so it is parsed once on the
+    JVM side rather than assembled call by call.
+    """
     for name, field in C.PER_GAME_METRICS:
-        if name == metric:
-            return _per_game(name, field)
+        if name != metric:
+            continue
+        if field is None:
+            ka = "CAST(kills + assists AS BIGINT)"
+            fixed = _half_up_ratio_sql(f"{ka} * {C.KDA_SCALE}", "CAST(deaths AS BIGINT)")
+            return f"CASE WHEN deaths = 0 THEN {ka} * {C.KDA_SCALE} WHEN deaths > 0 THEN {fixed} END", C.KDA_SCALE
+        return f"CAST({field} AS BIGINT)", 1
     for name, source in zip(C.PER_MINUTE_METRICS, C.PER_MINUTE_SOURCES):
-        if name == metric:
-            return _per_minute(source)
+        if name != metric:
+            continue
+        counter = _total_pings_sql() if source == "total_pings" else f"CAST({source} AS BIGINT)"
+        fixed = _half_up_ratio_sql(f"{counter} * {60 * C.RATE_SCALE}", "CAST(game_duration AS BIGINT)")
+        return f"CASE WHEN game_duration > 0 THEN {fixed} END", C.RATE_SCALE
     raise KeyError(metric)
 
 
@@ -44,18 +56,16 @@ def metric_rows(facts: DataFrame, keys: Sequence[str], metrics: Sequence[str] =
     """
     entries = []
     for m in metrics:
-        value, scale = metric_value(m)
-        entries.append(F.struct(F.lit(m).alias("metric"), value.alias("v"), F.lit(scale).alias("scale")))
-    long = facts.select(*keys, F.inline(F.array(*entries)))
+        value, scale = metric_sql(m)
+        entries.append(f"named_struct('metric', '{m}', 'v', {value}, 'scale', {scale})")
+    long = facts.select(*keys, F.expr(f"inline(array({', '.join(entries)}))"))
     return long.where(F.col("v").isNotNull())
 
 
 def per_minute_rates(facts: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The eighteen per-minute rates of each row, as doubles with 3 decimals (nulls kept)."""
     entries = []
-    for name, source in zip(C.PER_MINUTE_METRICS, C.PER_MINUTE_SOURCES):
-        value, scale = _per_minute(source)
-        entries.append(
-            F.struct(F.lit(name).alias("metric"), (value / F.lit(float(scale))).alias("value"))
-        )
-    return facts.select(*keys, F.inline(F.array(*entries)))
+    for name in C.PER_MINUTE_METRICS:
+        value, scale = metric_sql(name)
+        entries.append(f"named_struct('metric', '{name}', 'value', ({value}) / {float(scale)})")
+    return facts.select(*keys, F.expr(f"inline(array({', '.join(entries)}))"))

@@ -42,6 +42,11 @@ def player_rows(matches: DataFrame, fields: Sequence[str] = (), game_columns: Se
     return K.supported_queue_rows(matches, [*base, *fields], game_columns=games)
 
 
+def supported_rows(facts: DataFrame) -> DataFrame:
+    """Player-side rows of a participant fact table: ranked or draft games, known player."""
+    return facts.where(F.col("queue_id").isin(*C.SUPPORTED_QUEUES) & F.col("puuid").isNotNull())
+
+
 def _group_shares(rows: DataFrame, child: str, min_percent: float) -> DataFrame:
     """(puuid, queue_id, child, share) of values making up >= min_percent% of the chosen queue's rows."""
     counts = (

@@ -86,7 +86,11 @@ def publish_baselines(spark: SparkSession, tables_dir: str, output_root: str | N
     the previous run's file.
     """
     root = output_root or output_folder(spark, "baselines")
-    written = write_all_baselines(spark, matches(spark, tables_dir), root)
+    facts = B.baseline_facts(matches(spark, tables_dir)).persist()
+    try:
+        written = write_all_baselines(spark, facts, root)
+    finally:
+        facts.unpersist()
     counts = None
     for kind, df in written.items():
         part = df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(kind).alias("kind"), "rows")
@@ -94,24 +98,21 @@ def publish_baselines(spark: SparkSession, tables_dir: str, output_root: str | N
     return counts
 
 
-def write_all_baselines(spark: SparkSession, m: DataFrame, root: str) -> dict[str, DataFrame]:
-    """Build the five baseline kinds from one shared fact table, write each, and read them back.
+def write_all_baselines(spark: SparkSession, facts: DataFrame, root: str) -> dict[str, DataFrame]:
+    """Build the five baseline kinds from one baseline fact table, write each, and read them back.
 
-    The fact table is persisted while the five writes run and released after.
+    ``facts`` (valid participant rows) should be persisted or checkpointed by
+    the caller, since all five kinds read it.
     """
-    facts = B.baseline_facts(m).persist()
-    try:
-        kinds = {
-            "metric": B.combined_metric_baseline(facts),
-            "multi_kill": B.multi_kill_baselines(facts),
-            "duration": B.duration_baseline(facts),
-            "surrender_rates": B.surrender_baseline(facts),
-            "surrender_curve": B.surrender_curve_baseline(facts),
-        }
-        for kind, df in kinds.items():
-            write_baseline(df, kind, root)
-    finally:
-        facts.unpersist()
+    kinds = {
+        "metric": B.combined_metric_baseline(facts),
+        "multi_kill": B.multi_kill_baselines(facts),
+        "duration": B.duration_baseline(facts),
+        "surrender_rates": B.surrender_baseline(facts),
+        "surrender_curve": B.surrender_curve_baseline(facts),
+    }
+    for kind, df in kinds.items():
+        write_baseline(df, kind, root)
     return {kind: read_baseline(spark, kind, root) for kind in kinds}
 
 

@@ -14,7 +14,7 @@ from matchlens.sources.tables import read_table
 
 def _split(spark: SparkSession, tables_dir: str) -> DataFrame:
     # Copies of a (shard, line_no) are equal, so one copy of each is kept.
-    lines = read_table(spark, tables_dir, "wide_match_lines").dropDuplicates(["shard", "line_no"])
+    lines = read_table(spark, tables_dir, "wide_match_lines").distinct()
     return W.split_lines(lines)
 
 

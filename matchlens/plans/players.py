@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from matchlens import catalog as C
 from matchlens.operators import baselines as B
+from matchlens.operators import matches as M
 from matchlens.operators import players as PL
 from matchlens.plans._common import matches
 
@@ -19,11 +20,19 @@ def player_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return PL.player_profiles(_rows(spark, tables_dir, PL.FACT_FIELDS))
 
 
+COMPARE_FIELDS = [*B.BASELINE_FIELDS, "puuid", "individual_position", "game_ended_in_surrender"]
+
+
+def shared_facts(spark: SparkSession, tables_dir: str, fields=COMPARE_FIELDS) -> DataFrame:
+    """One deduplicated participant table feeding both the baselines and the player side."""
+    return M.participant_facts(matches(spark, tables_dir), fields)
+
+
 def _compared(spark: SparkSession, tables_dir: str) -> DataFrame:
-    m = matches(spark, tables_dir)
-    profiles = PL.player_profiles(PL.player_rows(m, PL.FACT_FIELDS))
-    facts = B.baseline_facts(m)
-    return PL.compare_to_baseline(profiles, B.champion_baseline(facts), B.role_baseline(facts))
+    facts = shared_facts(spark, tables_dir)
+    base = B.valid_rows(facts)
+    profiles = PL.player_profiles(PL.supported_rows(facts))
+    return PL.compare_to_baseline(profiles, B.champion_baseline(base), B.role_baseline(base))
 
 
 def compare_to_baseline(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -43,9 +52,9 @@ def player_multi_kills(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def compare_multi_kills(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Player multi-kill means beside the champion multi-kill baseline."""
-    m = matches(spark, tables_dir)
-    mk = PL.player_multi_kills(PL.player_rows(m, C.MULTI_KILL_FIELDS))
-    return PL.compare_multi_kills(mk, B.multi_kill_baselines(B.baseline_facts(m)))
+    facts = shared_facts(spark, tables_dir)
+    mk = PL.player_multi_kills(PL.supported_rows(facts))
+    return PL.compare_multi_kills(mk, B.multi_kill_baselines(B.valid_rows(facts)))
 
 
 def win_rates(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -10,19 +10,20 @@ from matchlens.operators import baselines as B
 from matchlens.operators import players as PL
 from matchlens.operators import reports as RP
 from matchlens.plans._common import matches, output_folder
+from matchlens.plans.players import COMPARE_FIELDS, shared_facts
 from matchlens.plans.baselines import write_all_baselines
 from matchlens.sources.tables import read_table
 
 
-def _highlights(m: DataFrame, rows: DataFrame, champion_base: DataFrame, role_base: DataFrame) -> DataFrame:
+def _highlights(rows: DataFrame, champion_base: DataFrame, role_base: DataFrame) -> DataFrame:
     profiles = PL.player_profiles(rows)
     return PL.player_highlights(PL.compare_to_baseline(profiles, champion_base, role_base))
 
 
 def _highlights_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
-    m = matches(spark, tables_dir)
-    facts = B.baseline_facts(m)
-    return _highlights(m, PL.player_rows(m, PL.FACT_FIELDS), B.champion_baseline(facts), B.role_baseline(facts))
+    facts = shared_facts(spark, tables_dir)
+    base = B.valid_rows(facts)
+    return _highlights(PL.supported_rows(facts), B.champion_baseline(base), B.role_baseline(base))
 
 
 def report_pings(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -42,26 +43,27 @@ def report_damage(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def report_multi_kills(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Multi-kill section: player means beside the rounded champion baseline, by outcome."""
-    m = matches(spark, tables_dir)
-    mk = PL.player_multi_kills(PL.player_rows(m, C.MULTI_KILL_FIELDS))
-    return RP.report_multi_kills(PL.compare_multi_kills(mk, B.multi_kill_baselines(B.baseline_facts(m))))
+    facts = shared_facts(spark, tables_dir)
+    mk = PL.player_multi_kills(PL.supported_rows(facts))
+    return RP.report_multi_kills(PL.compare_multi_kills(mk, B.multi_kill_baselines(B.valid_rows(facts))))
 
 
 def report_duration(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Game-length section: the player's profiles beside the top-ladder duration profile."""
-    m = matches(spark, tables_dir)
-    return RP.report_duration(PL.player_durations(PL.player_rows(m)), B.duration_baseline(B.baseline_facts(m)))
+    facts = shared_facts(spark, tables_dir)
+    return RP.report_duration(PL.player_durations(PL.supported_rows(facts)), B.duration_baseline(B.valid_rows(facts)))
 
 
 def report_surrenders(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Surrender section: the player's counts, rates and curve beside the top-ladder ones."""
-    m = matches(spark, tables_dir)
-    rows = PL.player_rows(m, ["game_ended_in_surrender"])
+    facts = shared_facts(spark, tables_dir)
+    rows = PL.supported_rows(facts)
+    base = B.valid_rows(facts)
     return RP.report_surrenders(
         PL.player_surrender_summary(rows),
         PL.player_surrender_curve(rows),
-        B.surrender_baseline(B.baseline_facts(m)),
-        B.surrender_curve_baseline(B.baseline_facts(m)),
+        B.surrender_baseline(base),
+        B.surrender_curve_baseline(base),
     )
 
 
@@ -97,24 +99,22 @@ def _empty(df: DataFrame, column: str):
 def player_reports(spark: SparkSession, tables_dir: str, output_root: str | None = None) -> DataFrame:
     """Every player's whole comparison report as one JSON document.
 
-    Steps: publish the five baselines and read them back from their files;
-    materialise the player fact table once (a reliable checkpoint in the
-    shared checkpoint folder), since eight report branches read it; build
-    each section; write the advice-prompt table and one JSON document per
-    player; return (puuid, username, tag, report) read back from the written
-    table.
+    Steps: materialise one deduplicated participant table (a reliable
+    checkpoint in the shared checkpoint folder), which both the baselines and
+    the eight player-side branches read; publish the five baselines from it
+    and read them back from their files; build each section; write the
+    advice-prompt table and one JSON document per player; return (puuid,
+    username, tag, report) read back from the written table.
     """
     root = output_root or output_folder(spark, "player_reports")
-    m = matches(spark, tables_dir)
-
-    base = write_all_baselines(spark, m, f"{root}/baselines")
+    facts = shared_facts(spark, tables_dir, [*COMPARE_FIELDS, *REPORT_FIELDS]).checkpoint(eager=True)
+    base = write_all_baselines(spark, B.valid_rows(facts), f"{root}/baselines")
     metric_base = base["metric"]
     role_base = metric_base.where(F.col("champion") == C.GLOBAL_CHAMPION)
     champion_base = metric_base.where(F.col("champion") != C.GLOBAL_CHAMPION)
 
-    rows = PL.player_rows(m, REPORT_FIELDS, game_columns=["game_creation"]).checkpoint(eager=True)
-
-    highlights = _highlights(m, rows, champion_base, role_base)
+    rows = PL.supported_rows(facts)
+    highlights = _highlights(rows, champion_base, role_base)
     ranks = RP.solo_queue_ranks(read_table(spark, tables_dir, "rank_entries"))
     RP.advice_prompts(highlights, ranks).write.mode("overwrite").parquet(f"{root}/advice_prompts")
 

@@ -34,7 +34,10 @@ def _participant_fields(p: Column, sep: str) -> list[Column]:
 def wide_lines(matches: DataFrame) -> DataFrame:
     """One 644-field ';' line per distinct (corpus, game): ids, header, teams, participants."""
     sep = ";"
-    games = matches.withColumn("game_id", F.col("info.game_id")).dropDuplicates(["corpus", "game_id"])
+    games = (
+        matches.select("corpus", F.col("info.game_id").alias("game_id"), "participant_ids", "info")
+        .dropDuplicates(["corpus", "game_id"])
+    )
     ids = [format_field(F.get(F.col("participant_ids"), i), T.StringType(), sep) for i in range(10)]
     teams = [f for i in range(2) for f in _team_fields(F.get(F.col("info.teams"), i), sep)]
     # One participant's 61 fields are written once and applied to each entry.
@@ -59,9 +62,11 @@ def write_match_shards(lines: DataFrame, path: str, max_lines_per_file: int = 10
 def player_lines(matches: DataFrame) -> DataFrame:
     """One 85-field ',' line per distinct game and participant: header, both teams, the player's fields."""
     sep = ","
-    games = matches.select("info").withColumn("game_id", F.col("info.game_id")).where(
-        F.col("game_id").isNotNull()
-    ).dropDuplicates(["game_id"])
+    games = (
+        matches.select(F.col("info.game_id").alias("game_id"), "info")
+        .where(F.col("game_id").isNotNull())
+        .dropDuplicates(["game_id"])
+    )
     teams = [f for i in range(2) for f in _team_fields(F.get(F.col("info.teams"), i), sep)]
     head = F.concat_ws(sep, *_header_fields(sep), *teams)
     exploded = games.select("game_id", head.alias("_head"), F.posexplode("info.participants").alias("_pos", "_p"))
