@@ -24,8 +24,14 @@ COMPARE_FIELDS = [*B.BASELINE_FIELDS, "puuid", "individual_position", "game_ende
 
 
 def shared_facts(spark: SparkSession, tables_dir: str, fields=COMPARE_FIELDS) -> DataFrame:
-    """One deduplicated participant table feeding both the baselines and the player side."""
-    return M.participant_facts(matches(spark, tables_dir), fields)
+    """One deduplicated participant table feeding both the baselines and the player side.
+
+    It is materialised once as a reliable checkpoint in the shared checkpoint
+    folder: the several branches of a job then read it instead of each
+    scanning and deduplicating the match table, and a lost executor costs a
+    re-read, not a recomputation.
+    """
+    return M.participant_facts(matches(spark, tables_dir), fields).checkpoint(eager=True)
 
 
 def _compared(spark: SparkSession, tables_dir: str) -> DataFrame:

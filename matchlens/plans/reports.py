@@ -107,7 +107,7 @@ def player_reports(spark: SparkSession, tables_dir: str, output_root: str | None
     username, tag, report) read back from the written table.
     """
     root = output_root or output_folder(spark, "player_reports")
-    facts = shared_facts(spark, tables_dir, [*COMPARE_FIELDS, *REPORT_FIELDS]).checkpoint(eager=True)
+    facts = shared_facts(spark, tables_dir, [*COMPARE_FIELDS, *REPORT_FIELDS])
     base = write_all_baselines(spark, B.valid_rows(facts), f"{root}/baselines")
     metric_base = base["metric"]
     role_base = metric_base.where(F.col("champion") == C.GLOBAL_CHAMPION)

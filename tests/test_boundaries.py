@@ -207,3 +207,29 @@ def test_report_json_omits_missing_outcome(spark):
     )
     text = doc.select(RP.report_json(F.col("d"))).collect()[0][0]
     assert json.loads(text) == {"champion": "A", "o": {"loose": {"a": 1.0}}, "kept_null": None}
+
+
+def test_ordered_results_profiles_order(spark):
+    from matchlens.operators.ordering import ordered_results
+
+    df = spark.createDataFrame(
+        [("TOP", False, "b"), ("JUNGLE", True, "a"), ("TOP", True, "z"), ("TOP", True, "a")],
+        "position string, win boolean, metric string",
+    )
+    got = [tuple(r) for r in ordered_results(df, "profiles", 3).collect()]
+    assert got == [("JUNGLE", True, "a"), ("TOP", True, "a"), ("TOP", True, "z")]
+
+
+def test_compact_baseline_makes_one_file(spark, scratch):
+    import os
+
+    from matchlens.sources.baseline_files import BASELINE_SCHEMAS, compact_baseline, read_baseline
+
+    schema = BASELINE_SCHEMAS["surrender_curve"]
+    src = f"{scratch}/src"
+    spark.createDataFrame([(15, 10.0)], schema).write.mode("append").csv(f"{src}/surrender_curve")
+    spark.createDataFrame([(16, 20.0)], schema).write.mode("append").csv(f"{src}/surrender_curve")
+    compact_baseline(spark, "surrender_curve", src, f"{scratch}/dst")
+    files = [f for f in os.listdir(f"{scratch}/dst/surrender_curve") if f.endswith(".csv")]
+    assert len(files) == 1
+    assert sorted(tuple(r) for r in read_baseline(spark, "surrender_curve", f"{scratch}/dst").collect()) == [(15, 10.0), (16, 20.0)]
