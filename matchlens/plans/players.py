@@ -9,6 +9,7 @@ from matchlens.operators import baselines as B
 from matchlens.operators import matches as M
 from matchlens.operators import players as PL
 from matchlens.plans._common import matches
+from matchlens.sources.tables import checkpointed
 
 
 def _rows(spark: SparkSession, tables_dir: str, fields=PL.STAT_FIELDS) -> DataFrame:
@@ -31,7 +32,7 @@ def shared_facts(spark: SparkSession, tables_dir: str, fields=COMPARE_FIELDS) ->
     scanning and deduplicating the match table, and a lost executor costs a
     re-read, not a recomputation.
     """
-    return M.participant_facts(matches(spark, tables_dir), fields).checkpoint(eager=True)
+    return checkpointed(M.participant_facts(matches(spark, tables_dir), fields))
 
 
 def _compared(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -17,25 +17,33 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 def shared_root(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder, as set in ``spark.checkpoint.dir``.
 
-    Jobs write their outputs and stream checkpoints under it, so every
-    executor sees them and lineage can be cut by writing there.  A local
-    session without the setting gets a fresh temporary folder (tests only); a
-    cluster session without it is an error, since a machine-local folder would
-    not survive the loss of an executor.
+    Jobs write their outputs, stream checkpoints and materialised
+    intermediates under it, so every executor sees them and lineage can be cut
+    by writing there.  A local session without the setting gets a fresh
+    temporary folder (tests only); a cluster session without it is an error,
+    since a machine-local folder would not survive the loss of an executor.
+    The folder is also made the SparkContext's checkpoint directory, which
+    ``DataFrame.checkpoint`` uses.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    jdir = sc._jsc.sc().getCheckpointDir()
+    context_dir = jdir.get() if jdir.isDefined() else None
+    root = spark.conf.get("spark.checkpoint.dir", None) or context_dir
     if not root:
-        jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
-        root = jdir.get() if jdir.isDefined() else None
-    if not root:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
+        if not sc.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a shared folder before running matchlens jobs")
         root = tempfile.mkdtemp(prefix="matchlens-")
-        spark.sparkContext.setCheckpointDir(root)
+    if context_dir is None:
+        sc.setCheckpointDir(root)
     return root.rstrip("/")
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` materialised as a reliable checkpoint in the shared checkpoint folder."""
+    shared_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def run_folder(spark: SparkSession, label: str) -> str:
     """A new, unused folder under the shared root for one run of a job."""
     path = f"{shared_root(spark)}/matchlens/{label}-{uuid.uuid4().hex[:12]}"
