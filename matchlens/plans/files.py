@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchlens.functions import derived as D
 from matchlens.plans._common import matches, output_folder
 from matchlens.sources import flat_files as FF
 from matchlens.sources import wide_lines as W
