@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from matchlens.plans._common import matches, output_folder
 from matchlens.sources import flat_files as FF
 from matchlens.sources import wide_lines as W
-from matchlens.sources.tables import read_table
+from matchlens.sources.tables import read_table, run_folder
 
 
 def _split(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -24,7 +24,7 @@ def import_wide_match_lines(spark: SparkSession, tables_dir: str, output_root: s
     nested match documents; returns one row per game from its first
     (shard, line_no).
     """
-    root = output_root or output_folder(spark, "wide_match_import")
+    root = output_root or run_folder(spark, "wide_match_import")
     split = _split(spark, tables_dir)
     split.where(~F.col("accepted")).select("shard", "line_no", "line").write.mode("overwrite").parquet(f"{root}/rejects")
     docs = W.to_stored_matches(split)
@@ -89,7 +89,7 @@ def export_wide_match_shards(
 
 def player_lines(spark: SparkSession, tables_dir: str, output_root: str | None = None) -> DataFrame:
     """One 85-field ',' line per player per game; written as per-player history files."""
-    root = output_root or output_folder(spark, "player_histories")
+    root = output_root or run_folder(spark, "player_histories")
     FF.player_lines(matches(spark, tables_dir)).write.mode("overwrite").parquet(f"{root}/table")
     lines = spark.read.parquet(f"{root}/table")
     FF.write_player_histories(lines, f"{root}/histories")
@@ -98,7 +98,7 @@ def player_lines(spark: SparkSession, tables_dir: str, output_root: str | None =
 
 def read_player_line_files(spark: SparkSession, tables_dir: str, output_root: str | None = None) -> DataFrame:
     """Write the player history files from the stored matches, then read them back typed."""
-    root = output_root or output_folder(spark, "player_histories_readback")
+    root = output_root or run_folder(spark, "player_histories_readback")
     FF.write_player_histories(FF.player_lines(matches(spark, tables_dir)), root)
     typed = FF.read_player_lines(spark, root)
     return typed.select(

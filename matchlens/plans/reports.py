@@ -9,10 +9,10 @@ from matchlens import catalog as C
 from matchlens.operators import baselines as B
 from matchlens.operators import players as PL
 from matchlens.operators import reports as RP
-from matchlens.plans._common import matches, output_folder
+from matchlens.plans._common import matches
 from matchlens.plans.players import COMPARE_FIELDS, shared_facts
 from matchlens.plans.baselines import write_all_baselines
-from matchlens.sources.tables import read_table
+from matchlens.sources.tables import read_table, run_folder
 
 
 def _highlights(rows: DataFrame, champion_base: DataFrame, role_base: DataFrame) -> DataFrame:
@@ -106,7 +106,7 @@ def player_reports(spark: SparkSession, tables_dir: str, output_root: str | None
     advice-prompt table and one JSON document per player; return (puuid,
     username, tag, report) read back from the written table.
     """
-    root = output_root or output_folder(spark, "player_reports")
+    root = output_root or run_folder(spark, "player_reports")
     facts = shared_facts(spark, tables_dir, [*COMPARE_FIELDS, *REPORT_FIELDS])
     base = write_all_baselines(spark, B.valid_rows(facts), f"{root}/baselines")
     metric_base = base["metric"]
