@@ -62,3 +62,34 @@ def test_hot_player_profiles_equal_a_direct_computation(spark):
     assert abs(got[0] - expected[0]) < 1e-9
     # 'Rare' is played in 3 of the 45 ranked games (6.7%), under the 7% bar.
     assert not any(k[0] == "Rare" for k in prof)
+
+
+def test_fetch_plan_ranks_equal_brute_force(spark):
+    import datetime as dt
+
+    from matchlens.operators import crawl as CR
+
+    # Invented listings: one specialist seed with many listings, a ladder seed over its cap,
+    # repeated ids across listings and two listings at the same time.
+    t = dt.datetime(2025, 1, 1)
+    listings = []
+    for k in range(6):
+        ids = [f"S{k}_{i}" for i in range(100)] + [f"S{k}_extra"]
+        listings.append(("hot", "specialist", t + dt.timedelta(hours=k // 2), ids))
+    listings.append(("lad", "ladder", t, [f"L{i}" for i in range(70)] + ["S0_1"]))
+    df = spark.createDataFrame(listings, "seed_puuid string, corpus string, listed_at timestamp, match_ids array<string>")
+    stored = spark.createDataFrame([("S0_5",), ("L3",)], "match_id string")
+    got = {r.match_id: (r.seed_puuid, r.fetch_rank) for r in CR.plan_match_fetches(CR.unseen_match_ids(df, stored)).collect()}
+
+    first = {}
+    for seed, corpus, at, ids in sorted(listings, key=lambda x: (x[2], x[0], x[1])):
+        for pos, mid in enumerate(ids[:100], start=1):
+            first.setdefault(mid, (at, seed, corpus, pos))
+    unseen = {m: v for m, v in first.items() if m not in {"S0_5", "L3"}}
+    expected = {}
+    for seed in ("hot", "lad"):
+        mine = sorted((v[0], v[3], m) for m, v in unseen.items() if v[1] == seed)
+        for rank, (_, _, m) in enumerate(mine, start=1):
+            if seed == "hot" or rank <= 40:
+                expected[m] = (seed, rank)
+    assert got == expected
