@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -45,8 +44,5 @@ def checkpointed(df: DataFrame) -> DataFrame:
 
 
 def run_folder(spark: SparkSession, label: str) -> str:
-    """A new, unused folder under the shared root for one run of a job."""
-    path = f"{shared_root(spark)}/matchlens/{label}-{uuid.uuid4().hex[:12]}"
-    if path.startswith("/") or path.startswith("file:"):
-        os.makedirs(path.removeprefix("file:"), exist_ok=True)
-    return path
+    """A new, unused path under the shared root for one run of a job; Spark makes the folder on writing."""
+    return f"{shared_root(spark)}/matchlens/{label}-{uuid.uuid4().hex[:12]}"
