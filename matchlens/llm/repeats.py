@@ -4,7 +4,7 @@ Suffixes are ordered only through the ``LENGTH`` bytes that count, digit by digi
 most significant first; equal groups are exactly the repeated windows.
 
 * First digit: a window's smallest ``GRAM``-byte string.  Neighbouring windows
-  mostly share it, so a text falls into runs of windows, about one per 18 bytes,
+  mostly share it, so a text falls into runs of windows, about one per 16 bytes,
   and only runs are sent.  Strings found once are done with.
 * If all runs of a string hold the same windows, the earliest document keeps
   its run and the others' runs are repeated as a whole.
@@ -13,7 +13,8 @@ most significant first; equal groups are exactly the repeated windows.
 
 Texts lie in homes of a few megabytes.  A home settles its own repeats first and
 sends each string once, so a passage that is in every third document is one
-entry per home.  Strings and windows are compared by 64-bit and 96-bit hashes.
+entry per home.  Runs are compared by 80 bits of hashes and windows by 64.  Texts
+move compressed, and entries in planes of equal bytes, which compress well.
 
 Null text counts as empty.  Texts shorter than a window, repeated rows (equal
 ids) and rows without an id remove nothing from each other.  Rows that share an
@@ -22,7 +23,7 @@ id must share their text.  An empty table gives no rows.
 
 from __future__ import annotations
 
-import hashlib
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -33,9 +34,10 @@ from matchlens.llm.words import ODD, mixed
 from matchlens.sources.tables import read_table
 
 LENGTH = 50
-GRAM = 16
+GRAM = 20
 #: Bytes of text in a home, about.
 HOME_BYTES = 4_000_000
+CODEC = "zstd"
 SENT = "part long, home long, first binary, rest binary, doc binary, place binary"
 TOLD = "home long, part long, whole boolean, doc binary, place binary"
 
@@ -76,7 +78,8 @@ class Home:
     def __init__(self, table: pa.Table):
         table = table.sort_by("doc_id")
         self.docs = table["doc_id"].to_numpy()
-        texts = [(t.as_py() or "").encode("utf-8", "surrogatepass") for t in table["text"]]
+        sizes = table["size"].to_pylist()
+        texts = [pa.decompress(t.as_buffer(), size, CODEC, asbytes=True) if size else b"" for t, size in zip(table["text"], sizes, strict=True)]
         self.sizes = np.array([len(t) for t in texts], np.int64)
         self.starts = np.cumsum(self.sizes) - self.sizes
         self.data = np.frombuffer(b"".join(texts), np.uint8)
@@ -103,7 +106,8 @@ class Home:
     def run_entries(self, windows: np.ndarray) -> dict[str, np.ndarray]:
         sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(windows)])
         rest = mixed(sums[self.end] - sums[self.begin]) >> np.uint64(32)
-        return {"first": self.first, "rest": rest, "doc": self.docs[self.owner], "place": self.begin - self.starts[self.owner]}
+        # The last 16 bits of the strings' hashes are dropped: strings that are taken for equal are looked into.
+        return {"first": self.first & ~np.uint64(0xFFFF), "rest": rest, "doc": self.docs[self.owner], "place": self.begin - self.starts[self.owner]}
 
     def runs_at(self, docs: np.ndarray, places: np.ndarray) -> np.ndarray:
         """Numbers of the runs that begin at these places of these documents."""
@@ -127,6 +131,16 @@ def settle(e: dict[str, np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray
     return later, mixed_group, order
 
 
+def planes(values: np.ndarray) -> bytes:
+    """All first bytes of the values, then all second bytes, and so on."""
+    return values.view(np.uint8).reshape(len(values), values.itemsize).T.tobytes()
+
+
+def from_planes(data: bytes, kind: str) -> np.ndarray:
+    size = np.dtype(kind).itemsize
+    return np.frombuffer(data, np.uint8).reshape(size, -1).T.copy().view(kind)[:, 0]
+
+
 def packed(rows: dict[str, np.ndarray], by: np.ndarray, names: dict[str, str]) -> list[tuple[int, dict[str, bytes]]]:
     """Rows gathered by the value of ``by``, each column as bytes of the given type."""
     if not len(by):
@@ -135,7 +149,7 @@ def packed(rows: dict[str, np.ndarray], by: np.ndarray, names: dict[str, str]) -
     cuts = np.flatnonzero(np.append(True, by[order][1:] != by[order][:-1]))
     columns = {name: rows[name][order].astype(kind) for name, kind in names.items()}
     return [
-        (int(by[order[lo]]), {name: column[lo:hi].tobytes() for name, column in columns.items()})
+        (int(by[order[lo]]), {name: planes(column[lo:hi]) for name, column in columns.items()})
         for lo, hi in zip(cuts, np.append(cuts[1:], len(by)), strict=True)
     ]
 
@@ -152,7 +166,10 @@ def sent(home: int, parts: int, entries: dict[str, np.ndarray]) -> pa.Table:
 
 
 def unpacked(table: pa.Table, names: tuple[str, ...]) -> dict[str, np.ndarray]:
-    return {name: np.frombuffer(b"".join(table[name].to_pylist()), TYPES[name]) for name in names}
+    return {
+        name: np.concatenate([np.zeros(0, TYPES[name]), *(from_planes(cell, TYPES[name]) for cell in table[name].to_pylist())])
+        for name in names
+    }
 
 
 def order_part(table: pa.Table) -> pa.Table:
@@ -259,8 +276,18 @@ def remove_repeats(documents: DataFrame, home_bytes: int = HOME_BYTES) -> DataFr
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     parts = -(-size // home_bytes) + 1
-    placed = texts.where("doc_id IS NOT NULL").withColumn("home", F.pmod(F.xxhash64("doc_id"), F.lit(parts)))
-    placed = placed.select("home", "doc_id", "text")
+
+    def squeeze(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            raw = [(t.as_py() or "").encode("utf-8", "replace") for t in batch["text"]]
+            texts = pa.array([pa.compress(t, CODEC, asbytes=True) for t in raw], pa.binary())
+            sizes = pa.array([len(t) for t in raw], pa.int64())
+            yield pa.RecordBatch.from_arrays([batch["home"], batch["doc_id"], texts, sizes], names=["home", "doc_id", "text", "size"])
+
+    home = F.pmod(F.xxhash64("doc_id"), F.lit(parts)).alias("home")
+    placed = texts.where("doc_id IS NOT NULL").select(home, "doc_id", "text").mapInArrow(
+        squeeze, "home long, doc_id long, text binary, size long"
+    )
     homes = placed.groupBy("home")
 
     def runs(table: pa.Table) -> pa.Table:
