@@ -35,7 +35,7 @@ def bucket_directory(keys: DataFrame, bucket_rows: int, max_depth: int) -> DataF
     full = depths.groupBy("depth", "prefix").agg(F.sum("n").alias("n"))
     fits = full.where((F.col("n") <= bucket_rows) | (F.col("depth") == max_depth)).drop("n")
     depth = F.min(F.struct("depth", "prefix"))
-    return depths.drop("n").join(fits, ["depth", "prefix"]).groupBy("slot").agg(depth.alias("bucket"))
+    return depths.drop("n").join(F.broadcast(fits), ["depth", "prefix"]).groupBy("slot").agg(depth.alias("bucket"))
 
 
 def slot_of(key: str, depth: int):
