@@ -11,6 +11,7 @@ most significant first; equal groups are exactly the repeated windows.
 * Otherwise (a passage begins or ends there) the windows of those runs are sent
   one by one and ordered by all their bytes.
 
+Whole copies of an earlier document are found by a digest and take no part.
 Texts lie in homes of a few megabytes.  A home settles its own repeats first and
 sends each string once, so a passage that is in every third document is one
 entry per home.  Runs are compared by 80 bits of hashes and windows by 64.  Texts
@@ -27,6 +28,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -196,9 +198,14 @@ def own_runs(home: Home, windows: np.ndarray) -> tuple[dict[str, np.ndarray], np
     return entries, repeated, inner, ~repeated & ~inner
 
 
-def send_runs(table: pa.Table, parts: int) -> pa.Table:
+def originals(table: pa.Table, copies: pa.Table) -> pa.Table:
+    """The home's texts that aren't whole copies of an earlier document."""
+    return table.filter(pc.invert(pc.is_in(table["doc_id"], copies["copy"].combine_chunks())))
+
+
+def send_runs(table: pa.Table, copies: pa.Table, parts: int) -> pa.Table:
     """One entry per string of a home; a string with different runs is sent as a mark without a place."""
-    home = Home(table)
+    home = Home(originals(table, copies))
     if not len(home.begin):
         return sent(0, parts, {name: np.zeros(0, "<u8") for name in TYPES})
     entries, _, inner, outer = own_runs(home, home.windows())
@@ -218,14 +225,14 @@ def window_entries(home: Home, windows: np.ndarray, runs: np.ndarray) -> dict[st
 
 
 def told_runs(home: Home, told: pa.Table) -> np.ndarray:
-    places = unpacked(told, ("doc", "place"))
+    places = unpacked(told.filter(pc.is_null(told["copy"])), ("doc", "place"))
     return home.runs_at(places["doc"], places["place"])
 
 
 def send_windows(table: pa.Table, told: pa.Table, parts: int) -> pa.Table:
     """The windows of the runs to be looked into, each distinct one once per home."""
-    home = Home(table) if len(table) else None
-    if home is None or not len(home.begin):
+    home = Home(originals(table, told))
+    if not len(home.begin):
         return sent(0, parts, {name: np.zeros(0, "<u8") for name in TYPES})
     windows = home.windows()
     _, _, inner, _ = own_runs(home, windows)
@@ -236,8 +243,9 @@ def send_windows(table: pa.Table, told: pa.Table, parts: int) -> pa.Table:
 
 
 def removed(table: pa.Table, told: pa.Table) -> tuple[Home, np.ndarray]:
-    """The home's texts and which of their bytes are repeated."""
-    home = Home(table)
+    """The home's original texts and which of their bytes are repeated."""
+    home = Home(originals(table, told))
+    told = told.filter(pc.is_null(told["copy"]))
     change = np.zeros(len(home.data) + 1, np.int64)
     if len(home.begin):
         windows = home.windows()
@@ -267,6 +275,9 @@ def describe(table: pa.Table, told: pa.Table) -> pa.Table:
             spans = int(cut[:1].sum() + (cut[1:] & ~cut[:-1]).sum())
             rest = home.data[start : start + size][~cut].tobytes()
             rows.append({"doc_id": doc, "n_bytes": size, "n_removed": int(cut.sum()), "n_spans": spans, "kept": rest})
+        copied = table.filter(pc.is_in(table["doc_id"], told["copy"].combine_chunks().drop_null()))
+        for doc, size in zip(copied["doc_id"].to_pylist(), copied["size"].to_pylist(), strict=True):
+            rows.append({"doc_id": doc, "n_bytes": size, "n_removed": size, "n_spans": 1, "kept": b""})
     kinds = [("doc_id", pa.int64()), ("n_bytes", pa.int64()), ("n_removed", pa.int64()), ("n_spans", pa.int64()), ("kept", pa.binary())]
     return pa.Table.from_pylist(rows, schema=pa.schema(kinds))
 
@@ -290,16 +301,21 @@ def remove_repeats(documents: DataFrame, home_bytes: int = HOME_BYTES) -> DataFr
     )
     homes = placed.groupBy("home")
 
-    def runs(table: pa.Table) -> pa.Table:
-        return send_runs(table, parts)
+    def runs(table: pa.Table, copies: pa.Table) -> pa.Table:
+        return send_runs(table, copies, parts)
 
     def windows(table: pa.Table, told: pa.Table) -> pa.Table:
         return send_windows(table, told, parts)
 
-    by_run = homes.applyInArrow(runs, SENT).groupBy("part").applyInArrow(order_part, TOLD)
-    inner = by_run.where("NOT whole").groupBy("home")
+    digests = texts.where(F.octet_length("text") >= LENGTH).where("doc_id IS NOT NULL").select(home, "doc_id", F.unhex(F.sha2("text", 256)).alias("digest"))
+    earliest = digests.groupBy("digest").agg(F.min("doc_id").alias("earliest"))
+    copies = digests.join(earliest, "digest").where("doc_id > earliest").select("home", F.col("doc_id").alias("copy"))
+
+    by_run = homes.cogroup(copies.groupBy("home")).applyInArrow(runs, SENT).groupBy("part").applyInArrow(order_part, TOLD)
+    inner = by_run.where("NOT whole").unionByName(copies, allowMissingColumns=True).groupBy("home")
     by_window = homes.cogroup(inner).applyInArrow(windows, SENT).groupBy("part").applyInArrow(order_part, TOLD)
     told = by_run.withColumn("windows", F.lit(False)).unionByName(by_window.withColumn("windows", F.lit(True)))
+    told = told.unionByName(copies, allowMissingColumns=True)
     found = homes.cogroup(told.groupBy("home")).applyInArrow(describe, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
     unnamed = texts.where("doc_id IS NULL").select(
         "doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"), F.lit(0).cast("long").alias("n_removed"),
