@@ -169,7 +169,7 @@ PER_MINUTE_METRICS = [camel(src) + PER_MINUTE_SUFFIX for src in PER_MINUTE_SOURC
 BASELINE_METRICS = [m for m, _ in PER_GAME_METRICS] + PER_MINUTE_METRICS
 PLAYER_METRICS = [m for m in BASELINE_METRICS if m != "totalPingsPerMins"]
 
-KDA_SCALE = 1_000_000
+KDA_SCALE = 1_000_000_000
 RATE_SCALE = 1_000
 
 # Fields every metric needs from a participant entry.

@@ -26,13 +26,6 @@ def kda(kills: str | Column = "kills", deaths: str | Column = "deaths", assists:
     return F.when(d == 0, ka).otherwise(F.try_divide(ka, d.cast("double")))
 
 
-def kda_fixed(kills="kills", deaths="deaths", assists="assists") -> Column:
-    """kda times 1e6, rounded half up, as a BIGINT (exact integer arithmetic)."""
-    k, d, a = col(kills).cast("long"), col(deaths).cast("long"), col(assists).cast("long")
-    scaled = (k + a) * C.KDA_SCALE
-    return F.when(d == 0, scaled).when(d > 0, _half_up_ratio(scaled, d))
-
-
 def total_pings(prefix: str = "") -> Column:
     """Sum of the twelve ping counters as BIGINT; null when any of them is null."""
     return reduce(lambda x, y: x + y, [F.col(prefix + p).cast("long") for p in C.PING_FIELDS])
@@ -106,7 +99,7 @@ def lane_label(position: str | Column = "position", support: str = "support") ->
 
 def parse_bool(text: str | Column) -> Column:
     """Text boolean: trimmed, case-insensitive ``true``/``false``; anything else is null."""
-    t = F.lower(F.trim(col(text)))
+    t = F.lower(F.regexp_replace(col(text), r"^\s+|\s+$", ""))
     return F.when(t == "true", F.lit(True)).when(t == "false", F.lit(False))
 
 

@@ -6,6 +6,9 @@ rounded half up where the metric definition rounds).  Then
 * mean      = floor(sum(v) * 10^places / (count(v) * scale) + 0.5) / 10^places
 * quartile  = floor(percentile(v, p) * 10^places / scale + 0.5) / 10^places
 
+kda is a ratio, so its fixed-point value can lie just below a tie; a margin that is
+larger than that error and smaller than the step between ratios settles it.
+
 Sums and counts of integers are exact, and a linearly interpolated percentile
 of integers is an integer plus a multiple of 1/4, so ties round the same way
 in every engine.  ``percentile`` keeps one count per distinct value of a
@@ -23,6 +26,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from matchlens import catalog as C
+
 QUARTILES = [0.25, 0.5, 0.75]
 STAT_NAMES = ("AVG", "Q1", "Q2", "Q3")
 APPROX_ACCURACY = 1000  # rank error <= n / 1000, well inside one percent of n
@@ -34,10 +39,17 @@ def _scale_col(scale: int | str | Column) -> Column:
     return (F.col(scale) if isinstance(scale, str) else scale).cast("double")
 
 
+def _half(scale: int | str | Column) -> Column:
+    """What is added before the final floor: a half, and for kda more than its stored decimals can lack of a tie."""
+    if isinstance(scale, int):
+        return F.lit(0.50002 if scale == C.KDA_SCALE else 0.5)
+    return F.when((F.col(scale) if isinstance(scale, str) else scale) == C.KDA_SCALE, 0.50002).otherwise(0.5)
+
+
 def round_fixed(value: Column, scale: int | str | Column, places: int) -> Column:
     """Round value / scale half up to ``places`` decimals (value >= 0, a multiple of 1/4 or exact)."""
     factor = float(10**places)
-    return F.floor(value.cast("double") * F.lit(factor) / _scale_col(scale) + F.lit(0.5)) / F.lit(factor)
+    return F.floor(value.cast("double") * F.lit(factor) / _scale_col(scale) + _half(scale)) / F.lit(factor)
 
 
 def profile_aggs(value: str | Column, name: str, exact: bool = True) -> list[Column]:
@@ -49,7 +61,7 @@ def profile_aggs(value: str | Column, name: str, exact: bool = True) -> list[Col
         pct = F.percentile_approx(v, QUARTILES, APPROX_ACCURACY)
     return [
         F.count(v).alias(f"{name}__n"),
-        F.sum(v).alias(f"{name}__s"),
+        F.sum(v.cast("decimal(20,0)")).alias(f"{name}__s"),
         pct.alias(f"{name}__p"),
     ]
 
@@ -65,7 +77,7 @@ def profile_stats(
     n, s, p = F.col(f"{name}__n"), F.col(f"{name}__s"), F.col(f"{name}__p")
     factor = float(10**places)
     mean = F.floor(
-        F.try_divide(s.cast("double") * F.lit(factor), n.cast("double") * _scale_col(scale)) + F.lit(0.5)
+        F.try_divide(s.cast("double") * F.lit(factor), n.cast("double") * _scale_col(scale)) + _half(scale)
     ) / F.lit(factor)
     stats = [F.when(n > 0, mean).alias(out[0])]
     for i, alias in enumerate(out[1:]):

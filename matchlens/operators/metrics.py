@@ -25,7 +25,7 @@ def metric_sql(metric: str) -> tuple[str, int]:
     """Spark SQL text of one catalogue metric's fixed-point value, and its scale.
 
     Rates are ``counter * 60 * 1000 / duration`` rounded half up in integer
-    arithmetic (null when the duration is 0); kda is scaled by 1e6 the same
+    arithmetic (null when the duration is 0); kda is scaled by 1e9 the same
     way.  The whole unpivot is one SQL expression so it is parsed once on the
     JVM side rather than assembled call by call.
     """

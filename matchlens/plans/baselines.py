@@ -2,16 +2,24 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from matchlens import catalog as C
 from matchlens.operators import baselines as B
+from matchlens.operators.metrics import FACT_FIELDS
 from matchlens.plans._common import matches, output_folder
+from matchlens.sources.baseline_files import read_baseline, write_baseline
 
+METRIC_FIELDS = (*FACT_FIELDS, "champion_name", "win")
+MULTI_KILL_FIELDS = (*C.MULTI_KILL_FIELDS, "champion_name", "win")
 
-def _facts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return B.baseline_facts(matches(spark, tables_dir))
-from matchlens.sources.baseline_files import read_baseline, write_baseline
+
+def _facts(spark: SparkSession, tables_dir: str, fields: Sequence[str] = METRIC_FIELDS) -> DataFrame:
+    """Baseline rows with only the participant fields that the job needs."""
+    return B.baseline_facts(matches(spark, tables_dir), fields)
 
 
 def _publish(spark: SparkSession, df: DataFrame, kind: str, root: str | None, name: str) -> DataFrame:
@@ -37,22 +45,22 @@ def combined_metric_baseline(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def build_multi_kill_baselines(spark: SparkSession, tables_dir: str, output_root: str | None = None) -> DataFrame:
     """Mean multi-kills by role (GLOBAL) and by champion, published as CSV."""
-    return _publish(spark, B.multi_kill_baselines(_facts(spark, tables_dir)), "multi_kill", output_root, "multi_kill_baselines")
+    return _publish(spark, B.multi_kill_baselines(_facts(spark, tables_dir, MULTI_KILL_FIELDS)), "multi_kill", output_root, "multi_kill_baselines")
 
 
 def build_duration_baseline(spark: SparkSession, tables_dir: str, output_root: str | None = None) -> DataFrame:
     """One-row game-length profile of top-ladder games, published as CSV."""
-    return _publish(spark, B.duration_baseline(_facts(spark, tables_dir)), "duration", output_root, "duration_baseline")
+    return _publish(spark, B.duration_baseline(_facts(spark, tables_dir, ())), "duration", output_root, "duration_baseline")
 
 
 def build_surrender_baseline(spark: SparkSession, tables_dir: str, output_root: str | None = None) -> DataFrame:
     """One-row surrender shares of top-ladder games, published as CSV."""
-    return _publish(spark, B.surrender_baseline(_facts(spark, tables_dir)), "surrender_rates", output_root, "surrender_baseline")
+    return _publish(spark, B.surrender_baseline(_facts(spark, tables_dir, ())), "surrender_rates", output_root, "surrender_baseline")
 
 
 def build_surrender_curve_baseline(spark: SparkSession, tables_dir: str, output_root: str | None = None) -> DataFrame:
     """Per-minute surrender percentages of top-ladder games, published as CSV."""
-    return _publish(spark, B.surrender_curve_baseline(_facts(spark, tables_dir)), "surrender_curve", output_root, "surrender_curve_baseline")
+    return _publish(spark, B.surrender_curve_baseline(_facts(spark, tables_dir, ())), "surrender_curve", output_root, "surrender_curve_baseline")
 
 
 def approx_role_baseline(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -114,9 +122,3 @@ def write_all_baselines(spark: SparkSession, facts: DataFrame, root: str) -> dic
     for kind, df in kinds.items():
         write_baseline(df, kind, root)
     return {kind: read_baseline(spark, kind, root) for kind in kinds}
-
-
-def read_published_baselines(spark: SparkSession, root: str) -> dict[str, DataFrame]:
-    """All five published kinds, read with their explicit schemas."""
-    return {k: read_baseline(spark, k, root) for k in ("metric", "multi_kill", "duration", "surrender_rates", "surrender_curve")}
-

@@ -27,8 +27,8 @@ def _metric_list(metrics) -> str:
             continue
         if field is None:
             ka = "CAST(e.kills + e.assists AS BIGINT)"
-            v = (f"CASE WHEN e.deaths = 0 THEN {ka} * 1000000 WHEN e.deaths > 0 "
-                 f"THEN (2 * {ka} * 1000000 + e.deaths) // (2 * e.deaths) END")
+            v = (f"CASE WHEN e.deaths = 0 THEN {ka} * 1000000000 WHEN e.deaths > 0 "
+                 f"THEN (2 * {ka} * 1000000000 + e.deaths) // (2 * e.deaths) END")
             scale = C.KDA_SCALE
         else:
             v, scale = f"CAST(e.{field} AS BIGINT)", 1
@@ -43,11 +43,12 @@ def _metric_list(metrics) -> str:
 
 def _profile(value: str, scale: str, places: int = 4) -> str:
     f = 10**places
+    half = f"(CASE WHEN {scale} = 1000000000 THEN 0.50002 ELSE 0.5 END)"
     return (
-        f"floor(CAST(sum({value}) AS DOUBLE) * {f} / (count({value}) * {scale}) + 0.5) / {f} AS AVG, "
-        f"floor(quantile_cont({value}, 0.25) * {f} / {scale} + 0.5) / {f} AS Q1, "
-        f"floor(quantile_cont({value}, 0.5) * {f} / {scale} + 0.5) / {f} AS Q2, "
-        f"floor(quantile_cont({value}, 0.75) * {f} / {scale} + 0.5) / {f} AS Q3"
+        f"floor(CAST(sum({value}) AS DOUBLE) * {f} / (count({value}) * {scale}) + {half}) / {f} AS AVG, "
+        f"floor(quantile_cont({value}, 0.25) * {f} / {scale} + {half}) / {f} AS Q1, "
+        f"floor(quantile_cont({value}, 0.5) * {f} / {scale} + {half}) / {f} AS Q2, "
+        f"floor(quantile_cont({value}, 0.75) * {f} / {scale} + {half}) / {f} AS Q3"
     )
 
 
@@ -520,16 +521,18 @@ PARSE_MATCH_PAYLOADS_SQL = f"""
 # --- landing, prompts, surrender section, published counts ---------------------------
 
 INGEST_MATCH_PAYLOADS_SQL = f"""
-    SELECT game_id, match_id, platform_id, game_creation, game_duration, queue_id, seed_puuid, landed_at FROM (
-      SELECT *, row_number() OVER (PARTITION BY game_id ORDER BY landed_at, body) AS rn FROM (
+    SELECT game_id, match_id, platform_id, game_creation, game_duration, queue_id, seed_puuid, landed_at,
+           coalesce((SELECT min(f.corpus) FROM match_fetches f WHERE f.match_id = fetched_id AND f.seed_puuid = w.seed_puuid), 'ladder') AS corpus
+    FROM (
+      SELECT *, row_number() OVER (PARTITION BY game_id ORDER BY landed_at, body, seed_puuid) AS rn FROM (
         SELECT CAST(json_extract(body, '$.info.gameId') AS BIGINT) AS game_id,
                json_extract_string(body, '$.metadata.matchId') AS match_id,
                lower(json_extract_string(body, '$.info.platformId')) AS platform_id,
                CAST(json_extract(body, '$.info.gameCreation') AS BIGINT) AS game_creation,
                CAST(json_extract(body, '$.info.gameDuration') AS INTEGER) AS game_duration,
                CAST(json_extract(body, '$.info.queueId') AS INTEGER) AS queue_id,
-               seed_puuid, landed_at, body
-        FROM (SELECT *, {_REASON} AS reason FROM match_payloads) WHERE reason IS NULL))
+               seed_puuid, landed_at, body, match_id AS fetched_id
+        FROM (SELECT *, {_REASON} AS reason FROM match_payloads) WHERE reason IS NULL)) w
     WHERE rn = 1 AND game_id NOT IN (SELECT info.game_id FROM matches WHERE info.game_id IS NOT NULL)"""
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import types as T
 def write_roster(df: DataFrame, path: str, encoding: str = "UTF-8", partition_by: str | None = None) -> None:
     """Write a roster as headerless ';' text, replacing earlier output."""
     w = df.write.mode("overwrite").option("sep", ";").option("header", False).option("encoding", encoding)
+    w = w.option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
     if partition_by:
         w = w.partitionBy(partition_by)
     w.csv(path)

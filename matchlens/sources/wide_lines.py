@@ -54,7 +54,8 @@ def header_columns() -> list[Column]:
     """Typed header columns of a split line (queue_id null for v1)."""
     cols = []
     for i, (name, t) in enumerate(C.HEADER_FIELDS[:5]):
-        cols.append(_typed(_field(ID_FIELDS + i), t).alias(name))
+        value = _typed(_field(ID_FIELDS + i), t)
+        cols.append((F.lower(value) if name == "platform_id" else value).alias(name))
     cols.append(F.when(F.col("has_queue"), _typed(_field(ID_FIELDS + 5), T.IntegerType())).alias("queue_id"))
     return cols
 

@@ -9,6 +9,7 @@ from pathlib import Path
 import duckdb
 
 TABLES = [
+    "match_fetches",
     "matches", "match_payloads", "match_listings", "ladder_pages", "rank_entries", "accounts",
     "advice_texts", "wide_match_lines", "champion_list", "leaderboard_pages",
 ]

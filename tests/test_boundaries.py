@@ -233,3 +233,13 @@ def test_compact_baseline_makes_one_file(spark, scratch):
     files = [f for f in os.listdir(f"{scratch}/dst/surrender_curve") if f.endswith(".csv")]
     assert len(files) == 1
     assert sorted(tuple(r) for r in read_baseline(spark, "surrender_curve", f"{scratch}/dst").collect()) == [(15, 10.0), (16, 20.0)]
+
+
+def test_game_level_baselines_read_two_participant_fields(spark, sf001):
+    import re
+
+    from matchlens.plans import baselines
+
+    facts = baselines._facts(spark, sf001, ())
+    read = re.findall(r"participants:array<struct<([^>]*)>>", facts._jdf.queryExecution().executedPlan().toString())
+    assert read and all(len(fields.split(",")) <= 4 for fields in read)

@@ -45,8 +45,8 @@ def test_job_matches_reference_sql(spark, name, folder):
     assert_same_rows(df.collect(), ref, columns=cols)
 
 
-from matchlens.plans import baselines, objectives, players  # noqa: E402
-from matchlens.plans import reference_sql as R  # noqa: E402
+from matchlens.plans import baselines, objectives, players
+from matchlens.plans import reference_sql as R
 
 PROFILE_CASES = {
     "build_role_baseline": (baselines.build_role_baseline, R.ROLE_BASELINE_SQL),
@@ -89,7 +89,7 @@ def test_statistics_match_reference_sql(spark, name, folder):
     assert_same_rows(df.collect(), ref, tol=1e-9, columns=cols)
 
 
-from matchlens.plans import reports, rosters  # noqa: E402
+from matchlens.plans import reports, rosters
 
 MORE_CASES = {
     "unseen_match_ids": (rosters.unseen_match_ids, R.UNSEEN_MATCH_IDS_SQL),
@@ -119,7 +119,7 @@ def test_reports_and_crawl_match_reference_sql(spark, name, folder):
     assert [c.lower() for c in df.columns] == [c.lower() for c in cols]
     assert_same_rows(df.collect(), ref, tol=1e-9, columns=cols)
 
-from matchlens.plans import files, ingest  # noqa: E402
+from matchlens.plans import files, ingest
 
 PARSER_CASES = {
     "import_wide_match_lines": (files.import_wide_match_lines, R.IMPORT_WIDE_MATCH_LINES_SQL),

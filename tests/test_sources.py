@@ -9,11 +9,14 @@ import datetime as dt
 import json
 import os
 
+import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from matchlens import catalog as C
+from matchlens.functions.derived import parse_bool
 from matchlens.operators import rosters as R
+from matchlens.plans import ingest
 from matchlens.sources import flat_files as FF
 from matchlens.sources import payloads as P
 from matchlens.sources import wide_lines as W
@@ -204,3 +207,28 @@ def test_landing_is_idempotent_across_restarts(spark, scratch):
     assert run() == [(200, "s1"), (400, "s3")]
     failed = {r.match_id for r in spark.read.parquet(f"{scratch}/failed").collect()}
     assert failed == {"EUW1_300"}
+
+
+def test_landing_reads_folders_and_files_in_any_order(spark, scratch):
+    matches_df(spark, [match(100)]).write.parquet(f"{scratch}/matches.parquet")
+    t = dt.datetime(2025, 1, 1)
+    late = [("EUW1_200", "late", t + dt.timedelta(days=1), 200, json.dumps(payload_body(200)))]
+    early = [("EUW1_200", "early", t, 200, json.dumps(payload_body(200)))]
+    spark.createDataFrame([("EUW1_200", "early", "specialist")], "match_id string, seed_puuid string, corpus string").write.parquet(
+        f"{scratch}/match_fetches.parquet"
+    )
+    for rows in (late, early):
+        _payloads(spark, rows).coalesce(1).write.mode("append").parquet(f"{scratch}/match_payloads.parquet")
+    for job in (ingest.ingest_match_payloads, ingest.stream_ingest_match_payloads):
+        found = job(spark, scratch, f"{scratch}/{job.__name__}").collect()
+        assert [(r.game_id, r.seed_puuid, r.corpus) for r in found] == [(200, "early", "specialist")]
+
+
+def test_landing_without_payload_files_is_an_error(spark, scratch):
+    with pytest.raises(Exception, match="PATH_NOT_FOUND"):
+        L.payload_stream(spark, f"{scratch}/nothing")
+
+
+def test_boolean_text_is_trimmed_of_any_white_space(spark):
+    rows = spark.createDataFrame([("\tTrue",), ("false\r\n",), ("yes",)], "t string")
+    assert [r[0] for r in rows.select(parse_bool("t")).collect()] == [True, False, None]
