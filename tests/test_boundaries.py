@@ -240,6 +240,7 @@ def test_game_level_baselines_read_two_participant_fields(spark, sf001):
 
     from matchlens.plans import baselines
 
+    spark.conf.set("spark.sql.maxMetadataStringLength", 10_000)
     facts = baselines._facts(spark, sf001, ())
     read = re.findall(r"participants:array<struct<([^>]*)>>", facts._jdf.queryExecution().executedPlan().toString())
     assert read and all(len(fields.split(",")) <= 4 for fields in read)
