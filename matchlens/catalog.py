@@ -180,6 +180,15 @@ METRIC_INPUT_FIELDS = sorted(
     | set(PING_FIELDS)
 )
 
+
+
+def metric_fields(metrics: list[str]) -> list[str]:
+    """The participant fields that the given metrics are computed from."""
+    sources = {m: [f] if f else ["kills", "deaths", "assists"] for m, f in PER_GAME_METRICS}
+    sources |= {m: PING_FIELDS if s == "total_pings" else [s] for m, s in zip(PER_MINUTE_METRICS, PER_MINUTE_SOURCES)}
+    return sorted({field for m in metrics for field in sources[m]})
+
+
 # Report sections and the metrics each one shows.
 PING_REPORT_METRICS = ["totalPings"] + [camel(p) + PER_MINUTE_SUFFIX for p in PING_FIELDS]
 KDA_REPORT_METRICS = ["kda", "kills", "deaths", "assists"]

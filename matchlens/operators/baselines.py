@@ -8,6 +8,8 @@ outcomes, metrics, champions), never by the number of games.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -16,7 +18,7 @@ from matchlens.functions import derived as D
 from matchlens.functions.profile import STAT_NAMES, profile
 from matchlens.operators import cohorts as K
 from matchlens.operators import matches as M
-from matchlens.operators.metrics import FACT_FIELDS, metric_rows
+from matchlens.operators.metrics import FACT_FIELDS, metric_profiles
 
 BASELINE_COLUMNS = ["champion", "position", "win", "metric", *STAT_NAMES]
 MULTI_KILL_COLUMNS = ["champion", "position", "win", *C.MULTI_KILL_FIELDS]
@@ -56,10 +58,9 @@ def specialist_facts(facts: DataFrame) -> DataFrame:
     return K.main_position_rows(facts)
 
 
-def role_baseline(facts: DataFrame, exact: bool = True) -> DataFrame:
-    """Profiles of the 29 metrics by (position, win) over top-ladder games; champion ``GLOBAL``."""
-    rows = metric_rows(ladder_facts(facts), ["individual_position", "win"])
-    prof = profile(rows, ["individual_position", "win", "metric"], scale="scale", exact=exact)
+def role_baseline(facts: DataFrame, exact: bool = True, metrics: Sequence[str] = C.BASELINE_METRICS) -> DataFrame:
+    """Profiles of the metrics by (position, win) over top-ladder games; champion ``GLOBAL``."""
+    prof = metric_profiles(ladder_facts(facts), ["individual_position", "win"], metrics, exact)
     return prof.select(
         F.lit(C.GLOBAL_CHAMPION).alias("champion"),
         F.col("individual_position").alias("position"),
@@ -69,10 +70,9 @@ def role_baseline(facts: DataFrame, exact: bool = True) -> DataFrame:
     )
 
 
-def champion_baseline(facts: DataFrame, exact: bool = True) -> DataFrame:
-    """Profiles of the 29 metrics by (champion, main position, win) over both corpora."""
-    rows = metric_rows(specialist_facts(facts), ["champion_name", "individual_position", "win"])
-    prof = profile(rows, ["champion_name", "individual_position", "win", "metric"], scale="scale", exact=exact)
+def champion_baseline(facts: DataFrame, exact: bool = True, metrics: Sequence[str] = C.BASELINE_METRICS) -> DataFrame:
+    """Profiles of the metrics by (champion, main position, win) over both corpora."""
+    prof = metric_profiles(specialist_facts(facts), ["champion_name", "individual_position", "win"], metrics, exact)
     return prof.select(
         F.col("champion_name").alias("champion"),
         F.col("individual_position").alias("position"),

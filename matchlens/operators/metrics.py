@@ -1,4 +1,4 @@
-"""The metric catalogue as columns: one long row per participant row and metric."""
+"""The metric catalogue as columns, and its profiles per group of participant rows."""
 
 from __future__ import annotations
 
@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchlens import catalog as C
+from matchlens.functions.profile import STAT_NAMES, profile_aggs, profile_stats
 
 FACT_FIELDS = [*C.METRIC_INPUT_FIELDS]
 
@@ -49,9 +50,7 @@ def metric_sql(metric: str) -> tuple[str, int]:
 def metric_rows(facts: DataFrame, keys: Sequence[str], metrics: Sequence[str] = C.BASELINE_METRICS) -> DataFrame:
     """Unpivot participant facts to (keys..., metric, v, scale), dropping null values.
 
-    ``facts`` needs the catalogue's input fields and ``game_duration``.  The
-    unpivot is a generator inside the scan's code-generated stage, so all
-    metrics are then profiled by one aggregation instead of one per family.
+    ``facts`` needs the metrics' input fields and ``game_duration``.
     """
     entries = []
     for m in metrics:
@@ -61,6 +60,29 @@ def metric_rows(facts: DataFrame, keys: Sequence[str], metrics: Sequence[str] =
     return long.where(F.col("v").isNotNull())
 
 
+def metric_profiles(
+    facts: DataFrame, keys: Sequence[str], metrics: Sequence[str] = C.BASELINE_METRICS, exact: bool = True
+) -> DataFrame:
+    """Mean and quartiles of each metric per group of ``keys``: (keys..., metric, AVG, Q1, Q2, Q3).
+
+    All metrics of a group are aggregated side by side and unpivoted only
+    afterwards, so the participant rows are neither multiplied nor shuffled
+    once per metric.  Metrics without a value in a group have no row there.
+    """
+    values = facts.select(*keys, *[F.expr(metric_sql(m)[0]).alias(m) for m in metrics])
+    wide = values.groupBy(*keys).agg(*[a for m in metrics for a in profile_aggs(m, m, exact)])
+    entries = [
+        F.struct(
+            F.lit(m).alias("metric"),
+            F.lit(metric_sql(m)[1]).alias("scale"),
+            *[F.col(f"{m}__{part}").alias(f"v__{part}") for part in ("n", "s", "p")],
+        )
+        for m in metrics
+    ]
+    long = wide.select(*keys, F.inline(F.array(*entries))).where(F.col("v__n") > 0)
+    return long.select(*keys, "metric", *profile_stats("v", "scale", out=STAT_NAMES))
+
+
 def per_minute_rates(facts: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The eighteen per-minute rates of each row, as doubles with 3 decimals (nulls kept)."""
     entries = []

@@ -21,7 +21,7 @@ from matchlens import catalog as C
 from matchlens.functions import derived as D
 from matchlens.functions.profile import STAT_NAMES, profile
 from matchlens.operators import cohorts as K
-from matchlens.operators.metrics import FACT_FIELDS, metric_rows
+from matchlens.operators.metrics import FACT_FIELDS, metric_profiles
 
 PROFILE_KEYS = ["puuid", "champion", "position", "win", "metric"]
 REF_STATS = [f"ref_{s}" for s in STAT_NAMES]
@@ -97,8 +97,7 @@ def _keep_frequent_champions(groups: DataFrame, rows: DataFrame, min_percent: fl
 def player_profiles(rows: DataFrame, min_percent: float = 7.0, metrics: Sequence[str] = C.PLAYER_METRICS) -> DataFrame:
     """Mean and quartiles of 28 metrics per (player, champion, position, win) over frequent champions."""
     keys = ["puuid", "queue_id", "champion_name", "individual_position", "win"]
-    long = metric_rows(_champion_groups(rows), keys, metrics)
-    prof = profile(long, [*keys, "metric"], scale="scale")
+    prof = metric_profiles(_champion_groups(rows), keys, metrics)
     prof = _keep_frequent_champions(prof, rows, min_percent)
     return prof.select(
         "puuid",
