@@ -34,6 +34,31 @@ def unseen_match_ids(listings: DataFrame, stored: DataFrame) -> DataFrame:
     )
 
 
+STATES = ["stored", "landed", "failed", "pending"]
+
+
+def listed_match_states(listings: DataFrame, checked: DataFrame, stored: DataFrame) -> DataFrame:
+    """Each seed's listed match ids, once, with the first of ``STATES`` that holds.
+
+    ``checked`` holds fetched payloads with the reason each is unusable.  A
+    seed without any listed id keeps one row with neither id nor state.
+    """
+    fetched = checked.select("match_id", F.when(F.col("reason").isNull(), 2).otherwise(3).alias("state"))
+    fates = stored.select("match_id", F.lit(1).alias("state")).unionByName(fetched).groupBy("match_id").agg(F.min("state").alias("state"))
+    listed = listings.select("seed_puuid", "corpus", F.explode_outer("match_ids").alias("match_id")).distinct()
+    name = F.element_at(F.array(*map(F.lit, STATES)), F.coalesce("state", F.lit(len(STATES))))
+    return listed.join(fates, "match_id", "left").select(
+        "seed_puuid", "corpus", "match_id", F.when(F.col("match_id").isNotNull(), name).alias("state")
+    )
+
+
+def crawl_progress(states: DataFrame) -> DataFrame:
+    """Per seed and corpus, its listed ids and how many are in each state."""
+    return states.groupBy("seed_puuid", "corpus").agg(
+        F.count("match_id").alias("listed"), *[F.count_if(F.col("state") == s).alias(s) for s in STATES]
+    )
+
+
 def plan_match_fetches(unseen: DataFrame, ladder_cap: int = LADDER_FETCH_CAP) -> DataFrame:
     """Per credited seed, unseen ids in listing order; ladder seeds keep the first ``ladder_cap``.
 

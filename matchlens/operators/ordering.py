@@ -1,32 +1,39 @@
-"""Published row orders of the result tables, optionally keeping the first n rows.
+"""Published row orders of the result tables.
 
-Sorting happens only here, at the sink; every other operator leaves order to
-the consumer.  A global order is a range-partitioned sort, and the limit is a
-top-k, so neither gathers a whole table in one task.
+Order matters only where a table is published; every other operator leaves it
+to the consumer.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # Sort keys per result kind: (column, descending).
 ORDERS: dict[str, list[tuple[str, bool]]] = {
     "profiles": [("position", False), ("win", True), ("metric", False)],
-    "player_multi_kills": [("champion", False), ("position", False), ("win", True)],
-    "curve": [("minute", False)],
-    "objectives": [("bucket_start", False), ("won", True), ("surrendered", True)],
-    "position_shares": [("champion_name", False), ("individual_position", False)],
+    "duration": [("position", True), ("win", True)],
+    "multi_kill": [("champion", True), ("position", True), ("win", True)],
+    "surrender_curve": [("minute", False)],
 }
 
 
+def _keys(kind: str) -> list[Column]:
+    return [F.col(c).desc_nulls_last() if desc else F.col(c).asc_nulls_last() for c, desc in ORDERS[kind]]
+
+
 def ordered_results(df: DataFrame, kind: str, limit: int | None = None) -> DataFrame:
-    """``df`` sorted in the published order of ``kind``; the first ``limit`` rows when given.
+    """``df`` sorted in the published order of ``kind``; the first ``limit`` rows when given."""
+    out = df.orderBy(*_keys(kind))
+    return out.limit(limit) if limit is not None else out
 
-    Keys missing from ``df`` are skipped, so one order serves tables with and
-    without an optional key (e.g. objective studies with or without a
-    surrender flag).
+
+def with_ordinal(df: DataFrame, kind: str, per: Sequence[str] = ()) -> DataFrame:
+    """``df`` with ``ordinal``, each row's place (from 1) in the published order of ``kind``.
+
+    Places are counted within each group of ``per``.  A group is ranked by one
+    task, so it must be bounded: a baseline, or one player's results.
     """
-    keys = [F.col(c).desc() if desc else F.col(c).asc() for c, desc in ORDERS[kind] if c in df.columns]
-    out = df.orderBy(*keys)
-    return out.limit(limit) if limit is not None else out
+    return df.select(F.row_number().over(Window.partitionBy(*per).orderBy(*_keys(kind))).alias("ordinal"), *df.columns)

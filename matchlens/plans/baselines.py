@@ -4,14 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchlens import catalog as C
 from matchlens.operators import baselines as B
 from matchlens.operators.metrics import FACT_FIELDS
+from matchlens.operators.ordering import with_ordinal
 from matchlens.plans._common import matches, output_folder
-from matchlens.sources.baseline_files import read_baseline, write_baseline
+from matchlens.sources.baseline_files import BASELINE_SCHEMAS, read_baseline, write_baseline
 
 METRIC_FIELDS = (*FACT_FIELDS, "champion_name", "win")
 MULTI_KILL_FIELDS = (*C.MULTI_KILL_FIELDS, "champion_name", "win")
@@ -79,9 +80,7 @@ def ordered_role_baseline(spark: SparkSession, tables_dir: str, n: int | None =
     The baseline has at most positions x outcomes x metrics rows, so one
     ordered window over it is bounded.
     """
-    base = B.role_baseline(_facts(spark, tables_dir))
-    order = Window.orderBy(F.col("position").asc(), F.col("win").desc(), F.col("metric").asc())
-    ranked = base.select(F.row_number().over(order).cast("int").alias("ordinal"), *base.columns)
+    ranked = with_ordinal(B.role_baseline(_facts(spark, tables_dir)), "profiles")
     if n is not None:
         ranked = ranked.where(F.col("ordinal") <= n)
     return ranked
@@ -121,4 +120,9 @@ def write_all_baselines(spark: SparkSession, facts: DataFrame, root: str) -> dic
     }
     for kind, df in kinds.items():
         write_baseline(df, kind, root)
-    return {kind: read_baseline(spark, kind, root) for kind in kinds}
+    return read_all_baselines(spark, root)
+
+
+def read_all_baselines(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    """The five published baseline kinds, read from their files."""
+    return {kind: read_baseline(spark, kind, root) for kind in BASELINE_SCHEMAS}

@@ -2,14 +2,23 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from matchlens import catalog as C
 from matchlens.operators import baselines as B
 from matchlens.operators import matches as M
 from matchlens.operators import players as PL
-from matchlens.plans._common import matches
-from matchlens.sources.tables import checkpointed
+from matchlens.operators.ordering import with_ordinal
+from matchlens.plans._common import matches, output_folder
+from matchlens.sources.baseline_files import write_csv
+from matchlens.sources.tables import run_folder, stored
+
+
+KEY_FIELDS = ["puuid", "champion_name", "individual_position", "win"]
 
 
 def _rows(spark: SparkSession, tables_dir: str, fields=PL.STAT_FIELDS) -> DataFrame:
@@ -21,35 +30,35 @@ def player_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return PL.player_profiles(_rows(spark, tables_dir, PL.FACT_FIELDS))
 
 
-COMPARE_FIELDS = [*B.BASELINE_FIELDS, "puuid", "individual_position", "game_ended_in_surrender"]
-
-
-def shared_facts(spark: SparkSession, tables_dir: str, fields=COMPARE_FIELDS) -> DataFrame:
+def shared_facts(spark: SparkSession, tables_dir: str, fields: Sequence[str] = ()) -> DataFrame:
     """One deduplicated participant table feeding both the baselines and the player side.
 
-    It is materialised once as a reliable checkpoint in the shared checkpoint
-    folder: the several branches of a job then read it instead of each
-    scanning and deduplicating the match table, and a lost executor costs a
-    re-read, not a recomputation.
+    It holds the named participant fields beside player, champion, position and
+    outcome, and is stored once in the job's own run folder, so the branches
+    of a job don't each scan and deduplicate the match table.
     """
-    return checkpointed(M.participant_facts(matches(spark, tables_dir), fields))
+    facts = M.participant_facts(matches(spark, tables_dir), [*KEY_FIELDS, *fields])
+    return stored(facts, run_folder(spark, "participant_facts"))
 
 
-def _compared(spark: SparkSession, tables_dir: str) -> DataFrame:
-    facts = shared_facts(spark, tables_dir)
+def compared_profiles(spark: SparkSession, tables_dir: str, metrics: Sequence[str] = C.PLAYER_METRICS) -> DataFrame:
+    """Player profiles of the given metrics beside both baselines, from only the fields these metrics need."""
+    facts = shared_facts(spark, tables_dir, C.metric_fields(metrics))
     base = B.valid_rows(facts)
-    profiles = PL.player_profiles(PL.supported_rows(facts))
-    return PL.compare_to_baseline(profiles, B.champion_baseline(base), B.role_baseline(base))
+    profiles = PL.player_profiles(PL.supported_rows(facts), metrics=metrics)
+    return PL.compare_to_baseline(
+        profiles, B.champion_baseline(base, metrics=metrics), B.role_baseline(base, metrics=metrics)
+    )
 
 
 def compare_to_baseline(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each player profile beside the champion and GLOBAL role baselines."""
-    return _compared(spark, tables_dir)
+    return compared_profiles(spark, tables_dir)
 
 
 def player_highlights(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Metrics on which a player is wholly above or wholly below the champion baseline."""
-    return PL.player_highlights(_compared(spark, tables_dir))
+    return PL.player_highlights(compared_profiles(spark, tables_dir))
 
 
 def player_multi_kills(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -59,7 +68,7 @@ def player_multi_kills(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def compare_multi_kills(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Player multi-kill means beside the champion multi-kill baseline."""
-    facts = shared_facts(spark, tables_dir)
+    facts = shared_facts(spark, tables_dir, C.MULTI_KILL_FIELDS)
     mk = PL.player_multi_kills(PL.supported_rows(facts))
     return PL.compare_multi_kills(mk, B.multi_kill_baselines(B.valid_rows(facts)))
 
@@ -84,6 +93,30 @@ def player_surrender_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
     return PL.player_surrender_curve(_rows(spark, tables_dir, ["game_ended_in_surrender"]))
 
 
+def publish_player_tables(spark: SparkSession, tables_dir: str, output_root: str | None = None) -> DataFrame:
+    """Write the per-player game-length, multi-kill and surrender tables in the order the report shows them.
+
+    Each kind is a folder of headerless CSV files in which a player's rows
+    stand together; returns the place of every written row.
+    """
+    root = output_root or output_folder(spark, "player_tables")
+    fields = [*C.MULTI_KILL_FIELDS, "game_ended_in_surrender"]
+    rows = stored(PL.supported_rows(M.participant_facts(matches(spark, tables_dir), [*KEY_FIELDS, *fields])), run_folder(spark, "player_rows"))
+    tables = {
+        "duration": PL.player_durations(rows),
+        "multi_kill": PL.player_multi_kills(rows),
+        "surrender_curve": PL.player_surrender_curve(rows),
+    }
+    keys = "kind string, puuid string, ordinal int, champion string, position string, win boolean, minute bigint"
+    written = None
+    for kind, table in tables.items():
+        placed = stored(with_ordinal(table, kind, ["puuid"]), run_folder(spark, f"player_{kind}"))
+        write_csv(placed.repartition("puuid").sortWithinPartitions("puuid", "ordinal").select(*table.columns), f"{root}/{kind}")
+        placed = placed.withColumn("kind", F.lit(kind)).to(StructType.fromDDL(keys))
+        written = placed if written is None else written.unionByName(placed)
+    return written
+
+
 def spell_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per player, total ability and summoner-spell casts in ranked and draft games."""
     return PL.spell_totals(_rows(spark, tables_dir, [*C.SPELL_FIELDS, *C.SUMMONER_CAST_FIELDS]))

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,40 +13,35 @@ from matchlens.operators import baselines as B
 from matchlens.operators import players as PL
 from matchlens.operators import reports as RP
 from matchlens.plans._common import matches
-from matchlens.plans.players import COMPARE_FIELDS, shared_facts
-from matchlens.plans.baselines import write_all_baselines
-from matchlens.sources.tables import read_table, run_folder
-
-
-def _highlights(rows: DataFrame, champion_base: DataFrame, role_base: DataFrame) -> DataFrame:
-    profiles = PL.player_profiles(rows)
-    return PL.player_highlights(PL.compare_to_baseline(profiles, champion_base, role_base))
+from matchlens.plans.baselines import read_all_baselines, write_all_baselines
+from matchlens.plans.ingest import land_new_games
+from matchlens.plans.players import compared_profiles, player_highlights, shared_facts
+from matchlens.sources.tables import read_table, run_folder, stored
 
 
-def _highlights_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
-    facts = shared_facts(spark, tables_dir)
-    base = B.valid_rows(facts)
-    return _highlights(PL.supported_rows(facts), B.champion_baseline(base), B.role_baseline(base))
+def _section(spark: SparkSession, tables_dir: str, names: Sequence[str] | Mapping[str, str]) -> DataFrame:
+    metrics = [m for m in C.PLAYER_METRICS if m in names]
+    return RP.highlight_section(PL.player_highlights(compared_profiles(spark, tables_dir, metrics)), names)
 
 
 def report_pings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ping section: ping-rate highlights per champion and position, by outcome."""
-    return RP.highlight_section(_highlights_from_tables(spark, tables_dir), C.PING_REPORT_METRICS)
+    return _section(spark, tables_dir, C.PING_REPORT_METRICS)
 
 
 def report_kda(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Combat section: kda, kills, deaths and assists highlights by outcome."""
-    return RP.highlight_section(_highlights_from_tables(spark, tables_dir), C.KDA_REPORT_METRICS)
+    return _section(spark, tables_dir, C.KDA_REPORT_METRICS)
 
 
 def report_damage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Damage section: per-minute damage highlights under the report's names, by outcome."""
-    return RP.highlight_section(_highlights_from_tables(spark, tables_dir), C.DAMAGE_REPORT_NAMES)
+    return _section(spark, tables_dir, C.DAMAGE_REPORT_NAMES)
 
 
 def report_multi_kills(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Multi-kill section: player means beside the rounded champion baseline, by outcome."""
-    facts = shared_facts(spark, tables_dir)
+    facts = shared_facts(spark, tables_dir, C.MULTI_KILL_FIELDS)
     mk = PL.player_multi_kills(PL.supported_rows(facts))
     return RP.report_multi_kills(PL.compare_multi_kills(mk, B.multi_kill_baselines(B.valid_rows(facts))))
 
@@ -56,7 +54,7 @@ def report_duration(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def report_surrenders(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Surrender section: the player's counts, rates and curve beside the top-ladder ones."""
-    facts = shared_facts(spark, tables_dir)
+    facts = shared_facts(spark, tables_dir, ["game_ended_in_surrender"])
     rows = PL.supported_rows(facts)
     base = B.valid_rows(facts)
     return RP.report_surrenders(
@@ -80,7 +78,7 @@ def solo_queue_ranks(spark: SparkSession, tables_dir: str) -> DataFrame:
 def advice_prompts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The coaching prompt of every player with highlights."""
     ranks = RP.solo_queue_ranks(read_table(spark, tables_dir, "rank_entries"))
-    return RP.advice_prompts(_highlights_from_tables(spark, tables_dir), ranks)
+    return RP.advice_prompts(player_highlights(spark, tables_dir), ranks)
 
 
 def split_tips(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -96,25 +94,20 @@ def _empty(df: DataFrame, column: str):
     return F.expr(f"cast({'map()' if df.schema[column].dataType.typeName() == 'map' else 'array()'} as {df.schema[column].dataType.simpleString()})")
 
 
-def player_reports(spark: SparkSession, tables_dir: str, output_root: str | None = None) -> DataFrame:
-    """Every player's whole comparison report as one JSON document.
+def report_parts(
+    spark: SparkSession, tables_dir: str, rows: DataFrame, base: dict[str, DataFrame], root: str
+) -> tuple[DataFrame, DataFrame]:
+    """The report document of every player in ``rows`` and the highlights it is built on.
 
-    Steps: materialise one deduplicated participant table (a reliable
-    checkpoint in the shared checkpoint folder), which both the baselines and
-    the eight player-side branches read; publish the five baselines from it
-    and read them back from their files; build each section; write the
-    advice-prompt table and one JSON document per player; return (puuid,
-    username, tag, report) read back from the written table.
+    ``rows`` are supported-queue participant rows with ``REPORT_FIELDS`` and
+    ``base`` the published baselines.  Highlights, advice prompts and the
+    reports (puuid, username, tag, report) are stored under ``root``.
     """
-    root = output_root or run_folder(spark, "player_reports")
-    facts = shared_facts(spark, tables_dir, [*COMPARE_FIELDS, *REPORT_FIELDS])
-    base = write_all_baselines(spark, B.valid_rows(facts), f"{root}/baselines")
     metric_base = base["metric"]
     role_base = metric_base.where(F.col("champion") == C.GLOBAL_CHAMPION)
     champion_base = metric_base.where(F.col("champion") != C.GLOBAL_CHAMPION)
-
-    rows = PL.supported_rows(facts)
-    highlights = _highlights(rows, champion_base, role_base)
+    compared = PL.compare_to_baseline(PL.player_profiles(rows), champion_base, role_base)
+    highlights = stored(PL.player_highlights(compared), f"{root}/highlights")
     ranks = RP.solo_queue_ranks(read_table(spark, tables_dir, "rank_entries"))
     RP.advice_prompts(highlights, ranks).write.mode("overwrite").parquet(f"{root}/advice_prompts")
 
@@ -159,7 +152,74 @@ def player_reports(spark: SparkSession, tables_dir: str, output_root: str | None
         fill["tips"].alias("tips"),
     )
     out = doc.select("puuid", "username", "tag", RP.report_json(report).alias("report"))
-    out.write.mode("overwrite").parquet(f"{root}/report_table")
-    written = spark.read.parquet(f"{root}/report_table")
-    written.select("report").write.mode("overwrite").text(f"{root}/report_documents")
-    return written
+    return stored(out, f"{root}/report_table"), highlights
+
+
+def player_reports(spark: SparkSession, tables_dir: str, output_root: str | None = None) -> DataFrame:
+    """Every player's whole comparison report as one JSON document.
+
+    Steps: store one deduplicated participant table, which both the baselines
+    and the player-side branches read; publish the five baselines from it and
+    read them back from their files; build each section; write the
+    advice-prompt table and one JSON document per player; return (puuid,
+    username, tag, report) read back from the written table.
+    """
+    root = output_root or run_folder(spark, "player_reports")
+    facts = shared_facts(spark, tables_dir, REPORT_FIELDS)
+    base = write_all_baselines(spark, B.valid_rows(facts), f"{root}/baselines")
+    reports, _ = report_parts(spark, tables_dir, PL.supported_rows(facts), base, root)
+    reports.select("report").write.mode("overwrite").text(f"{root}/report_documents")
+    return reports
+
+
+def refresh_player_reports(
+    spark: SparkSession, tables_dir: str, work_root: str | None = None, baselines_root: str | None = None
+) -> DataFrame:
+    """Land new matches and rebuild the reports of exactly the players who took part in them.
+
+    Reports are set against the published baselines under ``baselines_root``;
+    without it, baselines of the games stored before are published first.
+    Only the affected players' documents are replaced.  A run under the same
+    ``work_root`` goes on after the last landing whose reports were finished,
+    so one that stopped halfway is made up for.
+    """
+    root = work_root or run_folder(spark, "refreshed_reports")
+    run = run_folder(spark, "refresh")
+    finished = _finished_batches(spark, f"{root}/finished")
+    before, new = land_new_games(spark, tables_dir, root, finished)
+    if baselines_root is None:
+        facts = stored(B.baseline_facts(before), f"{run}/baseline_facts")
+        base = write_all_baselines(spark, facts, f"{run}/baselines")
+    else:
+        base = read_all_baselines(spark, baselines_root)
+
+    affected = PL.player_rows(new).select("puuid").distinct()
+    new_ids = new.select(F.col("info.game_id").alias("game_id"), F.lit(True).alias("is_new"))
+    games = before.unionByName(new.drop("batch_id"))
+    rows = PL.player_rows(games, REPORT_FIELDS, ["game_creation"]).join(affected, "puuid", "left_semi")
+    rows = stored(rows.join(new_ids, "game_id", "left"), f"{run}/player_rows")
+    reports, highlights = report_parts(spark, tables_dir, rows, base, run)
+
+    reports.select("puuid", "report").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+        "puuid"
+    ).text(f"{root}/report_documents")
+    new.select("batch_id").distinct().write.mode("append").parquet(f"{root}/finished")
+    counts = rows.groupBy("puuid").agg(
+        F.count_distinct(F.when(F.col("is_new"), F.col("game_id"))).alias("new_games"),
+        F.count_distinct("game_id").alias("games"),
+    )
+    found = highlights.groupBy("puuid").agg(F.count(F.lit(1)).alias("highlights"))
+    return counts.join(found, "puuid", "left").fillna(0, "highlights").join(reports, "puuid").select(
+        "puuid", "new_games", "games", "highlights", "username", "tag", "report"
+    )
+
+
+def _finished_batches(spark: SparkSession, path: str) -> int:
+    """The last landing batch whose reports were rebuilt, or -1 before the first."""
+    try:
+        last = spark.read.schema("batch_id long").parquet(path).agg(F.max("batch_id")).first()[0]
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
+        last = None
+    return -1 if last is None else last

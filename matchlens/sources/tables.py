@@ -46,3 +46,13 @@ def checkpointed(df: DataFrame) -> DataFrame:
 def run_folder(spark: SparkSession, label: str) -> str:
     """A new, unused path under the shared root for one run of a job; Spark makes the folder on writing."""
     return f"{shared_root(spark)}/matchlens/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def stored(df: DataFrame, path: str) -> DataFrame:
+    """``df`` written as Parquet to ``path`` and read back.
+
+    Several branches of a job can then read it, each only its own columns, and
+    a lost executor costs a re-read, not a recomputation.
+    """
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
