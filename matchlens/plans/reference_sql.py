@@ -628,3 +628,49 @@ PLAYER_LINES_SQL = f"""
                  CAST(UNNEST(generate_series(1, len(info.participants))) AS INTEGER) AS slot,
                  UNNEST(info.participants) AS e
           FROM ({_GAMES}))"""
+
+# --- tiers, crawl progress and published player tables -------------------------------
+
+_TIER_FACTS = f"""
+    SELECT v.*, t.tier AS tier FROM ({_valid(_LADDER_GAMES)}) v JOIN (
+      SELECT DISTINCT m.info.game_id AS game_id, p.tier AS tier
+      FROM matches m JOIN (SELECT tier, UNNEST(entries).puuid AS puuid FROM ladder_pages) p ON m.seed_puuid = p.puuid
+      WHERE m.corpus = 'ladder') t USING (game_id)"""
+
+TIER_BASELINES_SQL = _metric_profiles(_TIER_FACTS, [("tier", "tier"), *_ROLE_KEYS], C.BASELINE_METRICS)
+
+_STATS = ("AVG", "Q1", "Q2", "Q3")
+TIER_IMPROVEMENT_AREAS_SQL = f"""
+    WITH b AS ({TIER_BASELINES_SQL})
+    SELECT l.*, {", ".join(f"c.{s} AS ref_{s}" for s in _STATS)}, CASE WHEN l.AVG > c.AVG THEN 'above' ELSE 'below' END AS direction
+    FROM b l JOIN b c ON c.tier = 'CHALLENGER' AND l.position = c.position AND l.win = c.win AND l.metric = c.metric
+    WHERE l.tier <> 'CHALLENGER'
+      AND (({" AND ".join(f"l.{s} > c.{s}" for s in _STATS)}) OR ({" AND ".join(f"l.{s} < c.{s}" for s in _STATS)}))"""
+
+CRAWL_PROGRESS_SQL = f"""
+    WITH listed AS (
+      SELECT DISTINCT seed_puuid, corpus, UNNEST(match_ids) AS match_id FROM match_listings),
+    states AS (
+      SELECT *, CASE WHEN match_id IN (SELECT match_id FROM matches) THEN 'stored'
+                     WHEN match_id IN (SELECT match_id FROM match_payloads WHERE match_id IS NOT NULL AND ({_REASON}) IS NULL) THEN 'landed'
+                     WHEN match_id IN (SELECT match_id FROM match_payloads WHERE match_id IS NOT NULL) THEN 'failed'
+                     ELSE 'pending' END AS state
+      FROM listed WHERE match_id IS NOT NULL)
+    SELECT seed_puuid, corpus, count(state) AS listed,
+           {", ".join(f"count(*) FILTER (state = '{s}') AS {s}" for s in ("stored", "landed", "failed", "pending"))}
+    FROM (SELECT DISTINCT seed_puuid, corpus FROM match_listings) LEFT JOIN states USING (seed_puuid, corpus)
+    GROUP BY seed_puuid, corpus"""
+
+PLAYER_TABLES_SQL = f"""
+    SELECT 'duration' AS kind, puuid,
+           CAST(row_number() OVER (PARTITION BY puuid ORDER BY position DESC NULLS LAST, win DESC NULLS LAST) AS INTEGER) AS ordinal,
+           NULL::VARCHAR AS champion, position, win, NULL::BIGINT AS minute
+    FROM ({PLAYER_DURATIONS_SQL})
+    UNION ALL
+    SELECT 'multi_kill', puuid,
+           row_number() OVER (PARTITION BY puuid ORDER BY champion DESC NULLS LAST, position DESC NULLS LAST, win DESC NULLS LAST),
+           champion, position, win, NULL
+    FROM ({PLAYER_MULTI_KILLS_SQL})
+    UNION ALL
+    SELECT 'surrender_curve', puuid, row_number() OVER (PARTITION BY puuid ORDER BY minute), NULL, NULL, NULL, minute
+    FROM ({PLAYER_SURRENDER_CURVE_SQL})"""

@@ -181,3 +181,28 @@ def test_line_writers_match_reference_sql(spark, name, folder):
     cols, ref = duckdb_rows(tables, sql)
     assert [c.lower() for c in df.columns] == [c.lower() for c in cols]
     assert_same_rows(df.collect(), ref, columns=cols)
+
+
+from matchlens.plans import champions, tiers
+
+COMPARISON_CASES = {
+    "lane_matchups": (champions.lane_matchups, champions.LANE_MATCHUPS_SQL),
+    "champion_patch_trends": (champions.champion_patch_trends, champions.CHAMPION_PATCH_TRENDS_SQL),
+    "build_tier_baselines": (tiers.build_tier_baselines, R.TIER_BASELINES_SQL),
+    "tier_improvement_areas": (tiers.tier_improvement_areas, R.TIER_IMPROVEMENT_AREAS_SQL),
+    "crawl_progress": (rosters.crawl_progress, R.CRAWL_PROGRESS_SQL),
+    "publish_player_tables": (players.publish_player_tables, R.PLAYER_TABLES_SQL),
+}
+
+
+@pytest.mark.parametrize("name", sorted(COMPARISON_CASES))
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_comparisons_and_progress_match_reference_sql(spark, name, folder):
+    from tests.conftest import data_dir
+
+    job, sql = COMPARISON_CASES[name]
+    tables = data_dir(folder)
+    df = job(spark, tables)
+    cols, ref = duckdb_rows(tables, sql)
+    assert df.columns == cols
+    assert_same_rows(df.collect(), ref, columns=cols)
