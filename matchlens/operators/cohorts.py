@@ -62,15 +62,6 @@ def share_counts(rows: DataFrame, parent: Sequence[str], child: str) -> DataFram
     )
 
 
-def frequent_rows(rows: DataFrame, child: str, min_percent: float) -> DataFrame:
-    """Rows whose ``child`` value makes up at least ``min_percent``% of that player's rows."""
-    shares = share_counts(rows, ["puuid"], child)
-    keep = shares.where(F.col("rows") * 100 >= F.lit(min_percent) * F.col("parent_rows")).select(
-        "puuid", child, "share"
-    )
-    return rows.where(F.col(child).isNotNull()).join(keep, ["puuid", child])
-
-
 def position_share_by_champion(valid: DataFrame) -> DataFrame:
     """For each champion, its valid rows per position, its total, and the percentage."""
     s = share_counts(valid, ["champion_name"], "individual_position")
