@@ -585,7 +585,7 @@ READ_PLAYER_LINE_FILES_SQL = f"""
     SELECT game_id, queue_id, game_duration, e.puuid AS puuid, e.champion_name AS champion_name,
            e.individual_position AS individual_position, e.win AS win, e.kills AS kills, e.deaths AS deaths,
            e.assists AS assists
-    FROM ({_participants(_GAMES)}) WHERE e.puuid IS NOT NULL"""
+    FROM ({_participants(_GAMES)})"""
 
 # --- flat line writers ---------------------------------------------------------------------
 

@@ -82,11 +82,11 @@ def write_player_histories(lines: DataFrame, path: str) -> None:
     Lines are rebalanced by player, so most players' histories land in one
     task and one file; adaptive execution splits the partition of a player
     with a very large history over several tasks (several files in the
-    player's folder) instead of giving it all to one task.
+    player's folder) instead of giving it all to one task.  Lines without a
+    player id share Spark's folder for missing partition values.
     """
     (
-        lines.where(F.col("puuid").isNotNull())
-        .select("puuid", "line")
+        lines.select("puuid", "line")
         .hint("rebalance", "puuid")
         .write.mode("overwrite")
         .partitionBy("puuid")

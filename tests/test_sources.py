@@ -232,3 +232,11 @@ def test_landing_without_payload_files_is_an_error(spark, scratch):
 def test_boolean_text_is_trimmed_of_any_white_space(spark):
     rows = spark.createDataFrame([("\tTrue",), ("false\r\n",), ("yes",)], "t string")
     assert [r[0] for r in rows.select(parse_bool("t")).collect()] == [True, False, None]
+
+
+def test_history_files_keep_lines_without_a_player_id(spark, scratch):
+    parts = [participant(s, puuid=None if s < 3 else f"p{s}") for s in range(1, 11)]
+    lines = FF.player_lines(matches_df(spark, [match(1, participants=parts)]))
+    FF.write_player_histories(lines, f"{scratch}/h")
+    ids = [r.puuid for r in FF.read_player_lines(spark, f"{scratch}/h").collect()]
+    assert sorted(ids, key=str) == [None, None, "p10", *[f"p{s}" for s in range(3, 10)]]
