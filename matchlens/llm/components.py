@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matchlens.sources.tables import checkpointed
+from matchlens.sources.tables import run_folder, stored
 
 
 def hooked(links: DataFrame, hubs: DataFrame) -> DataFrame:
@@ -18,8 +18,10 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     Each round ties every node's larger neighbours, then its smaller ones, to
     the smallest of them, until only stars are left: rounds grow with the
-    logarithm of the longest chain.
+    logarithm of the longest chain.  Each round is written as a table, which cuts
+    its lineage and gives the planner its true size.
     """
+    folder, number = run_folder(links.sparkSession, "components"), 0
     links = links.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
     state = None
     while True:
@@ -28,7 +30,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         larger = hooked(both.where("b > a"), hubs).distinct()
         down = larger.groupBy("a").agg(F.min("b").alias("hub"))
         smaller = hooked(larger, down).where("a > b").unionByName(down.select("a", F.col("hub").alias("b")))
-        links = checkpointed(smaller.distinct())
+        links, number = stored(smaller.distinct(), f"{folder}/{number}"), number + 1
         last, state = state, links.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first()
         if state == last:
             roots = links.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()

@@ -8,8 +8,9 @@ Copies are combined inside the reading tasks first, so a text that makes up a
 third of the corpus is one entry per task, not a hot key.
 
 Null text counts as empty; empty texts are copies of each other.  A row without
-an id cannot be told apart from another such row and always stays.  An empty
-table gives an empty result.
+an id cannot be told apart from another such row and always stays.  Different
+texts under one id are judged each by its own copies.  An empty table gives an
+empty result.
 """
 
 from __future__ import annotations
@@ -20,6 +21,8 @@ from pyspark.sql import functions as F
 from matchlens.sources.tables import read_table, run_folder
 
 KEY_BITS = 64
+#: Name of the working column that holds a text's digest beside a table's own columns.
+DIGEST = "digest_of_the_whole_text"
 
 
 def bucket_directory(keys: DataFrame, bucket_rows: int, max_depth: int) -> DataFrame:
@@ -81,10 +84,17 @@ def find_copies(documents: DataFrame, index: DataFrame, id_col: str = "doc_id",
 
 
 def drop_copies(documents: DataFrame, folder: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The documents, each distinct text once: of equal texts the row with the largest id stays."""
-    kept = index_texts(documents, folder, id_col, text_col).select(F.col("keep_id").alias("kept_id"))
-    unnamed = documents.where(F.col(id_col).isNull())
-    return documents.join(kept, documents[id_col] == kept["kept_id"], "left_semi").union(unnamed)
+    """The documents, each distinct text once: of equal texts the row with the largest id stays.
+
+    If that row is repeated, one of its repeats stays.
+    """
+    index = index_texts(documents, folder, id_col, text_col)
+    kept = index.select(F.col("keep_id").alias(id_col), F.col("digest").alias(DIGEST))
+    text = F.coalesce(F.col(text_col), F.lit(""))
+    named = documents.where(F.col(id_col).isNotNull()).withColumn(DIGEST, F.unhex(F.sha2(text, 256)))
+    # The join has gathered rows by id and digest, so repeats are found without another shuffle.
+    distinct = named.join(kept, [id_col, DIGEST], "left_semi").dropDuplicates([id_col, DIGEST])
+    return distinct.select(*documents.columns).union(documents.where(F.col(id_col).isNull()))
 
 
 def exact_copies(spark: SparkSession, tables_dir: str) -> DataFrame:

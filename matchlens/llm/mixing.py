@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchlens.sources.tables import checkpointed, read_table
+from matchlens.sources.tables import checkpointed, read_table, run_folder, stored
 
 #: Target share of a group in proportion to its token count to this power: below 1
 #: large sources and languages give way to small ones; topics keep their natural share.
@@ -40,8 +40,11 @@ def rake(cells: DataFrame, exponents: dict[str, float], tolerance: float = 0.001
     """Add ``weight`` to ``cells`` (the keys of ``exponents`` and ``tokens``): fitted to every margin.
 
     Sweeps stop when no group is further than ``tolerance`` (relative) from its
-    target.  Each sweep is cut from its predecessors by a reliable checkpoint.
+    target.  Each sweep is written as a table, which cuts it from its predecessors
+    and gives the planner its true size: estimates carried through the joins of
+    many sweeps would grow without bound.
     """
+    folder = run_folder(cells.sparkSession, "mixture")
     total = F.sum("tokens")
     targets = {}
     for margin, power in exponents.items():
@@ -50,7 +53,7 @@ def rake(cells: DataFrame, exponents: dict[str, float], tolerance: float = 0.001
         all_goals = whole.first()["all_goals"] or 1.0
         targets[margin] = checkpointed(groups.withColumn("goal", F.col("goal") / all_goals))
     fitted = cells.withColumn("weight", F.col("tokens").cast("double"))
-    for _ in range(max_sweeps):
+    for sweep in range(max_sweeps):
         gaps = []
         for margin, target in targets.items():
             sums = fitted.groupBy(margin).agg(F.sum("weight").alias("held"))
@@ -60,7 +63,7 @@ def rake(cells: DataFrame, exponents: dict[str, float], tolerance: float = 0.001
             fitted = fitted.join(factors, fitted[margin].eqNullSafe(factors["group"])).drop("group")
             fitted = fitted.withColumn("weight", F.col("weight") * F.col(f"by_{margin}"))
             gaps.append(F.max(F.abs(F.col(f"by_{margin}") - 1)))
-        fitted = checkpointed(fitted)
+        fitted = stored(fitted, f"{folder}/{sweep}")
         gap = fitted.agg(F.greatest(*gaps).alias("gap")).first()["gap"]
         fitted = fitted.drop(*[f"by_{margin}" for margin in targets])
         if gap is None or gap <= tolerance:

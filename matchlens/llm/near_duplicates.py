@@ -15,7 +15,9 @@ equal sets are one entry with a count, however many there are.
 
 Null text counts as empty.  A text of fewer than five words is one run; a text
 without words has no links and is a class of its own.  Repeated rows (equal ids)
-count as copies of each other.  An empty table gives no rows.
+count as copies of each other and stay or go together; rows that share an id must
+share their text.  Rows without an id count as copies of equal texts alone.  An
+empty table gives no rows.
 """
 
 from __future__ import annotations
@@ -206,7 +208,8 @@ def find_links(documents: DataFrame, members: DataFrame, runs: int, similarity:
                 if key != at:
                     found += compare_bucket(at[0], rows, similarity) if len(rows) > 1 else []
                     at, rows = key, []
-                rows.append(row)
+                if not rows or rows[-1]["set_id"] != row["set_id"]:  # a repeated row is the same set
+                    rows.append(row)
             if found:
                 yield closed(found)
         found = compare_bucket(at[0], rows, similarity) if len(rows) > 1 else []

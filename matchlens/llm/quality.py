@@ -88,35 +88,45 @@ def train(examples: DataFrame) -> tuple[np.ndarray, float]:
     return fit(x, found["label"].to_numpy())
 
 
-def score(documents: DataFrame, model: tuple[np.ndarray, float]) -> DataFrame:
-    """``doc_id`` and ``score`` (0 to 1) of every document; good ones reach ``THRESHOLD``."""
+def text_scores(texts: pd.Series, model: tuple[np.ndarray, float]) -> np.ndarray:
+    """The score (0 to 1) of each text; good ones reach ``THRESHOLD``."""
     weights, threshold = model
     shift = np.log(THRESHOLD / (1 - THRESHOLD)) - threshold if weights.any() else 0.0
+    ranks = np.array([measures(t) @ weights for t in texts], float) + shift
+    return 1 / (1 + np.exp(-np.clip(ranks, -30, 30)))
+
+
+def score(documents: DataFrame, model: tuple[np.ndarray, float]) -> DataFrame:
+    """``doc_id`` and ``score`` of every document."""
 
     def apply(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            ranks = np.array([measures(t) @ weights for t in batch["text"]], float) + shift
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "score": 1 / (1 + np.exp(-np.clip(ranks, -30, 30)))})
+            yield pd.DataFrame({"doc_id": batch["doc_id"], "score": text_scores(batch["text"], model)})
 
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     return texts.mapInPandas(apply, "doc_id long, score double")
 
 
-def scored_documents(documents: DataFrame, labels: DataFrame, max_training_rows: int = 12_000) -> DataFrame:
-    """``doc_id`` and ``score`` of every document, learned from the labelled ones that aren't held out."""
-    return score(documents, train(training_texts(documents, labels, "quality", max_training_rows)))
+def learned(documents: DataFrame, labels: DataFrame, max_training_rows: int = 12_000) -> tuple[np.ndarray, float]:
+    """The model learned from the labelled documents that aren't held out."""
+    return train(training_texts(documents, labels, "quality", max_training_rows))
 
 
 def drop_low_quality(documents: DataFrame, labels: DataFrame) -> DataFrame:
-    """The documents that reach the threshold, with their own columns; rows without an id stay."""
-    low = scored_documents(documents, labels).where(F.col("score") < THRESHOLD).select(F.col("doc_id").alias("low_id"))
-    return documents.join(low, documents["doc_id"] == low["low_id"], "left_anti")
+    """The documents that reach the threshold, with their own columns, in one pass and without a shuffle."""
+    model = learned(documents, labels)
+
+    @F.pandas_udf("double")
+    def scored(texts: pd.Series) -> pd.Series:
+        return pd.Series(text_scores(texts, model))
+
+    return documents.where(scored("text") >= THRESHOLD)
 
 
 def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quality of every document, learned from the labelled documents that aren't held out."""
-    scores = scored_documents(*(read_table(spark, tables_dir, name) for name in ("documents", "labels")))
-    return scores.select(
+    documents, labels = (read_table(spark, tables_dir, name) for name in ("documents", "labels"))
+    return score(documents, learned(documents, labels)).select(
         "doc_id", held_out(F.col("doc_id")).alias("held_out"), "score",
         (F.col("score") >= THRESHOLD).cast("int").alias("predicted"),
     )

@@ -79,7 +79,9 @@ class Home:
 
     def __init__(self, table: pa.Table):
         table = table.sort_by("doc_id")
-        self.docs = table["doc_id"].to_numpy()
+        # Repeated rows are one text here; ``rows`` says how many there are of each.
+        self.docs, at, self.rows = np.unique(table["doc_id"].to_numpy(), return_index=True, return_counts=True)
+        table = table.take(pa.array(at))
         sizes = table["size"].to_pylist()
         texts = [pa.decompress(t.as_buffer(), size, CODEC, asbytes=True) if size else b"" for t, size in zip(table["text"], sizes, strict=True)]
         self.sizes = np.array([len(t) for t in texts], np.int64)
@@ -270,11 +272,11 @@ def describe(table: pa.Table, told: pa.Table) -> pa.Table:
     rows = []
     if len(table):
         home, gone = removed(table, told)
-        for doc, start, size in zip(home.docs.tolist(), home.starts, home.sizes.tolist(), strict=True):
+        for doc, start, size, repeats in zip(home.docs.tolist(), home.starts, home.sizes.tolist(), home.rows.tolist(), strict=True):
             cut = gone[start : start + size]
             spans = int(cut[:1].sum() + (cut[1:] & ~cut[:-1]).sum())
             rest = home.data[start : start + size][~cut].tobytes()
-            rows.append({"doc_id": doc, "n_bytes": size, "n_removed": int(cut.sum()), "n_spans": spans, "kept": rest})
+            rows += [{"doc_id": doc, "n_bytes": size, "n_removed": int(cut.sum()), "n_spans": spans, "kept": rest}] * repeats
         copied = table.filter(pc.is_in(table["doc_id"], told["copy"].combine_chunks().drop_null()))
         for doc, size in zip(copied["doc_id"].to_pylist(), copied["size"].to_pylist(), strict=True):
             rows.append({"doc_id": doc, "n_bytes": size, "n_removed": size, "n_spans": 1, "kept": b""})

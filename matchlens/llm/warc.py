@@ -7,7 +7,8 @@ offset and length, so that any record can be read alone.  A task holds one
 record at a time.  New archives have a name of their own per attempt and the
 index names only those of finished tasks, so lost executors leave no wrong rows.
 
-Null page text is an empty payload.  Empty folders give an empty index.  A
+Null page text is an empty payload; a page without an id gets a random record id,
+and one without an address no target.  Empty folders give an empty index.  A
 stream that breaks off gives the records that are complete.  Archives lie where
 both Spark and ``pyarrow.fs`` can reach them (a shared mount, HDFS or an object
 store).
@@ -56,7 +57,7 @@ def write_archives(pages: DataFrame, folder: str, date: str = "2025-01-01T00:00:
         "\r\n",
         F.lit("WARC/1.1"),
         F.concat(F.lit("WARC-Type: "), F.when(revisit, "revisit").otherwise("response")),
-        F.concat(F.lit("WARC-Record-ID: <urn:page:"), "page_id", F.lit(">")),
+        F.concat(F.lit("WARC-Record-ID: <urn:"), F.coalesce(F.concat(F.lit("page:"), "page_id"), F.concat(F.lit("uuid:"), F.uuid())), F.lit(">")),
         F.lit(f"WARC-Date: {date}"),
         F.concat(F.lit("WARC-Target-URI: "), uri),
         F.concat(F.lit("WARC-Payload-Digest: sha1:"), "digest"),

@@ -191,3 +191,64 @@ def test_empty_tables(spark, scratch):
     assert main_text.main_texts(pages, main_text.train(pages)).count() == 0
     warc.write_archives(pages, f"{scratch}/4")
     assert warc.read_records(warc.normalise_archives(spark, f"{scratch}/4", f"{scratch}/5")).count() == 0
+
+
+@pytest.fixture(scope="module")
+def untidy(spark, texts):
+    """The texts with some rows twice, rows without an id, and a row without any value."""
+    more = {i: texts[i] for i in (2, 30, 40, 41, 43)}
+    unnamed = spark.createDataFrame([(None, texts[1], None, None, None, None, None), (None,) * 7], DOCUMENT)
+    return table(spark, texts).union(table(spark, more)).union(unnamed)
+
+
+def test_exact_copies_of_repeated_rows(spark, scratch, texts, untidy):
+    other = table(spark, {31: "another text under a used id"})
+    kept = Counter((r.doc_id, r.text) for r in exact_dedup.drop_copies(untidy.union(other), scratch).collect())
+    last = {t or "": i for i, t in sorted(texts.items())}
+    named = Counter({(i, t or ""): 1 for t, i in last.items()} | {(31, "another text under a used id"): 1})
+    assert Counter({(i, t or ""): n for (i, t), n in kept.items() if i is not None}) == named
+    assert sum(n for (i, _), n in kept.items() if i is None) == 2
+
+
+def test_repeated_passages_of_repeated_rows(spark, texts, untidy):
+    once = {r.doc_id: r[1:] for r in repeats.remove_repeats(table(spark, texts), home_bytes=5000).collect()}
+    found = repeats.remove_repeats(untidy, home_bytes=5000).collect()
+    assert len(found) == untidy.count()
+    assert all(r[1:] == once[r.doc_id] for r in found if r.doc_id is not None)
+    assert all(r.n_removed == 0 for r in found if r.doc_id is None)
+
+
+def test_near_duplicates_of_repeated_rows(spark, scratch, texts, untidy):
+    found = near_duplicates.near_duplicates(untidy, scratch).collect()
+    assert len(found) == untidy.count()
+    links = {r.doc_id: (r.class_id, r.links) for r in found if r.doc_id is not None}
+    # 4, 43 (twice) and 44 are alike, as are 1, 30 (twice), 31 and the row without an id.
+    assert [links[i] for i in (4, 43, 44)] == [(4, 3)] * 3
+    assert [links[i] for i in (1, 30, 31)] == [(1, 4)] * 3
+    assert links[2][1] == 1
+
+
+def test_scores_mixture_and_packing_of_repeated_rows(spark, untidy):
+    rows = [(i, int(i % 2), int(i % 2)) for i in range(1, 25)] + [(None, 1, None), (30, None, None)]
+    labels = spark.createDataFrame(rows, "doc_id long, quality int, toxic int")
+    n = untidy.count()
+    scores = quality.score(untidy, quality.learned(untidy, labels))
+    assert scores.count() == n
+    kept = quality.drop_low_quality(untidy, labels)
+    assert kept.columns == untidy.columns
+    assert kept.count() == scores.where(F.col("score") >= quality.THRESHOLD).count()
+    assert toxicity.score(untidy, (np.array([0, 5]), np.array([0.5, 1.0]))).where("score BETWEEN 0 AND 1").count() == n
+    assert mixing.inclusion(untidy, mixing.topic_of(F.col("text"))).count() == n
+    assert mixing.sample_mixture(untidy).where("text IS NULL").count() == untidy.where("text IS NULL").count()
+    pieces = packing.pack(untidy, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    assert pieces.where("start = 0").count() == n
+
+
+def test_pages_without_values(spark, scratch):
+    rows = [(1, None, "<p>One." * 300), (None, None, None), (1, None, "<p>One." * 300), (None, "http://x/", "<p>One." * 300)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    warc.write_archives(pages, f"{scratch}/streams")
+    records = warc.read_records(warc.normalise_archives(spark, f"{scratch}/streams", f"{scratch}/records")).collect()
+    assert sorted((r.record_type, r.payload_bytes) for r in records) == [("response", 0)] + [("response", 2100)] * 3
+    found = main_text.main_texts(pages, main_text.train(pages)).collect()
+    assert sorted(r.page_id or 0 for r in found) == [0, 0, 1, 1]
