@@ -43,8 +43,8 @@ BLOCK = 256
 
 
 def runs_for(recall: float, similarity: float) -> int:
-    """Runs after which a pair of ``similarity`` has met with probability ``recall``."""
-    return math.ceil(math.log(1 - recall) / math.log(1 - similarity ** DEPTHS[0]))
+    """Runs after which a pair of ``similarity`` has met with probability ``recall``, also where buckets are split to the last."""
+    return math.ceil(math.log(1 - recall) / math.log(1 - similarity ** DEPTHS[-1]))
 
 
 def shingles(text: str | None) -> np.ndarray:

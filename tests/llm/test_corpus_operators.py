@@ -91,6 +91,15 @@ def test_near_duplicates(spark, scratch, texts):
     assert {r.doc_id for r in kept} == {r.class_id for r in found.values()}
 
 
+def test_pairs_at_the_threshold_meet_in_split_buckets():
+    draw, runs, met = np.random.default_rng(8), near_duplicates.runs_for(0.999, 0.8), 0
+    for _ in range(2000):
+        tokens = draw.integers(0, 2**32, 100, np.uint32)  # 80 shared and 10 of each set's own
+        one, other = (near_duplicates.paths(t, runs)[:, -1] for t in (tokens[:90], np.delete(tokens, np.s_[80:90])))
+        met += bool((one == other).any())
+    assert met >= 0.995 * 2000
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 101), (7, 7)], "a long, b long")
     found = {r.node: r.component for r in connected_components(links).collect()}
