@@ -4,8 +4,12 @@ Tokens are summed per cell (source, language, topic).  Cell weights are then
 raked: scaled until each source, then each language, then each topic has its
 target share, over and over until all three hold at once.  A document is kept
 with a probability in proportion to its cell's weight per token, so the sample
-has the target shares in expectation, repeats no document, and is as large as
-that allows.
+has the target shares in expectation and repeats no document.
+
+The sample is as large as the cells can fill, but for cells of almost no weight,
+and holds at least ``LEAST`` of all tokens.  Cells too small for their weight in
+such a sample are kept whole and the others are raked again to fill the rest, so
+a tiny source costs the large ones nothing.
 
 Null source, language or topic is a group of its own.  Null or empty text has
 no tokens; such a document carries no weight to calibrate and is kept with
@@ -24,6 +28,10 @@ from matchlens.sources.tables import checkpointed, read_table, run_folder, store
 #: Target share of a group in proportion to its token count to this power: below 1
 #: large sources and languages give way to small ones; topics keep their natural share.
 EXPONENTS = {"source": 0.8, "lang": 0.8, "topic": 1.0}
+#: Share of all tokens that the sample holds at least.
+LEAST = 0.5
+#: Cells with a smaller share of the weight do not limit the size of the sample.
+SLIGHT = 0.001
 
 
 def topic_of(text: Column) -> Column:
@@ -36,23 +44,23 @@ def topic_of(text: Column) -> Column:
     )
 
 
-def rake(cells: DataFrame, exponents: dict[str, float], tolerance: float = 0.001, max_sweeps: int = 50) -> DataFrame:
-    """Add ``weight`` to ``cells`` (the keys of ``exponents`` and ``tokens``): fitted to every margin.
+def rake(cells: DataFrame, goals: dict[str, Column], tolerance: float = 0.001, max_sweeps: int = 50) -> DataFrame:
+    """Fit ``weight`` of ``cells`` to every margin; the weights then sum to 1.
 
-    Sweeps stop when no group is further than ``tolerance`` (relative) from its
-    target.  Each sweep is written as a table, which cuts it from its predecessors
-    and gives the planner its true size: estimates carried through the joins of
-    many sweeps would grow without bound.
+    ``goals`` has an aggregate for each margin, to which the shares of its groups
+    are in proportion.  Sweeps stop when no group is further than ``tolerance``
+    (relative) from its target.  Each sweep is written as a table, which cuts it
+    from its predecessors and gives the planner its true size: estimates carried
+    through the joins of many sweeps would grow without bound.
     """
     folder = run_folder(cells.sparkSession, "mixture")
-    total = F.sum("tokens")
     targets = {}
-    for margin, power in exponents.items():
-        groups = cells.groupBy(margin).agg(F.pow(total, F.lit(float(power))).alias("goal"))
+    for margin, goal in goals.items():
+        groups = cells.groupBy(margin).agg(goal.alias("goal"))
         whole = groups.agg(F.sum("goal").alias("all_goals"))
         all_goals = whole.first()["all_goals"] or 1.0
         targets[margin] = checkpointed(groups.withColumn("goal", F.col("goal") / all_goals))
-    fitted = cells.withColumn("weight", F.col("tokens").cast("double"))
+    fitted = cells
     for sweep in range(max_sweeps):
         gaps = []
         for margin, target in targets.items():
@@ -71,6 +79,34 @@ def rake(cells: DataFrame, exponents: dict[str, float], tolerance: float = 0.001
     return fitted
 
 
+def cell_probabilities(cells: DataFrame, exponents: dict[str, float]) -> DataFrame:
+    """Add ``probability`` to ``cells`` (the keys of ``exponents`` and ``tokens``)."""
+    goals = {margin: F.pow(F.sum("tokens"), F.lit(float(power))) for margin, power in exponents.items()}
+    fitted = rake(cells.withColumn("weight", F.col("tokens").cast("double")), goals)
+    rate = F.col("weight") / F.col("tokens")
+    found = fitted.agg(F.sum("tokens").alias("tokens"), F.max(F.when(F.col("weight") >= SLIGHT, rate)).alias("top")).first()
+    left = max(LEAST * (found["tokens"] or 0), 1 / found["top"] if found["top"] else 0)
+    settled = []
+    while True:
+        fitted = fitted.withColumn("weight", F.col("weight") * left)
+        full = F.col("weight") >= F.col("tokens")
+        held = fitted.agg(F.sum(F.when(full, F.col("tokens"))).alias("full"), F.count_if(~full).alias("others")).first()
+        if not held["full"] or not held["others"]:
+            break
+        settled.append(fitted.where(full))
+        left -= held["full"]
+        # What full cells lack of their weight goes to the others of their groups.
+        due = F.sum(F.col("weight") - F.when(full, F.col("tokens")).otherwise(0))
+        for margin in exponents:
+            sums = fitted.groupBy(F.col(margin).alias("group")).agg(due.alias(f"due_{margin}"))
+            fitted = fitted.join(sums, fitted[margin].eqNullSafe(sums["group"])).drop("group")
+        fitted = checkpointed(fitted.where(~full))
+        fitted = rake(fitted, {m: F.first(f"due_{m}") for m in exponents}).drop(*[f"due_{m}" for m in exponents])
+    for cells_kept_whole in settled:
+        fitted = fitted.unionByName(cells_kept_whole)
+    return fitted.withColumn("probability", F.least(F.lit(1.0), F.col("weight") / F.col("tokens")))
+
+
 def inclusion(documents: DataFrame, topic: Column, seed: int = 17, exponents: dict[str, float] | None = None,
               id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Per document its cell, token count, probability and whether the draw selects it.
@@ -85,10 +121,8 @@ def inclusion(documents: DataFrame, topic: Column, seed: int = 17, exponents: di
     cells = checkpointed(
         sized.where("tokens > 0").groupBy("source", "lang", "topic").agg(F.sum("tokens").alias("tokens"))
     )
-    fitted = rake(cells, exponents).withColumn("rate", F.col("weight") / F.col("tokens"))
-    top = fitted.agg(F.max("rate").alias("top")).first()["top"] or 1.0
-    rates = fitted.select(
-        F.struct("source", "lang", "topic").alias("cell"), (F.col("rate") / top).alias("cell_probability")
+    rates = cell_probabilities(cells, exponents).select(
+        F.struct("source", "lang", "topic").alias("cell"), F.col("probability").alias("cell_probability")
     )
     drawn = sized.join(rates, F.struct("source", "lang", "topic").eqNullSafe(F.col("cell")), "left").drop("cell")
     probability = F.when(F.col("tokens") == 0, 1.0).otherwise(F.col("cell_probability"))

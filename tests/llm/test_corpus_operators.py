@@ -135,6 +135,18 @@ def test_mixture_meets_its_targets(spark):
     assert sum(r.selected for r in found) == pytest.approx(sum(r.probability for r in found), rel=0.1)
 
 
+def test_a_tiny_source_does_not_shrink_the_mixture(spark):
+    sizes = {"a": 2_000_000_000, "b": 1_000_000_000, "c": 1_000_000_000, "tiny": 2_000}
+    cells = spark.createDataFrame([(s, "en", "prose", n) for s, n in sizes.items()], "source string, lang string, topic string, tokens long")
+    found = {r.source: r.probability for r in mixing.cell_probabilities(cells, mixing.EXPONENTS).collect()}
+    assert found["tiny"] == found["b"] == 1
+    goals = {s: sizes[s] ** 0.8 for s in "abc"}
+    kept = {s: sizes[s] * found[s] for s in "abc"}
+    assert sum(kept.values()) > 0.9 * sum(sizes.values())
+    for s in "abc":
+        assert kept[s] / sum(kept.values()) == pytest.approx(goals[s] / sum(goals.values()), rel=0.01)
+
+
 def test_held_out_accuracy(spark, sf01):
     documents, labels = read_table(spark, sf01, "documents"), read_table(spark, sf01, "labels")
     for label, job, least in (("quality", quality.quality_scores, 0.95), ("toxic", toxicity.toxicity_scores, 0.9)):
