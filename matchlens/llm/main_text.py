@@ -4,7 +4,9 @@ A page is a tree of block elements with blocks of text as leaves.  Every node is
 content or not; the model has a potential for each parent and child, by the
 child's marks (tag and class names of articles, menus, adverts and the like) and
 by whether the parent lies in a marked part, and one for each unmarked node's
-look (its tag, or a text's length and share of links).  Sum-product messages
+look (its tag, or a text's length and share of links).  Names such as ``sidebar``
+or ``related`` are weaker marks than tags: the look of what lies below still
+counts, so a section full of prose outweighs its name.  Sum-product messages
 passed from the leaves up and from the root down give each text's exact
 probability of being content.
 
@@ -61,28 +63,40 @@ CONTENT_WORDS = frozenset("article articlebody post entry story content main mai
 NAMES = re.compile(r"""(?:class|id|role|itemprop)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
 WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
-PAGE, CHROME, ARTICLE, HEADING, PARAGRAPH, LIST, PLAIN = range(7)
+PAGE, CHROME, ARTICLE, HEADING, PARAGRAPH, LIST, PLAIN, NAMED = range(8)
 KIND_OF = {"html": PAGE, "body": PAGE, "p": PARAGRAPH, "pre": PARAGRAPH, "blockquote": PARAGRAPH, "ul": LIST, "ol": LIST, "li": LIST}
 KIND_OF |= {f"h{i}": HEADING for i in range(1, 7)}
-TEXTS = 7
+TEXTS = 8
 KINDS = TEXTS + 5 * 3 * 2
 #: Chance that a child is content, before any page is counted, by [parent in a marked part]
-#: [child unmarked, chrome or article][parent is content].
-PRIOR = np.array([[[0.3, 0.9], [0.001, 0.001], [0.9, 0.999]], [[0.00001, 0.99999], [0.00001, 0.001], [0.001, 0.999]]])
+#: [child unmarked, chrome, article or named like chrome][parent is content].
+PRIOR = np.array([
+    [[0.3, 0.9], [0.001, 0.001], [0.9, 0.999], [0.0001, 0.0001]],
+    [[0.00001, 0.99999], [0.00001, 0.001], [0.001, 0.999], [0.00001, 0.0001]],
+])
 #: Share of an even spread in the look of nodes, so that looks the sample lacks decide little.
 EVEN = 0.3
 
 
 def element_kind(tag: str, attributes: str, in_article: bool) -> int:
     """What an element's tag and its class, id and role names say about it."""
+    if tag in ("html", "body"):
+        return PAGE
+    if tag in ("article", "main"):
+        return ARTICLE
     words = set()
-    if attributes and "=" in attributes:
-        for names in NAMES.findall(attributes):
-            words.update(w.lower() for w in WORD.findall(names))
+    if attributes and "=" in attributes and not (in_article and KIND_OF.get(tag) == HEADING):
+        for names in NAMES.finditer(attributes):
+            found = {w.lower() for w in WORD.findall(names[1])}
+            # Sections of an article have ids made from their titles, such as related-work.
+            if not (in_article and tag == "section" and names[0][:2].lower() == "id" and found - CHROME_WORDS):
+                words |= found
     header = tag == "header" or "header" in words
-    if tag in CHROME_TAGS or words & CHROME_WORDS or (header and not in_article and not words & CONTENT_WORDS):
+    if tag in CHROME_TAGS or (header and not in_article and not words & (CONTENT_WORDS | CHROME_WORDS)):
         return CHROME
-    if tag in ("article", "main") or (words & CONTENT_WORDS and not header and tag in ("div", "section", "td")):
+    if words & CHROME_WORDS:
+        return NAMED
+    if words & CONTENT_WORDS and not header and tag in ("div", "section", "td"):
         return ARTICLE
     return KIND_OF.get(tag, PLAIN)
 
@@ -95,7 +109,7 @@ def text_kind(text: str, linked: int) -> int:
 
 
 def child_marks(kind: int) -> int:
-    return 1 if kind == CHROME else 2 if kind == ARTICLE else 0
+    return {CHROME: 1, ARTICLE: 2, NAMED: 3}.get(kind, 0)
 
 
 def parse(html: str | None) -> tuple[list[int], list[int], dict[int, str]]:
@@ -168,6 +182,8 @@ def own_labels(kinds: list[int], parents: list[int]) -> list[int | None]:
             labels.append(0)
         elif kind == ARTICLE:
             labels.append(0 if above == 0 else 1)
+        elif kind == NAMED:
+            labels.append(0 if above == 0 else None)
         else:
             labels.append(above)
     return labels
@@ -177,10 +193,18 @@ def marked_parts(kinds: list[int], parents: list[int]) -> list[bool]:
     """Whether each node is marked or lies in a marked part of the page."""
     marked = [False]
     for kind, parent in zip(kinds[1:], parents[1:], strict=True):
-        marked.append(marked[parent] or kind in (CHROME, ARTICLE))
+        marked.append(marked[parent] or kind in (CHROME, ARTICLE, NAMED))
     return marked
 
 
+def certain_parts(kinds: list[int], parents: list[int]) -> list[bool]:
+    """Whether the nearest mark at or above each node is one that leaves the look no say."""
+    certain = [False]
+    for kind, parent in zip(kinds[1:], parents[1:], strict=True):
+        certain.append(kind != NAMED and (certain[parent] or kind in (CHROME, ARTICLE)))
+    return certain
+
+
 def count_labels(pages: Iterator[str | None]) -> Counter:
     """How often the pages' own labels occur per edge (marked part, child's marks, labels) and per look."""
     seen: Counter = Counter()
@@ -223,9 +247,9 @@ def train(pages: DataFrame, max_pages: int = 2000) -> tuple[np.ndarray, np.ndarr
 
 def content_marginals(kinds: list[int], parents: list[int], edges: list, looks: list) -> list[float]:
     """Each node's exact probability of being content: messages up the tree, then down."""
-    marked = marked_parts(kinds, parents)
-    off = [1.0 if m else looks[0][k] for k, m in zip(kinds, marked, strict=True)]
-    on = [1.0 if m else looks[1][k] for k, m in zip(kinds, marked, strict=True)]
+    marked, certain = marked_parts(kinds, parents), certain_parts(kinds, parents)
+    off = [1.0 if c or k == NAMED else looks[0][k] for k, c in zip(kinds, certain, strict=True)]
+    on = [1.0 if c or k == NAMED else looks[1][k] for k, c in zip(kinds, certain, strict=True)]
     between = [edges[marked[p]][child_marks(k)] for k, p in zip(kinds, parents, strict=True)]
     up_off, up_on = [1.0] * len(kinds), [1.0] * len(kinds)
     for i in range(len(kinds) - 1, 0, -1):

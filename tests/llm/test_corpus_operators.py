@@ -182,6 +182,21 @@ def test_main_text_of_marked_and_unmarked_pages():
     assert main_text.extract(None, *model) == main_text.extract("<script>x", *model) == ""
 
 
+def test_names_alone_do_not_drop_an_article():
+    line = "The committee met on Tuesday to consider the plan in detail, and decided that it should go ahead this year."
+    marked = f"<body><nav><ul><li><a href=/>Home</a><li><a href=/b>News</a></ul></nav><article><h1>A title</h1><p>{line}</p><p>{line}</p></article><footer>Contact</footer>"
+    model = [part.tolist() for part in main_text.potentials(list(main_text.count_labels([marked] * 50).items()))]
+    article = f'<h1>Title</h1><p>{line}</p><h2 id="legal-status">Status</h2><p>{line}</p><section id="related-work"><p>{line}</p></section>'
+    whole = ["Title", line, "Status", line, line]
+    for page in (
+        f'<html class="no-ad"><body class="right-sidebar"><article class="post comments-open">{article}</article></body></html>',
+        f'<body class="right-sidebar"><main id="search">{article}</main></body>',
+    ):
+        assert main_text.extract(page, *model).split("\n\n") == whole
+    prose = f"<p>{line}</p>" * 8
+    assert main_text.extract(f'<body><div class="social">{prose}</div></body>', *model).split("\n\n") == [line] * 8
+
+
 def test_nearest_vectors(spark, scratch):
     draw = np.random.default_rng(3)
     vectors = draw.standard_normal((600, 32))
