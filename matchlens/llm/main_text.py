@@ -35,7 +35,10 @@ from matchlens.sources.tables import read_table
 
 MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(script|style|noscript|template|textarea|svg|iframe|object|math)\b[^>]*+>.*?(?:</\1\s*>|\Z)"
+    r"|<(script|style|noscript|textarea|iframe)\b[^>]*+>.*?(?:</\1\s*>|\Z)"
+    # Drawings and templates go only if they are closed before the next one starts.
+    r"|<svg(?=[\s>])[^>]*+(?<!/)>(?:(?!<svg[\s/>]).)*?</svg\s*>"
+    r"|<template(?=[\s>])[^>]*+>(?:(?!<template[\s>]).)*?</template\s*>"
     r"""|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>"']++|"[^"]*+"|'[^']*+')*+)>"""
     r"|</?[a-zA-Z!?][^>]*+>",
     re.S | re.I,

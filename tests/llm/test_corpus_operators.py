@@ -197,6 +197,17 @@ def test_names_alone_do_not_drop_an_article():
     assert main_text.extract(f'<body><div class="social">{prose}</div></body>', *model).split("\n\n") == [line] * 8
 
 
+def test_drawings_formulas_and_objects_leave_the_text_around_them():
+    def text(html):
+        return " ".join(main_text.parse(html)[2].values())
+
+    assert text('<header><svg class="icon"/></header><p>One</p><svg><path d="M0"/><text>x</text></svg><p>two</p>') == "One two"
+    assert text("<svg viewBox='0 0 1 1'><path d='M0'><p>One</p><svg><text>x</text></svg><p>two</p>") == "One two"
+    assert text("<p>As <math><mi>a</mi><mo>=</mo><mi>b</mi></math> holds</p>") == "As a=b holds"
+    assert text("<p>One <object data=a.pdf>fallback</object></p><object data=b><p>two</p>") == "One fallback two"
+    assert text("<template><p>x</p></template><p>One</p><script>x") == "One"
+
+
 def test_nearest_vectors(spark, scratch):
     draw = np.random.default_rng(3)
     vectors = draw.standard_normal((600, 32))
