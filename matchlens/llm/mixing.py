@@ -20,6 +20,8 @@ an empty sample.
 
 from __future__ import annotations
 
+import warnings
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -49,7 +51,8 @@ def rake(cells: DataFrame, goals: dict[str, Column], tolerance: float = 0.001, m
 
     ``goals`` has an aggregate for each margin, to which the shares of its groups
     are in proportion.  Sweeps stop when no group is further than ``tolerance``
-    (relative) from its target.  Each sweep is written as a table, which cuts it
+    (relative) from its target; if ``max_sweeps`` do not get there, as when targets
+    contradict each other, a warning names the remaining gap.  Each sweep is written as a table, which cuts it
     from its predecessors and gives the planner its true size: estimates carried
     through the joins of many sweeps would grow without bound.
     """
@@ -76,6 +79,8 @@ def rake(cells: DataFrame, goals: dict[str, Column], tolerance: float = 0.001, m
         fitted = fitted.drop(*[f"by_{margin}" for margin in targets])
         if gap is None or gap <= tolerance:
             break
+    else:
+        warnings.warn(f"after {max_sweeps} sweeps a group is still {gap:.1%} off its target share", stacklevel=2)
     return fitted
 
 

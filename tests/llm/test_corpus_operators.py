@@ -147,6 +147,13 @@ def test_a_tiny_source_does_not_shrink_the_mixture(spark):
         assert kept[s] / sum(kept.values()) == pytest.approx(goals[s] / sum(goals.values()), rel=0.01)
 
 
+def test_targets_that_contradict_each_other_give_a_warning(spark):
+    rows = [("a", "en", 100, 100.0), ("b", "en", 100, 100.0), ("c", "de", 100, 100.0)]
+    cells = spark.createDataFrame(rows, "source string, lang string, tokens long, weight double")
+    with pytest.warns(UserWarning, match="off its target share"):
+        mixing.rake(cells, {m: F.pow(F.sum("tokens"), F.lit(0.8)) for m in ("source", "lang")}, max_sweeps=2)
+
+
 def test_held_out_accuracy(spark, sf01):
     documents, labels = read_table(spark, sf01, "documents"), read_table(spark, sf01, "labels")
     for label, job, least in (("quality", quality.quality_scores, 0.95), ("toxic", toxicity.toxicity_scores, 0.9)):
