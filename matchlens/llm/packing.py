@@ -43,7 +43,22 @@ def load_encoder(path: str):
     ranks = {bytes(byte_of[c] for c in w): i for w, i in stored["model"]["vocab"].items() if w not in special}
     split = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
     encoding = tiktoken.Encoding(os.path.basename(path), pat_str=split, mergeable_ranks=ranks, special_tokens=special)
-    return functools.partial(encoding.encode, allowed_special="all", disallowed_special=())
+
+    def encode(text: str) -> list[int]:
+        try:
+            return encoding.encode(text, allowed_special="all", disallowed_special=())
+        except ValueError:  # about a million characters of white space in a row
+            return slower_encoder(path).encode(text, add_special_tokens=False).ids
+
+    return encode
+
+
+@functools.cache
+def slower_encoder(path: str):
+    """The same encoding by the library that takes texts of any kind."""
+    from tokenizers import Tokenizer
+
+    return Tokenizer.from_file(path)
 
 
 def piece_lengths(n: int, longest: int) -> list[int]:
