@@ -5,8 +5,9 @@ content or not; the model has a potential for each parent and child, by the
 child's marks (tag and class names of articles, menus, adverts and the like) and
 by whether the parent lies in a marked part, and one for each unmarked node's
 look (its tag, or a text's length and share of links).  Names such as ``sidebar``
-or ``related`` are weaker marks than tags: the look of what lies below still
-counts, so a section full of prose outweighs its name.  Sum-product messages
+or ``comments`` mark page furniture however much prose it holds, as long as the page
+has an article or some other prose outside such parts.  If it has none, the name was
+misleading: the named part with most prose is read like any other.  Sum-product messages
 passed from the leaves up and from the root down give each text's exact
 probability of being content.
 
@@ -35,12 +36,12 @@ from matchlens.sources.tables import read_table
 
 MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(script|style|noscript|textarea|iframe)\b[^>]*+>.*?(?:</\1\s*>|\Z)"
+    r"|<(script|style|noscript|textarea|iframe)\b[^<>]*+>.*?(?:</\1\s*>|\Z)"
     # Drawings and templates go only if they are closed before the next one starts.
-    r"|<svg(?=[\s>])[^>]*+(?<!/)>(?:(?!<svg[\s/>]).)*?</svg\s*>"
-    r"|<template(?=[\s>])[^>]*+>(?:(?!<template[\s>]).)*?</template\s*>"
-    r"""|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>"']++|"[^"]*+"|'[^']*+')*+)>"""
-    r"|</?[a-zA-Z!?][^>]*+>",
+    r"|<svg(?=[\s>])[^<>]*+(?<!/)>(?:(?!<svg[\s/>]).)*?</svg\s*>"
+    r"|<template(?=[\s>])[^<>]*+>(?:(?!<template[\s>]).)*?</template\s*>"
+    r"""|<(/?)([a-zA-Z][^\s/>]*+)((?:[^<>"']++|"[^"]*+"|'[^']*+')*+)>"""
+    r"|</?[a-zA-Z!?][^<>]*+>",
     re.S | re.I,
 )
 BLOCKS = frozenset(
@@ -77,6 +78,8 @@ PRIOR = np.array([
     [[0.3, 0.9], [0.001, 0.001], [0.9, 0.999], [0.0001, 0.0001]],
     [[0.00001, 0.99999], [0.00001, 0.001], [0.001, 0.999], [0.00001, 0.0001]],
 ])
+#: Characters of prose outside named parts that make a page's body, where no article is marked.
+BODY = 200
 #: Share of an even spread in the look of nodes, so that looks the sample lacks decide little.
 EVEN = 0.3
 
@@ -120,6 +123,7 @@ def parse(html: str | None) -> tuple[list[int], list[int], dict[int, str]]:
     html = html or ""
     kinds, parents, texts = [PAGE], [0], {}
     stack: list[tuple[str, int, bool]] = [("", 0, False)]
+    unclosed: Counter = Counter()
     pieces: list[str] = []
     link, linked, at = False, 0, 0
 
@@ -133,6 +137,16 @@ def parse(html: str | None) -> tuple[list[int], list[int], dict[int, str]]:
         pieces.clear()
         linked = 0
 
+    def close(names: set[str], kept_open: frozenset[str] = frozenset()) -> None:
+        """End the innermost open element of ``names`` with all that is in it, unless one that keeps it open comes first."""
+        for depth in range(len(stack) - 1, 0, -1):
+            if stack[depth][0] in kept_open:
+                return
+            if stack[depth][0] in names:
+                unclosed.subtract(n for n, _, _ in stack[depth:])
+                del stack[depth:]
+                return
+
     for tag in MARKUP.finditer(html):
         if tag.start() > at:
             pieces.append(html[at : tag.start()])
@@ -151,25 +165,19 @@ def parse(html: str | None) -> tuple[list[int], list[int], dict[int, str]]:
         if pieces:
             close_text()
         if tag[2]:
-            for depth in range(len(stack) - 1, 0, -1):
-                if stack[depth][0] == name:
-                    del stack[depth:]
-                    break
+            if unclosed[name]:
+                close({name})
             continue
         if stack[-1][0] == "p" and name not in INSIDE_P:
-            stack.pop()
-        if name in ENDED_BY:
-            for depth in range(len(stack) - 1, 0, -1):
-                if stack[depth][0] in KEEPS_OPEN:
-                    break
-                if stack[depth][0] in ENDED_BY[name]:
-                    del stack[depth:]
-                    break
+            close({"p"})
+        if name in ENDED_BY and any(unclosed[n] for n in ENDED_BY[name]):
+            close(ENDED_BY[name], KEEPS_OPEN)
         if name == "hr":
             continue
         kind = element_kind(name, tag[4], stack[-1][2])
         parents.append(stack[-1][1])
         stack.append((name, len(kinds), stack[-1][2] or kind == ARTICLE))
+        unclosed[name] += 1
         kinds.append(kind)
     pieces.append(html[at:])
     close_text()
@@ -200,12 +208,39 @@ def marked_parts(kinds: list[int], parents: list[int]) -> list[bool]:
     return marked
 
 
-def certain_parts(kinds: list[int], parents: list[int]) -> list[bool]:
-    """Whether the nearest mark at or above each node is one that leaves the look no say."""
-    certain = [False]
-    for kind, parent in zip(kinds[1:], parents[1:], strict=True):
-        certain.append(kind != NAMED and (certain[parent] or kind in (CHROME, ARTICLE)))
-    return certain
+def without_misleading_names(kinds: list[int], parents: list[int], texts: dict[int, str]) -> list[int]:
+    """The kinds, with named parts that turn out to be the page's body as plain ones.
+
+    Prose is what lies outside all named parts and tags of page furniture.  While there
+    is neither a text in a marked article nor enough prose, the named part that holds
+    most prose is taken for the body.
+    """
+    above = [0] * len(kinds)  # the innermost named part, page furniture or page that holds each node
+    in_article = [False] * len(kinds)
+    prose: Counter = Counter()
+    for node in range(1, len(kinds)):
+        parent = parents[node]
+        apart = kinds[parent] in (NAMED, CHROME)
+        above[node] = parent if apart else above[parent]
+        in_article[node] = not apart and (in_article[parent] or kinds[parent] == ARTICLE)
+        text = texts.get(node, "")
+        if text and in_article[node]:
+            prose[above[node]] += BODY
+        elif kinds[node] >= TEXTS + 3 * 6 and (kinds[node] - TEXTS) // 2 % 3 == 0:  # 60 characters or more without a link
+            prose[above[node]] += len(text)
+    inner: dict[int, list[int]] = {}
+    whole = prose.copy()
+    for node in range(len(kinds) - 1, 0, -1):
+        if kinds[node] == NAMED and whole[node]:
+            inner.setdefault(above[node], []).append(node)
+            whole[above[node]] += whole[node]
+    kinds, body, open_parts = list(kinds), prose[0], inner.get(0, [])
+    while body < BODY and open_parts:
+        chosen = max(open_parts, key=lambda n: (whole[n], -n))
+        kinds[chosen] = PLAIN
+        body += prose[chosen]
+        open_parts = [n for n in open_parts if n != chosen] + inner.get(chosen, [])
+    return kinds
 
 
 def count_labels(pages: Iterator[str | None]) -> Counter:
@@ -250,9 +285,9 @@ def train(pages: DataFrame, max_pages: int = 2000) -> tuple[np.ndarray, np.ndarr
 
 def content_marginals(kinds: list[int], parents: list[int], edges: list, looks: list) -> list[float]:
     """Each node's exact probability of being content: messages up the tree, then down."""
-    marked, certain = marked_parts(kinds, parents), certain_parts(kinds, parents)
-    off = [1.0 if c or k == NAMED else looks[0][k] for k, c in zip(kinds, certain, strict=True)]
-    on = [1.0 if c or k == NAMED else looks[1][k] for k, c in zip(kinds, certain, strict=True)]
+    marked = marked_parts(kinds, parents)  # there the look has no say
+    off = [1.0 if m else looks[0][k] for k, m in zip(kinds, marked, strict=True)]
+    on = [1.0 if m else looks[1][k] for k, m in zip(kinds, marked, strict=True)]
     between = [edges[marked[p]][child_marks(k)] for k, p in zip(kinds, parents, strict=True)]
     up_off, up_on = [1.0] * len(kinds), [1.0] * len(kinds)
     for i in range(len(kinds) - 1, 0, -1):
@@ -272,6 +307,7 @@ def content_marginals(kinds: list[int], parents: list[int], edges: list, looks:
 def extract(html: str | None, edges: list, looks: list) -> str:
     """The page's content texts, in order, with an empty line between them."""
     kinds, parents, texts = parse(html)
+    kinds = without_misleading_names(kinds, parents, texts)
     marginals = content_marginals(kinds, parents, edges, looks)
     return "\n\n".join(text for node, text in texts.items() if marginals[node] >= 0.5)
 

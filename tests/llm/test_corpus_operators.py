@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import hashlib
+import itertools
 import os
 import random
+import time
 from collections import Counter
 
 import numpy as np
@@ -204,6 +206,53 @@ def test_names_alone_do_not_drop_an_article():
     assert main_text.extract(f'<body><div class="social">{prose}</div></body>', *model).split("\n\n") == [line] * 8
 
 
+@pytest.fixture(scope="module")
+def page_model():
+    line = "The committee met on Tuesday to consider the plan in detail, and decided that it should go ahead this year."
+    marked = f"<body><nav><ul><li><a href=/>Home</a><li><a href=/b>News</a></ul></nav><article><h1>A title</h1><p>{line}</p><p>{line}</p></article><footer>Contact</footer>"
+    return [part.tolist() for part in main_text.potentials(list(main_text.count_labels([marked] * 50).items()))]
+
+
+@pytest.mark.parametrize("paragraphs", [1, 2, 8, 16])
+@pytest.mark.parametrize("name", ["id=comments", "class=advert", "class='left sidebar'", "class=related", "class=cookie-notice"])
+def test_page_furniture_is_dropped_however_much_prose_it_holds(page_model, name, paragraphs):
+    line = "The committee met on Tuesday to consider the plan in detail, and decided that it should go ahead this year."
+    other = "A reader says that this is not how it was at all, and that everybody who was there would tell you the same."
+    article, part = f"<h1>Title</h1>{f'<p>{line}</p>' * 5}", f"<div {name}>{f'<p>{other}</p>' * paragraphs}</div>"
+    for page in (
+        f"<body><article>{article}</article>{part}</body>",
+        f"<body><article>{article}{part}</article></body>",
+        f"<body><div>{article}</div>{part}</body>",
+        f"<body><div>{article}{part}</div></body>",
+        f"<body><div class=with-sidebar><article>{article}</article>{part}</div></body>",
+        f"<body><div class=with-sidebar><div>{article}</div>{part}</div></body>",
+    ):
+        assert main_text.extract(page, *page_model).split("\n\n") == ["Title", *[line] * 5], page[:60]
+
+
+def test_marginals_equal_those_of_all_labellings(page_model):
+    edges, looks = page_model
+    pages = ["<div><p>One.<a href=/>two</a></div><nav>x</nav>", "<article><h1>T</h1><div class=ad>b</div></article>y", "<ul><li>a<li>b</ul><p>c"]
+    for html in pages:
+        kinds, parents, _ = main_text.parse(html)
+        marked = main_text.marked_parts(kinds, parents)
+        sums = np.zeros((len(kinds), 2))
+        for labels in itertools.product((0, 1), repeat=len(kinds) - 1):
+            labels, weight = (0, *labels), 1.0
+            for i in range(1, len(kinds)):
+                weight *= edges[marked[parents[i]]][main_text.child_marks(kinds[i])][labels[parents[i]]][labels[i]]
+                weight *= 1 if marked[i] else looks[labels[i]][kinds[i]]
+            sums[np.arange(len(kinds)), labels] += weight
+        assert main_text.content_marginals(kinds, parents, edges, looks) == pytest.approx((sums[:, 1] / sums.sum(axis=1)).tolist())
+
+
+@pytest.mark.parametrize("piece", [" ", "\n", "a", "<x ", '<a b="', "<script ", "<div>", "</p>", "<!", "&amp", "a@", "|"])
+def test_hostile_pages_take_seconds(page_model, piece):
+    start = time.monotonic()
+    main_text.extract(f"<p>One.</p>{piece * (1_000_000 // len(piece))}", *page_model)
+    assert time.monotonic() - start < 10
+
+
 def test_drawings_formulas_and_objects_leave_the_text_around_them():
     def text(html):
         return " ".join(main_text.parse(html)[2].values())
