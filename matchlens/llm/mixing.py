@@ -40,7 +40,7 @@ def topic_of(text: Column) -> Column:
     """A coarse topic by key words and layout: legal, contact, table or prose."""
     return (
         F.when(text.rlike("(?i)licen[sc]ed? under|copyright|all rights reserved"), "legal")
-        .when(text.rlike(r"[\w.+-]+@[\w-]+\.\w+"), "contact")
+        .when(text.rlike(r"(?<![\w.+-])[\w.+-]++@[\w-]++\.\w"), "contact")
         .when(text.rlike(r"\|[^|\n]*\|[^|\n]*\|"), "table")
         .otherwise("prose")
     )
@@ -123,6 +123,8 @@ def inclusion(documents: DataFrame, topic: Column, seed: int = 17, exponents: di
         F.col(id_col).alias("doc_id"), "source", "lang", topic.alias("topic"),
         F.coalesce(F.regexp_count(F.col(text_col), F.lit(r"\S+")), F.lit(0)).cast("long").alias("tokens"),
     )
+    # Texts are read once; what follows needs only their cells and sizes.
+    sized = stored(sized, f"{run_folder(documents.sparkSession, 'mixture')}/sizes")
     cells = checkpointed(
         sized.where("tokens > 0").groupBy("source", "lang", "topic").agg(F.sum("tokens").alias("tokens"))
     )

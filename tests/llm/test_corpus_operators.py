@@ -355,3 +355,11 @@ def test_pages_without_values(spark, scratch):
     assert sorted((r.record_type, r.payload_bytes) for r in records) == [("response", 0)] + [("response", 2100)] * 3
     found = main_text.main_texts(pages, main_text.train(pages)).collect()
     assert sorted(r.page_id or 0 for r in found) == [0, 0, 1, 1]
+
+
+def test_long_unbroken_texts_take_seconds(spark):
+    texts = {i: piece * 1_000_000 for i, piece in enumerate((" ", "\n", "a", "|", "a@"), 1)} | {6: "write to me.too+x@host.org now", 7: "no@host"}
+    start = time.monotonic()
+    found = mixing.inclusion(table(spark, texts), mixing.topic_of(F.col("text"))).collect()
+    assert time.monotonic() - start < 60
+    assert {r.doc_id for r in found if r.topic == "contact"} == {6}
