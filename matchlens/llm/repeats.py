@@ -162,8 +162,11 @@ TYPES = {"first": "<u8", "rest": "<u4", "doc": "<i8", "place": "<i4"}
 
 
 def sent(home: int, parts: int, entries: dict[str, np.ndarray]) -> pa.Table:
-    """Entries as rows for the tasks that order them, by their leading digit."""
-    part = ((entries["first"] >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int64)
+    """Entries as rows for the tasks that order them, by their leading digit.
+
+    The smallest of many hashes is mostly a small number, so it is mixed again to deal entries evenly.
+    """
+    part = ((mixed(entries["first"]) >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int64)
     rows = [{"part": p, "home": home} | cells for p, cells in packed(entries, part, TYPES)]
     kinds = [("part", pa.int64()), ("home", pa.int64()), *((name, pa.binary()) for name in TYPES)]
     return pa.Table.from_pylist(rows, schema=pa.schema(kinds))
