@@ -1,11 +1,11 @@
 """Exact deduplication with an extendible-hash index kept on shared files.
 
-Every distinct text is one entry of the index, keyed by a 64-bit hash of its
-bytes.  A directory of hash prefixes doubles until no bucket holds more than
-``bucket_rows`` entries, so one owner task can hold any bucket.  Entries whose
-keys collide form a chain in their bucket and are told apart by their bytes.
-Copies are combined inside the reading tasks first, so a text that makes up a
-third of the corpus is one entry per task, not a hot key.
+Texts are keyed by a 64-bit hash of their bytes.  A directory of key prefixes is
+doubled until no bucket holds more than ``bucket_rows`` distinct keys.  Documents are
+then routed to their bucket, and copies are found there: rows with one key form a
+chain, in which texts are compared byte by byte.  Copies are combined inside the
+reading tasks first, so a text that makes up a third of the corpus is one row per
+task, not a hot key.  Later lookups go through the directory to the same buckets.
 
 Null text counts as empty; empty texts are copies of each other.  A row without
 an id cannot be told apart from another such row and always stays.  Different
@@ -15,68 +15,82 @@ empty result.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchlens.sources.tables import read_table, run_folder
+from matchlens.sources.tables import read_table, run_folder, stored
 
 KEY_BITS = 64
-#: Name of the working column that holds a text's digest beside a table's own columns.
-DIGEST = "digest_of_the_whole_text"
+#: Bits of a key that the directory can tell apart: it never has more than 65,536 slots and is broadcast.
+MAX_DEPTH = 16
+#: Name of the working column that holds a text's place in the index beside a table's own columns.
+PLACE = "place_in_the_index_of_texts"
 
 
-def bucket_directory(keys: DataFrame, bucket_rows: int, max_depth: int) -> DataFrame:
-    """The directory: ``slot`` (the first ``max_depth`` bits of a key) to ``bucket``.
+class TextIndex(NamedTuple):
+    """``entries``: ``bucket``, ``key``, ``digest`` (SHA-256), ``keep_id`` (largest id with that text) and ``group_size``.
 
-    A bucket is named by its bits and depth; it is the shortest prefix of a slot
-    with at most ``bucket_rows`` of the keys, or the whole slot at ``max_depth``.
-    There are at most ``2 ** max_depth`` slots, whatever the number of keys.
+    ``directory``: the ``bucket`` of every ``slot``, which is the first ``MAX_DEPTH`` bits of a key.
     """
-    slots = keys.groupBy(slot_of("key", max_depth).alias("slot")).agg(F.count("*").alias("n"))
-    depths = slots.withColumn("depth", F.explode(F.sequence(F.lit(0), F.lit(max_depth))))
-    depths = depths.withColumn("prefix", F.expr(f"shiftrightunsigned(slot, {max_depth} - depth)"))
-    full = depths.groupBy("depth", "prefix").agg(F.sum("n").alias("n"))
-    fits = full.where((F.col("n") <= bucket_rows) | (F.col("depth") == max_depth)).drop("n")
-    depth = F.min(F.struct("depth", "prefix"))
-    return depths.drop("n").join(F.broadcast(fits), ["depth", "prefix"]).groupBy("slot").agg(depth.alias("bucket"))
 
+    entries: DataFrame
+    directory: DataFrame
 
-def slot_of(key: str, depth: int):
-    return F.expr(f"shiftrightunsigned({key}, {KEY_BITS - depth})")
 
+def bucket_directory(keys: DataFrame, bucket_rows: int) -> DataFrame:
+    """``slot`` to ``bucket``, for the slots that have keys.
 
-def index_texts(
-    documents: DataFrame, folder: str, id_col: str = "doc_id", text_col: str = "text",
-    bucket_rows: int = 4096, max_depth: int = 16,
-) -> DataFrame:
-    """Write the index of all distinct texts under ``folder`` and return it.
-
-    Columns: ``bucket`` (depth and prefix), ``key``, ``digest`` (SHA-256 of the
-    text), ``keep_id`` (largest id with that text) and ``group_size``.  Each
-    bucket lies in one file, ordered by key.
+    A bucket is named by its depth and bits; it is the shortest prefix of a slot that
+    at most ``bucket_rows`` of the distinct ``keys`` share.  Where so many keys would
+    need more slots than there are, buckets hold up to four times a slot's mean instead.
     """
-    spark = documents.sparkSession
-    text = F.coalesce(F.col(text_col), F.lit(""))
-    keyed = documents.select(F.col(id_col).alias("id"), text.alias("text")).withColumn("key", F.xxhash64("text"))
-    # Grouping by key and text compares the bytes of texts whose keys collide.
-    chains = keyed.groupBy("key", "text").agg(F.max("id").alias("keep_id"), F.count("*").alias("group_size"))
-    entries = chains.select("key", F.unhex(F.sha2("text", 256)).alias("digest"), "keep_id", "group_size")
-    entries.write.parquet(f"{folder}/entries")
-    entries = spark.read.schema(entries.schema).parquet(f"{folder}/entries")
-    directory = bucket_directory(entries, bucket_rows, max_depth)
-    placed = entries.withColumn("slot", slot_of("key", max_depth)).join(F.broadcast(directory), "slot").drop("slot")
-    placed.repartition("bucket").sortWithinPartitions("bucket", "key").write.parquet(f"{folder}/buckets")
-    return spark.read.schema(placed.schema).parquet(f"{folder}/buckets")
-
-
-def find_copies(documents: DataFrame, index: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Look every document up in the index: one row per document, dropped ones too."""
+    slots = keys.distinct().groupBy(slot_of("key").alias("slot")).agg(F.count("*").alias("n"))
+    room = slots.agg(F.greatest(F.lit(bucket_rows), F.sum("n") * 4 / 2**MAX_DEPTH)).scalar()
+    depths = slots.withColumn("depth", F.explode(F.sequence(F.lit(0), F.lit(MAX_DEPTH))))
+    depths = depths.withColumn("prefix", F.expr(f"shiftrightunsigned(slot, {MAX_DEPTH} - depth)"))
+    full = depths.groupBy("depth", "prefix").agg(F.sum("n").alias("n"))
+    fits = full.where((F.col("n") <= room) | (F.col("depth") == MAX_DEPTH)).drop("n")
+    return depths.drop("n").join(fits, ["depth", "prefix"]).groupBy("slot").agg(F.min(F.struct("depth", "prefix")).alias("bucket"))
+
+
+def slot_of(key: str) -> Column:
+    return F.expr(f"shiftrightunsigned({key}, {KEY_BITS - MAX_DEPTH})")
+
+
+def routed(rows: DataFrame, directory: DataFrame) -> DataFrame:
+    """Add each row's ``bucket`` by its ``key``."""
+    return rows.withColumn("slot", slot_of("key")).join(F.broadcast(directory), "slot").drop("slot")
+
+
+def keyed_texts(documents: DataFrame, id_col: str, text_col: str) -> DataFrame:
     text = F.coalesce(F.col(text_col), F.lit(""))
-    probes = documents.select(
-        F.col(id_col).alias("doc_id"), F.xxhash64(text).alias("key"), F.unhex(F.sha2(text, 256)).alias("digest")
-    )
-    found = probes.join(index.drop("bucket"), ["key", "digest"])
-    return found.select(
+    return documents.select(F.col(id_col).alias("id"), text.alias("text"), F.xxhash64(text).alias("key"))
+
+
+def digest_of(text: Column | str) -> Column:
+    return F.unhex(F.sha2(text, 256))
+
+
+def index_texts(
+    documents: DataFrame, folder: str, id_col: str = "doc_id", text_col: str = "text", bucket_rows: int = 4096
+) -> TextIndex:
+    """Write the index of all distinct texts under ``folder``; each bucket lies in one file, ordered by key."""
+    keyed = keyed_texts(documents, id_col, text_col)
+    directory = stored(bucket_directory(keyed.select("key"), bucket_rows), f"{folder}/directory")
+    # Within a bucket, rows of one key are a chain, and equal texts of a chain are copies.
+    copies = routed(keyed, directory).groupBy("bucket", "key", "text").agg(F.max("id").alias("keep_id"), F.count("*").alias("group_size"))
+    entries = copies.select("bucket", "key", digest_of("text").alias("digest"), "keep_id", "group_size")
+    owned = entries.repartition("bucket").sortWithinPartitions("bucket", "key")
+    return TextIndex(stored(owned, f"{folder}/buckets"), directory)
+
+
+def find_copies(documents: DataFrame, index: TextIndex, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Look every document up in its bucket: one row per document, dropped ones too."""
+    keyed = keyed_texts(documents, id_col, text_col)
+    probes = routed(keyed.select(F.col("id").alias("doc_id"), "key", digest_of("text").alias("digest")), index.directory)
+    return probes.join(index.entries, ["bucket", "key", "digest"]).select(
         "doc_id", "keep_id", "group_size",
         (F.col("doc_id").isNull() | (F.col("doc_id") == F.col("keep_id"))).alias("kept"),
         F.lower(F.hex("digest")).alias("text_sha256"),
@@ -89,11 +103,12 @@ def drop_copies(documents: DataFrame, folder: str, id_col: str = "doc_id", text_
     If that row is repeated, one of its repeats stays.
     """
     index = index_texts(documents, folder, id_col, text_col)
-    kept = index.select(F.col("keep_id").alias(id_col), F.col("digest").alias(DIGEST))
+    kept = index.entries.select(F.col("keep_id").alias(id_col), F.struct("key", "digest").alias(PLACE))
     text = F.coalesce(F.col(text_col), F.lit(""))
-    named = documents.where(F.col(id_col).isNotNull()).withColumn(DIGEST, F.unhex(F.sha2(text, 256)))
-    # The join has gathered rows by id and digest, so repeats are found without another shuffle.
-    distinct = named.join(kept, [id_col, DIGEST], "left_semi").dropDuplicates([id_col, DIGEST])
+    place = F.struct(F.xxhash64(text).alias("key"), digest_of(text).alias("digest"))
+    named = documents.where(F.col(id_col).isNotNull()).withColumn(PLACE, place)
+    # The join has gathered rows by id and place, so repeats are found without another shuffle.
+    distinct = named.join(kept, [id_col, PLACE], "left_semi").dropDuplicates([id_col, PLACE])
     return distinct.select(*documents.columns).union(documents.where(F.col(id_col).isNull()))
 
 
