@@ -3,7 +3,8 @@
 A document's tokens (with an end token) are cut into full sequences and then
 into pieces whose lengths are the binary digits of the rest, longest first.
 Each piece is a sequence of its own, so no sequence crosses documents and none
-needs padding: batches are drawn from one bucket of equal lengths at a time.
+needs padding.  Sequences are written in buckets of equal length, each a folder of its
+own, from which batches are drawn.
 
 Null text counts as empty and gives one piece, the end token.  Repeated rows
 are packed once each.  Texts are read whole, however long.  An empty table
@@ -22,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchlens.sources.tables import read_table
+from matchlens.sources.tables import read_table, run_folder
 
 END_ID = 0
 PIECES = "doc_id long, start long, length long, doc_tokens long, ids binary"
@@ -70,8 +71,7 @@ def piece_lengths(n: int, longest: int) -> list[int]:
 def pack(documents: DataFrame, tokenizer: str, longest: int = 1024, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per sequence: ``doc_id``, ``start``, ``length``, ``doc_tokens``, ``ids``, ``sequence_id``.
 
-    ``ids`` holds little-endian unsigned 32-bit token ids.  ``length`` is the
-    bucket to batch by; write with ``partitionBy("length")`` to lay buckets out.
+    ``ids`` holds little-endian unsigned 32-bit token ids.
     """
     if longest & (longest - 1):
         raise ValueError("the longest sequence must be a power of two")
@@ -98,10 +98,20 @@ def pack(documents: DataFrame, tokenizer: str, longest: int = 1024, id_col: str
     return texts.mapInArrow(cut, PIECES).withColumn("sequence_id", F.monotonically_increasing_id())
 
 
+def write_buckets(sequences: DataFrame, folder: str) -> DataFrame:
+    """Write the sequences under ``folder`` in one bucket per length, as ``length=<n>``, and read them back.
+
+    Every task adds a file to each of the few buckets, so the bucket of full sequences,
+    which holds most tokens, is spread over as many files and nothing is shuffled.
+    """
+    sequences.write.partitionBy("length").parquet(folder)
+    return sequences.sparkSession.read.schema(sequences.schema).parquet(folder).select(*sequences.columns)
+
+
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Where every piece of every document lies, with a checksum of its token ids."""
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    pieces = pack(read_table(spark, tables_dir, "documents"), tokenizer)
+    pieces = write_buckets(pack(read_table(spark, tables_dir, "documents"), tokenizer), run_folder(spark, "sequences"))
     return pieces.select(
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id",
         F.lit(0).cast("long").alias("offset"),

@@ -59,6 +59,14 @@ def test_exact_copies(spark, scratch, texts):
     assert {r.doc_id for r in kept.collect()} == {max(g) for g in groups.values()}
 
 
+def test_the_directory_doubles_until_buckets_fit(spark, scratch):
+    documents = table(spark, {i: f"text {i}" for i in range(1000)})
+    index = exact_dedup.index_texts(documents, scratch, bucket_rows=10)
+    sizes = index.entries.groupBy("bucket").count().collect()
+    assert sum(r["count"] for r in sizes) == 1000 and max(r["count"] for r in sizes) <= 10
+    assert len({r.bucket.depth for r in sizes}) > 1
+
+
 def test_repeated_passages(spark, texts):
     seen, expected = set(), {}
     for i in sorted(texts):
@@ -108,12 +116,14 @@ def test_components_of_a_long_chain(spark):
     assert found == {i: 0 for i in range(41)} | {100: 100, 101: 100}
 
 
-def test_packing_round_trip(spark, texts):
+def test_packing_round_trip(spark, scratch, texts):
     from tokenizers import Tokenizer
 
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     tokenizer, pieces = Tokenizer.from_file(path), {}
-    rows = packing.pack(table(spark, texts), path, longest=64).collect()
+    packed = packing.write_buckets(packing.pack(table(spark, texts), path, longest=64), f"{scratch}/buckets")
+    rows = packed.collect()
+    assert {f"length={r.length}" for r in rows} == {name for name in os.listdir(f"{scratch}/buckets") if "=" in name}
     for r in sorted(rows, key=lambda r: (r.doc_id, r.start)):
         ids = np.frombuffer(r.ids, "<u4").tolist()
         assert len(ids) == r.length <= 64 and r.length & (r.length - 1) == 0 and r.start == len(pieces.get(r.doc_id, []))
