@@ -52,10 +52,8 @@ def games(
 
     ``columns`` maps output names to expressions over a matches row; plain
     names are header fields of ``info``.  Copies of a game carry the same
-    document, so the dedup groups on all projected columns: a hash
-    aggregation with no aggregate functions, which combines copies map-side
-    and keeps the plan deterministic (so Spark can reuse the exchange when
-    several branches of one job read the same games).
+    document, so one of them is kept per ``game_id``; copies are combined
+    inside the reading tasks first.
     """
     if not isinstance(columns, dict):
         columns = {c: _info(c) for c in columns}
@@ -234,10 +232,15 @@ def season_matches(matches: DataFrame, start_ms: int = C.SEASON_START_MS) -> Dat
 
 
 def distinct_matches(matches: DataFrame) -> DataFrame:
-    """Stored rows with whole-row repeats removed (every column, nested ones included)."""
-    return matches.distinct().select(
-        "match_id", "corpus", "seed_puuid", "collected_at", _info("game_id").alias("game_id")
-    )
+    """Stored rows with whole-row repeats removed (every column, nested ones included).
+
+    Rows are compared by their returned columns and a SHA-256 digest of the others,
+    so documents aren't moved.
+    """
+    named = ["match_id", "corpus", "seed_puuid", "collected_at"]
+    others = F.to_json(F.struct(*[c for c in matches.columns if c not in named]), {"ignoreNullFields": "false"})
+    rows = matches.select(*named, _info("game_id").alias("game_id"), F.unhex(F.sha2(others, 256)).alias("_digest"))
+    return rows.distinct().drop("_digest")
 
 
 def merged_corpora(matches: DataFrame) -> DataFrame:

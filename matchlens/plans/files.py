@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from matchlens.plans._common import matches, output_folder
 from matchlens.sources import flat_files as FF
 from matchlens.sources import wide_lines as W
-from matchlens.sources.tables import read_table, run_folder
+from matchlens.sources.tables import read_table, run_folder, stored
 
 
 def _split(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -20,20 +20,26 @@ def _split(spark: SparkSession, tables_dir: str) -> DataFrame:
 def import_wide_match_lines(spark: SparkSession, tables_dir: str, output_root: str | None = None) -> DataFrame:
     """Load legacy flat lines: reject malformed ones, store accepted games as typed nested matches.
 
-    Writes the rejects table (shard, line_no) and the accepted games as
-    nested match documents; returns one row per game from its first
-    (shard, line_no).
+    Writes three tables: ``rejects`` and ``accepted`` hold every line once (shard,
+    line_no, line), those that name no game included; ``matches`` holds the
+    accepted games as nested documents.  Returns one row per game from its
+    first (shard, line_no).
+
+    The first line of each game is chosen on narrow rows.  Full lines are moved
+    once, to be told whether they were chosen and to lose their repeats.
     """
     root = output_root or run_folder(spark, "wide_match_import")
-    split = _split(spark, tables_dir)
-    split.where(~F.col("accepted")).select("shard", "line_no", "line").write.mode("overwrite").parquet(f"{root}/rejects")
-    docs = W.to_stored_matches(split)
-    first = docs.where(F.col("info.game_id").isNotNull()).groupBy(F.col("info.game_id").alias("game_id")).agg(
-        F.min(F.struct("shard", "line_no", "match_id", "corpus", "seed_puuid", "collected_at", "participant_ids", "info")).alias("m")
-    )
-    stored = first.select("m.*")
-    stored.write.mode("overwrite").parquet(f"{root}/matches")
-    loaded = spark.read.parquet(f"{root}/matches")
+    lines = read_table(spark, tables_dir, "wide_match_lines").select("shard", "line_no", "line")
+    split = W.split_lines(lines)
+    place = ["shard", "line_no"]
+    rejects = split.where(~F.col("accepted")).select("shard", "line_no", "line").dropDuplicates(place)
+    rejects.write.mode("overwrite").parquet(f"{root}/rejects")
+    games = split.where("accepted").select(*place, W.header_columns()[2]).where("game_id IS NOT NULL")
+    chosen = games.groupBy("game_id").agg(F.min(F.struct(*place)).alias("first")).select("first.*", F.lit(True).alias("chosen"))
+    accepted = split.where("accepted").select(*place, "line").join(chosen, place, "left").dropDuplicates(place)
+    accepted = stored(accepted, f"{root}/accepted")
+    docs = W.to_stored_matches(W.split_lines(accepted.where("chosen")))
+    loaded = stored(docs, f"{root}/matches")
     return loaded.select(
         F.col("info.game_id").alias("game_id"),
         "shard",
@@ -87,10 +93,12 @@ def export_wide_match_shards(
     return lines
 
 
-def player_lines(spark: SparkSession, tables_dir: str, output_root: str | None = None) -> DataFrame:
-    """One 85-field ',' line per player per game; written as per-player history files."""
+def player_lines(
+    spark: SparkSession, tables_dir: str, output_root: str | None = None, players: DataFrame | None = None
+) -> DataFrame:
+    """One 85-field ',' line per player per game, of all players or those in ``players``; written as per-player history files."""
     root = output_root or run_folder(spark, "player_histories")
-    FF.player_lines(matches(spark, tables_dir)).write.mode("overwrite").parquet(f"{root}/table")
+    FF.player_lines(matches(spark, tables_dir), players).write.mode("overwrite").parquet(f"{root}/table")
     lines = spark.read.parquet(f"{root}/table")
     FF.write_player_histories(lines, f"{root}/histories")
     return lines

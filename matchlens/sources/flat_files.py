@@ -9,6 +9,7 @@ from pyspark.sql import types as T
 from matchlens import catalog as C
 from matchlens.functions import derived as D
 from matchlens.functions.text import format_field
+from matchlens.sources.report_store import player_bucket
 
 PLAYER_LINE_WIDTH = 6 + 2 * len(C.TEAM_FIELDS) + len(C.PARTICIPANT_FIELDS)  # 85
 
@@ -59,8 +60,11 @@ def write_match_shards(lines: DataFrame, path: str, max_lines_per_file: int = 10
     )
 
 
-def player_lines(matches: DataFrame) -> DataFrame:
-    """One 85-field ',' line per distinct game and participant: header, both teams, the player's fields."""
+def player_lines(matches: DataFrame, players: DataFrame | None = None) -> DataFrame:
+    """One 85-field ',' line per distinct game and participant: header, both teams, the player's fields.
+
+    With ``players`` (``puuid``), only theirs.
+    """
     sep = ","
     games = (
         matches.select(F.col("info.game_id").alias("game_id"), "info")
@@ -70,6 +74,9 @@ def player_lines(matches: DataFrame) -> DataFrame:
     teams = [f for i in range(2) for f in _team_fields(F.get(F.col("info.teams"), i), sep)]
     head = F.concat_ws(sep, *_header_fields(sep), *teams)
     exploded = games.select("game_id", head.alias("_head"), F.posexplode("info.participants").alias("_pos", "_p"))
+    if players is not None:
+        chosen = players.select(F.col("puuid").alias("_chosen")).distinct()
+        exploded = exploded.join(chosen, F.col("_p.puuid") == F.col("_chosen"), "left_semi")
     line = F.concat_ws(sep, F.col("_head"), *_participant_fields(F.col("_p"), sep))
     return exploded.select(
         "game_id", (F.col("_pos") + 1).cast("int").alias("slot"), F.col("_p.puuid").alias("puuid"), line.alias("line")
@@ -79,6 +86,8 @@ def player_lines(matches: DataFrame) -> DataFrame:
 def write_player_histories(lines: DataFrame, path: str) -> None:
     """Write each player's lines as comma-separated history files, one folder per player id.
 
+    Player folders lie in a fixed number of bucket folders, so that one can be
+    listed and read without listing those of all players.
     Lines are rebalanced by player, so most players' histories land in one
     task and one file; adaptive execution splits the partition of a player
     with a very large history over several tasks (several files in the
@@ -86,10 +95,10 @@ def write_player_histories(lines: DataFrame, path: str) -> None:
     player id share Spark's folder for missing partition values.
     """
     (
-        lines.select("puuid", "line")
+        lines.select("puuid", "line", player_bucket().alias("bucket"))
         .hint("rebalance", "puuid")
         .write.mode("overwrite")
-        .partitionBy("puuid")
+        .partitionBy("bucket", "puuid")
         .text(path)
     )
 
@@ -109,9 +118,10 @@ def player_line_types() -> dict[str, T.DataType]:
     return types
 
 
-def read_player_lines(spark: SparkSession, path: str) -> DataFrame:
+def read_player_lines(spark: SparkSession, path: str, bucket: int | None = None) -> DataFrame:
     """Read player history files with the fixed 85-field schema and cast every field to its type.
 
+    With ``bucket`` (see ``player_bucket``), only the files of its players are listed and read.
     Quoted fields may span lines, so files are read whole (``multiLine``);
     history files are per player and small.
     """
@@ -123,7 +133,7 @@ def read_player_lines(spark: SparkSession, path: str) -> DataFrame:
         .option("multiLine", True)
         .option("mode", "PERMISSIVE")
         .option("recursiveFileLookup", True)
-        .csv(path)
+        .csv(path if bucket is None else f"{path}/bucket={bucket}")
     )
     cols = []
     for name, t in player_line_types().items():

@@ -1,14 +1,15 @@
 """Legacy flat match lines: ';'-separated fields under a fixed positional layout.
 
 ``v1/`` files were written without the queue field (643 fields), ``v2/``
-files with it (644).  Fields are split without quoting; empty text is null,
+files with it (644).  Legacy fields are split without quoting; shards that this
+library wrote are quoted and read back by ``read_match_shards``.  Empty text is null,
 unparsable numbers are null and booleans are read leniently (trimmed,
 case-insensitive ``true``/``false``, anything else null).
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -37,6 +38,20 @@ def split_lines(lines: DataFrame) -> DataFrame:
     )
 
 
+def read_match_shards(spark: SparkSession, path: str) -> DataFrame:
+    """The lines of exported match shards, split with their quoting, as ``split_lines`` gives them; with their ``corpus``.
+
+    Quoted fields may span lines, so every file is read whole.
+    """
+    names = [f"f{i}" for i in range(LAYOUT_WIDTH["v2/"])]
+    schema = T.StructType([*(T.StructField(n, T.StringType()) for n in names), T.StructField("corpus", T.StringType())])
+    reader = spark.read.schema(schema).option("sep", ";").option("quote", '"').option("escape", '"').option("multiLine", True)
+    return reader.csv(path).select(
+        "corpus", F.array(*names).alias("fields"), F.lit(True).alias("has_queue"), F.lit(True).alias("accepted"),
+        F.lit(None).cast("string").alias("shard"), F.lit(None).cast("int").alias("line_no"),
+    )
+
+
 def _typed(text: Column, data_type: T.DataType) -> Column:
     value = F.nullif(text, F.lit(""))
     if isinstance(data_type, T.BooleanType):
@@ -102,13 +117,13 @@ def participant_array(names: list[str] | None = None) -> Column:
 
 
 def to_stored_matches(split: DataFrame) -> DataFrame:
-    """Accepted lines as typed nested match documents (corpus from the shard's file name)."""
+    """Accepted lines as typed nested match documents (corpus as given, or from the shard's file name)."""
     info = F.struct(
         *header_columns(),
         F.array(team_struct(0), team_struct(1)).alias("teams"),
         participant_array().alias("participants"),
     )
-    corpus = F.regexp_extract(F.col("shard"), r"^v\d+/([a-z]+)_", 1)
+    corpus = F.col("corpus") if "corpus" in split.columns else F.regexp_extract(F.col("shard"), r"^v\d+/([a-z]+)_", 1)
     return split.where("accepted").select(
         F.concat_ws("_", F.upper(_typed(_field(ID_FIELDS + 4), T.StringType())), _typed(_field(ID_FIELDS + 2), T.StringType())).alias("match_id"),
         F.nullif(corpus, F.lit("")).alias("corpus"),

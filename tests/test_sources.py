@@ -16,11 +16,12 @@ from pyspark.sql import types as T
 from matchlens import catalog as C
 from matchlens.functions.derived import parse_bool
 from matchlens.operators import rosters as R
-from matchlens.plans import ingest
+from matchlens.plans import files, ingest
 from matchlens.sources import flat_files as FF
 from matchlens.sources import payloads as P
 from matchlens.sources import wide_lines as W
 from matchlens.sources.baseline_files import BASELINE_SCHEMAS, read_baseline, write_baseline
+from matchlens.sources.report_store import player_bucket
 from matchlens.sources.roster_files import read_roster, write_roster
 from matchlens.streaming import landing as L
 from tests.builders import match, matches_df, participant
@@ -67,6 +68,15 @@ def test_quarantine_reasons(spark):
     assert got == {"B": "http_status", "C": "unparsable", "D": "missing_field", "E": "participant_count", "F": "unparsable"}
 
 
+def test_bodies_are_one_complete_object(spark):
+    t, good = dt.datetime(2025, 1, 1), json.dumps(payload_body(1))
+    usable = [f"\n\t {good} \r\n", good[:-1] + ', "info2": 1, "info2": 2}', good[:-1] + ', "info": ' + json.dumps(payload_body(2)["info"]) + "}"]
+    unusable = [f"{good} trailing", f"{good}{good}", f"{good},{good}", f"{good}]", f"{good}],[", f"{good},", f"[{good}]", good[:-1], "", "null", "{}}"]
+    rows = [(str(i), "s", t, 200, body) for i, body in enumerate([*usable, *unusable])]
+    got = {int(r.match_id): r.reason for r in P.with_document(_payloads(spark, rows)).collect()}
+    assert got == {i: None if i < len(usable) else "unparsable" for i in range(len(rows))}
+
+
 def test_parsed_payload_matches_document(spark):
     t = dt.datetime(2025, 1, 1)
     body = payload_body(7, extraField={"ignored": True})
@@ -86,6 +96,16 @@ def test_stored_documents_round_trip_through_payloads(spark):
     assert stored["info"]["teams"] == expected["info"]["teams"]
 
 
+def test_tables_in_comments_and_scripts_are_no_tables(spark):
+    def table(name):
+        return f'<table class="lbx-players-table"><tr>{"<td>x</td>" * 4}<td>{name}   #TAG EUW1</td></tr></table>'
+
+    decoys = [f"<!-- {table('no')} -->", f"<script>const t = `{table('no')}`;</script>", f"<TEXTAREA>{table('no')}</textarea >", f"<style>/* {table('no')} */</style>"]
+    pages = [(i, "Ace", f'<p title="<!--">{decoy}{table("yes")}') for i, decoy in enumerate([*decoys, "".join(decoys), "<b title='<script>'>"])]
+    found = R.leaderboard_rows(spark.createDataFrame(pages, "page_id int, champion_name string, html string")).collect()
+    assert sorted((r.page_id, r.game_name) for r in found) == [(i, "yes") for i in range(len(pages))]
+
+
 def test_leaderboard_rows_and_top_three(spark):
     cell = "<td>x</td>" * 4
     rows = "".join(f"<tr>{cell}<td>\n  Some Name   #TAG{i} EUW1 &amp; </td></tr>" for i in range(4))
@@ -137,6 +157,30 @@ def test_wide_lines_layouts_and_rejects(spark):
     assert docs["v1/ladder_1.csv"]["info"]["queue_id"] is None
 
 
+def test_every_accepted_line_is_kept(spark, scratch):
+    nameless = match(12)
+    nameless["info"]["game_id"] = None
+    lines = [("v2/ladder_1.csv", 3, _wide_line(match(11), True)), ("v2/ladder_1.csv", 2, _wide_line(match(11), True))]
+    lines += [("v2/ladder_1.csv", 5, _wide_line(nameless, True)), ("v1/ladder_1.csv", 1, "too;short")]
+    spark.createDataFrame(lines * 2, "shard string, line_no int, line string").write.parquet(f"{scratch}/wide_match_lines.parquet")
+    found = files.import_wide_match_lines(spark, scratch, f"{scratch}/out").collect()
+    assert [(r.game_id, r.line_no) for r in found] == [(11, 2)]
+    kept = {name: sorted(r.line_no for r in spark.read.parquet(f"{scratch}/out/{name}").collect()) for name in ("accepted", "rejects", "matches")}
+    assert kept == {"accepted": [2, 3, 5], "rejects": [1], "matches": [2]}
+
+
+def test_quoted_shards_are_read_back(spark, scratch):
+    names = ["semi;colon", 'quo"te', "two\nlines", "plain", ""]
+    games = [match(20 + i, corpus=c, participants=[participant(s, riot_id_game_name=names[(s + i) % 5] or None) for s in range(1, 11)])
+             for i, c in enumerate(("ladder", "specialist", "ladder"))]
+    FF.write_match_shards(FF.wide_lines(matches_df(spark, games)), f"{scratch}/shards")
+    back = W.to_stored_matches(W.read_match_shards(spark, f"{scratch}/shards")).collect()
+    found = {r.info.game_id: r.asDict(recursive=True) for r in back}
+    for game in games:
+        own = found[game["info"]["game_id"]]
+        assert (own["corpus"], own["participant_ids"], own["info"]) == (game["corpus"], game["participant_ids"], game["info"])
+
+
 def test_wide_export_then_import_round_trip(spark):
     games = [match(20, participants=[participant(s, riot_id_game_name="semi;colon" if s == 1 else f"n{s}") for s in range(1, 11)]), match(21)]
     lines = FF.wide_lines(matches_df(spark, games)).collect()
@@ -158,6 +202,10 @@ def test_player_lines_round_trip(spark, scratch):
     assert len(got) == 10
     assert got[2].riot_id_game_name == 'He said "hi", twice'
     assert got[1].win is True and got[1].game_id == 30 and got[1].queue_id == 420
+    one = spark.createDataFrame([("player-2",), ("player-2",), ("nobody",)], "puuid string")
+    assert [r.slot for r in FF.player_lines(matches_df(spark, games), one).collect()] == [2]
+    bucket = one.select(player_bucket()).first()[0]
+    assert "player-2" in {r.puuid for r in FF.read_player_lines(spark, f"{scratch}/h", bucket).collect()} < {r.puuid for r in got.values()}
 
 
 def test_baseline_files_overwrite_and_read_back(spark, scratch):
