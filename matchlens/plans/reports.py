@@ -12,10 +12,13 @@ from matchlens import catalog as C
 from matchlens.operators import baselines as B
 from matchlens.operators import players as PL
 from matchlens.operators import reports as RP
+from matchlens.operators.rosters import find_accounts
 from matchlens.plans._common import matches
 from matchlens.plans.baselines import read_all_baselines, write_all_baselines
 from matchlens.plans.ingest import land_new_games
 from matchlens.plans.players import compared_profiles, player_highlights, shared_facts
+from matchlens.sources import flat_files as FF
+from matchlens.sources.report_store import replace_documents, write_documents
 from matchlens.sources.tables import read_table, run_folder, stored
 
 
@@ -163,23 +166,74 @@ def player_reports(spark: SparkSession, tables_dir: str, output_root: str | None
     read them back from their files; build each section; write the
     advice-prompt table and one JSON document per player; return (puuid,
     username, tag, report) read back from the written table.
+
+    ``output_root`` then holds ``baselines`` and ``report_documents``, a store that
+    ``refresh_player_reports`` and ``requested_reports`` can go on with.
     """
     root = output_root or run_folder(spark, "player_reports")
     facts = shared_facts(spark, tables_dir, REPORT_FIELDS)
     base = write_all_baselines(spark, B.valid_rows(facts), f"{root}/baselines")
     reports, _ = report_parts(spark, tables_dir, PL.supported_rows(facts), base, root)
-    reports.select("report").write.mode("overwrite").text(f"{root}/report_documents")
+    write_documents(reports, f"{root}/report_documents")
+    return reports
+
+
+def requested_reports(
+    spark: SparkSession, tables_dir: str, players: DataFrame, published_root: str | None = None, work_root: str | None = None
+) -> DataFrame:
+    """The reports (puuid, username, tag, report) of exactly the players in ``players``.
+
+    They equal those of ``player_reports``: baselines are the ones published under
+    ``published_root``, or else new ones of all stored games.  Only the players' own
+    documents are written, into the store there, and their advice prompts under ``work_root``.
+    """
+    run = work_root or run_folder(spark, "requested_reports")
+    if published_root is None:
+        published_root = run
+        facts = stored(B.baseline_facts(matches(spark, tables_dir)), f"{run}/baseline_facts")
+        write_all_baselines(spark, facts, f"{run}/baselines")
+    rows = PL.player_rows(matches(spark, tables_dir), REPORT_FIELDS, ["game_creation"])
+    rows = stored(rows.join(players.select("puuid").distinct(), "puuid", "left_semi"), f"{run}/player_rows")
+    base = read_all_baselines(spark, f"{published_root}/baselines")
+    reports, _ = report_parts(spark, tables_dir, rows, base, run)
+    replace_documents(reports, f"{published_root}/report_documents", run)
     return reports
 
 
+def answer_report_requests(
+    spark: SparkSession, tables_dir: str, requests: DataFrame, published_root: str | None = None, work_root: str | None = None
+) -> DataFrame:
+    """Answer requests by player name and tag: one row per request and account found.
+
+    ``requests`` has ``game_name`` and ``tag_line``; equal requests are answered once.
+    ``outcome`` is ``not_found`` (no such account), ``no_games`` (none in the ranked and
+    draft queues) or ``reported``.  The players' reports, prompts and history files are
+    written, nobody else's; ``history_lines`` counts a player's games in the files.
+    """
+    run = work_root or run_folder(spark, "report_requests")
+    found = stored(find_accounts(requests, read_table(spark, tables_dir, "accounts")), f"{run}/requests")
+    players = found.where("puuid IS NOT NULL").select("puuid").distinct()
+    reports = requested_reports(spark, tables_dir, players, published_root, f"{run}/reports")
+    lines = stored(FF.player_lines(matches(spark, tables_dir), players), f"{run}/history_lines")
+    FF.write_player_histories(lines, f"{run}/histories")
+    counts = lines.groupBy("puuid").agg(F.count("*").alias("history_lines"))
+    known = F.col("puuid").isNotNull()
+    outcome = F.when(~known, "not_found").when(F.col("report").isNull(), "no_games").otherwise("reported")
+    return found.join(counts, "puuid", "left").join(reports, "puuid", "left").select(
+        "game_name", "tag_line", "puuid", outcome.alias("outcome"),
+        F.when(known, F.coalesce("history_lines", F.lit(0))).alias("history_lines"), "username", "tag", "report",
+    )
+
+
 def refresh_player_reports(
-    spark: SparkSession, tables_dir: str, work_root: str | None = None, baselines_root: str | None = None
+    spark: SparkSession, tables_dir: str, work_root: str | None = None, published_root: str | None = None
 ) -> DataFrame:
     """Land new matches and rebuild the reports of exactly the players who took part in them.
 
-    Reports are set against the published baselines under ``baselines_root``;
-    without it, baselines of the games stored before are published first.
-    Only the affected players' documents are replaced.  A run under the same
+    ``published_root`` is the folder that a run of ``player_reports`` wrote: its
+    baselines are used, and the affected players' documents are replaced in its store.
+    Without it, baselines of the games stored before are published first and
+    documents go to a store under ``work_root``.  A run under the same
     ``work_root`` goes on after the last landing whose reports were finished,
     so one that stopped halfway is made up for.
     """
@@ -187,11 +241,11 @@ def refresh_player_reports(
     run = run_folder(spark, "refresh")
     finished = _finished_batches(spark, f"{root}/finished")
     before, new = land_new_games(spark, tables_dir, root, finished)
-    if baselines_root is None:
+    if published_root is None:
         facts = stored(B.baseline_facts(before), f"{run}/baseline_facts")
         base = write_all_baselines(spark, facts, f"{run}/baselines")
     else:
-        base = read_all_baselines(spark, baselines_root)
+        base = read_all_baselines(spark, f"{published_root}/baselines")
 
     affected = PL.player_rows(new).select("puuid").distinct()
     new_ids = new.select(F.col("info.game_id").alias("game_id"), F.lit(True).alias("is_new"))
@@ -200,9 +254,7 @@ def refresh_player_reports(
     rows = stored(rows.join(new_ids, "game_id", "left"), f"{run}/player_rows")
     reports, highlights = report_parts(spark, tables_dir, rows, base, run)
 
-    reports.select("puuid", "report").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
-        "puuid"
-    ).text(f"{root}/report_documents")
+    replace_documents(reports, f"{published_root or root}/report_documents", run)
     new.select("batch_id").distinct().write.mode("append").parquet(f"{root}/finished")
     counts = rows.groupBy("puuid").agg(
         F.count_distinct(F.when(F.col("is_new"), F.col("game_id"))).alias("new_games"),

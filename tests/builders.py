@@ -85,3 +85,24 @@ def match(
 
 def matches_df(spark, rows: list[dict]):
     return spark.createDataFrame(rows, C.MATCH_SCHEMA)
+
+
+def write_games_of_ace(spark, folder: str) -> None:
+    """Write the tables of seven invented games to ``folder``; champion Ace is only played TOP.  Kills of its winners: 10, 4, 4, 4, 0; of its losers: 1, 3."""
+    games = []
+    for i, (player, kills, slot) in enumerate(
+        [("high", 10, 1), ("a", 4, 1), ("b", 4, 1), ("c", 4, 1), ("low", 0, 1), ("high", 1, 6), ("d", 3, 6)]
+    ):
+        parts = [participant(s, puuid=f"other-{i}-{s}") for s in range(1, 11)]
+        parts[slot - 1] = participant(slot, puuid=player, champion_name="Ace", kills=kills)
+        games.append(match(i, participants=parts))
+    matches_df(spark, games).write.parquet(f"{folder}/matches.parquet")
+    entry = "array<struct<queue_type:string,tier:string,rank:string,league_points:int,wins:int,losses:int>>"
+    now = dt.datetime(2025, 6, 1)
+    spark.createDataFrame(
+        [("high", now, [("RANKED_SOLO_5x5", "GOLD", "II", 10, 5, 4)])], f"puuid string, fetched_at timestamp, entries {entry}"
+    ).write.parquet(f"{folder}/rank_entries.parquet")
+    # Invented advice text.
+    spark.createDataFrame([("high", now, "- Ward more")], "puuid string, created_at timestamp, text string").write.parquet(
+        f"{folder}/advice_texts.parquet"
+    )

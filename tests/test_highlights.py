@@ -2,37 +2,20 @@
 
 from __future__ import annotations
 
-import datetime as dt
 import json
 
 import pytest
 
 from matchlens.plans import ingest, players, reports, rosters, tiers
+from matchlens.sources.report_store import read_documents
 from matchlens.sources.tables import read_table
-from tests.builders import match, matches_df, participant
+from tests.builders import write_games_of_ace
 
 
 @pytest.fixture(scope="module")
 def tables(spark, tmp_path_factory):
-    """Champion Ace is only played TOP.  Kills of its winners: 10, 4, 4, 4, 0; of its losers: 1, 3."""
     folder = str(tmp_path_factory.mktemp("tables"))
-    games = []
-    for i, (player, kills, slot) in enumerate(
-        [("high", 10, 1), ("a", 4, 1), ("b", 4, 1), ("c", 4, 1), ("low", 0, 1), ("high", 1, 6), ("d", 3, 6)]
-    ):
-        parts = [participant(s, puuid=f"other-{i}-{s}") for s in range(1, 11)]
-        parts[slot - 1] = participant(slot, puuid=player, champion_name="Ace", kills=kills)
-        games.append(match(i, participants=parts))
-    matches_df(spark, games).write.parquet(f"{folder}/matches.parquet")
-    entry = "array<struct<queue_type:string,tier:string,rank:string,league_points:int,wins:int,losses:int>>"
-    now = dt.datetime(2025, 6, 1)
-    spark.createDataFrame(
-        [("high", now, [("RANKED_SOLO_5x5", "GOLD", "II", 10, 5, 4)])], f"puuid string, fetched_at timestamp, entries {entry}"
-    ).write.parquet(f"{folder}/rank_entries.parquet")
-    # Invented advice text.
-    spark.createDataFrame([("high", now, "- Ward more")], "puuid string, created_at timestamp, text string").write.parquet(
-        f"{folder}/advice_texts.parquet"
-    )
+    write_games_of_ace(spark, folder)
     return folder
 
 
@@ -112,6 +95,17 @@ def test_refreshed_reports(spark, sf001, scratch):
     assert reports.refresh_player_reports(spark, sf001, f"{scratch}/refresh").count() == 0
 
 
+def test_a_refresh_replaces_documents_in_the_store_of_all_reports(spark, sf001, scratch):
+    def documents():
+        return {r.puuid: r.report for r in read_documents(spark, f"{scratch}/published/report_documents").collect()}
+
+    reports.player_reports(spark, sf001, f"{scratch}/published")
+    before = documents()
+    fresh = {r.puuid: r.report for r in reports.refresh_player_reports(spark, sf001, f"{scratch}/work", f"{scratch}/published").collect()}
+    assert documents() == before | fresh
+    assert any(before.get(p) != report for p, report in fresh.items())
+
+
 def test_specialist_games_follow_the_roster(spark, sf001, scratch):
     rows = rosters.export_specialist_games(spark, sf001, scratch).collect()
     roster = {(r.champion_name, r.puuid) for r in rosters.specialist_roster(spark, sf001).collect()}
