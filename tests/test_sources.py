@@ -8,6 +8,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 import os
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -24,6 +25,7 @@ from matchlens.sources.baseline_files import BASELINE_SCHEMAS, read_baseline, wr
 from matchlens.sources.report_store import player_bucket
 from matchlens.sources.roster_files import read_roster, write_roster
 from matchlens.streaming import landing as L
+from matchlens.streaming.game_index import GameIndex
 from tests.builders import match, matches_df, participant
 
 
@@ -239,7 +241,7 @@ def test_landing_is_idempotent_across_restarts(spark, scratch):
         ("EUW1_300", "s1", t, 503, None),
     ]
     _payloads(spark, first).write.parquet(f"{landing}/batch1")
-    store = L.MatchStore((base,), f"{scratch}/landed", f"{scratch}/q", f"{scratch}/failed")
+    store = L.MatchStore((base,), f"{scratch}/landed", f"{scratch}/q", f"{scratch}/failed", GameIndex(f"{scratch}/index"))
     ckpt = f"{scratch}/ckpt"
 
     def run():
@@ -255,6 +257,24 @@ def test_landing_is_idempotent_across_restarts(spark, scratch):
     assert run() == [(200, "s1"), (400, "s3")]
     failed = {r.match_id for r in spark.read.parquet(f"{scratch}/failed").collect()}
     assert failed == {"EUW1_300"}
+    # The later fetch of a landed game is not landed again, and games stored by others since are known.
+    assert sorted(r.game_id for r in L.landed_rows(spark, store).collect()) == [200, 400]
+    matches_df(spark, [match(500)]).write.mode("append").parquet(base)
+    _payloads(spark, [("EUW1_500", "s3", t, 200, json.dumps(payload_body(500)))]).write.parquet(f"{landing}/batch3")
+    assert run() == [(200, "s1"), (400, "s3")]
+
+
+def test_the_game_index_reads_only_the_buckets_it_needs(spark, scratch):
+    index, t = GameIndex(f"{scratch}/index"), dt.datetime(2025, 1, 1)
+    schema = "game_id long, landed_at timestamp"
+    first = spark.createDataFrame([(i, t) for i in range(1000)] + [(None, t)], schema)
+    for _ in range(2):  # the same batch again
+        assert index.without_known(first, 0).where("game_id IS NOT NULL").count() == 1000
+        index.add_batch(first, 0)
+    again = spark.createDataFrame([(1, t + dt.timedelta(1)), (2, t - dt.timedelta(1)), (2000, t)], schema)
+    found = index.without_known(again, 1)
+    assert sorted(r.game_id for r in found.collect()) == [2, 2000]
+    assert re.search(r"PartitionFilters: \[[^\]]*bucket#\d+ IN", found._jdf.queryExecution().toString())
 
 
 def test_landing_reads_folders_and_files_in_any_order(spark, scratch):
