@@ -52,7 +52,8 @@ def bucket_directory(keys: DataFrame, bucket_rows: int) -> DataFrame:
     depths = depths.withColumn("prefix", F.expr(f"shiftrightunsigned(slot, {MAX_DEPTH} - depth)"))
     full = depths.groupBy("depth", "prefix").agg(F.sum("n").alias("n"))
     fits = full.where((F.col("n") <= room) | (F.col("depth") == MAX_DEPTH)).drop("n")
-    return depths.drop("n").join(fits, ["depth", "prefix"]).groupBy("slot").agg(F.min(F.struct("depth", "prefix")).alias("bucket"))
+    # There are at most twice as many prefixes as slots.
+    return depths.drop("n").join(F.broadcast(fits), ["depth", "prefix"]).groupBy("slot").agg(F.min(F.struct("depth", "prefix")).alias("bucket"))
 
 
 def slot_of(key: str) -> Column:
