@@ -169,6 +169,9 @@ PER_MINUTE_METRICS = [camel(src) + PER_MINUTE_SUFFIX for src in PER_MINUTE_SOURC
 BASELINE_METRICS = [m for m, _ in PER_GAME_METRICS] + PER_MINUTE_METRICS
 PLAYER_METRICS = [m for m in BASELINE_METRICS if m != "totalPingsPerMins"]
 
+#: Metrics of a fight, which say something about a player in any position.
+COMBAT_METRICS = ["kda", "kills", "deaths", "assists"]
+
 KDA_SCALE = 1_000_000_000
 RATE_SCALE = 1_000
 

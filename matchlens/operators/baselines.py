@@ -70,9 +70,18 @@ def role_baseline(facts: DataFrame, exact: bool = True, metrics: Sequence[str] =
     )
 
 
-def champion_baseline(facts: DataFrame, exact: bool = True, metrics: Sequence[str] = C.BASELINE_METRICS) -> DataFrame:
-    """Profiles of the metrics by (champion, main position, win) over both corpora."""
-    prof = metric_profiles(specialist_facts(facts), ["champion_name", "individual_position", "win"], metrics, exact)
+def champion_baseline(
+    facts: DataFrame, exact: bool = True, metrics: Sequence[str] = C.BASELINE_METRICS, any_position: Sequence[str] = ()
+) -> DataFrame:
+    """Profiles of the metrics by (champion, main position, win) over both corpora.
+
+    Metrics named in ``any_position`` are exempt from the main-position rule: they
+    have rows for every position that the champion was played in.
+    """
+    keys = ["champion_name", "individual_position", "win"]
+    bound, exempt = ([m for m in metrics if (m in any_position) == free] for free in (False, True))
+    parts = [metric_profiles(rows, keys, part, exact) for rows, part in ((specialist_facts(facts), bound), (facts, exempt)) if part]
+    prof = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
     return prof.select(
         F.col("champion_name").alias("champion"),
         F.col("individual_position").alias("position"),

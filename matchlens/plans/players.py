@@ -12,7 +12,10 @@ from matchlens import catalog as C
 from matchlens.operators import baselines as B
 from matchlens.operators import matches as M
 from matchlens.operators import players as PL
+from matchlens.operators import sittings
+from matchlens.operators.cohorts import main_positions, ranked_or_draft
 from matchlens.operators.ordering import with_ordinal
+from matchlens.operators.standings import percentile_standings as percentile_standings_of
 from matchlens.plans._common import matches, output_folder
 from matchlens.sources.baseline_files import write_csv
 from matchlens.sources.tables import run_folder, stored
@@ -61,6 +64,28 @@ def player_highlights(spark: SparkSession, tables_dir: str) -> DataFrame:
     return PL.player_highlights(compared_profiles(spark, tables_dir))
 
 
+def off_role_highlights(spark: SparkSession, tables_dir: str, metrics: Sequence[str] = C.COMBAT_METRICS) -> DataFrame:
+    """Highlights of players who take a champion outside its main positions, on metrics that are exempt from that rule."""
+    facts = shared_facts(spark, tables_dir, C.metric_fields(metrics))
+    base = B.valid_rows(facts)
+    main = main_positions(base).select(F.col("champion_name").alias("champion"), F.col("individual_position").alias("position"))
+    profiles = PL.player_profiles(PL.supported_rows(facts), metrics=metrics).join(F.broadcast(main), ["champion", "position"], "left_anti")
+    champions = B.champion_baseline(base, metrics=metrics, any_position=metrics)
+    return PL.player_highlights(PL.compare_to_baseline(profiles, champions, B.role_baseline(base, metrics=metrics)))
+
+
+def percentile_standings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where each player's averages stand among all valid games of the same champion, position and outcome."""
+    facts = shared_facts(spark, tables_dir, C.METRIC_INPUT_FIELDS)
+    return percentile_standings_of(PL.player_profiles(PL.supported_rows(facts)), B.valid_rows(facts))
+
+
+def sitting_results(spark: SparkSession, tables_dir: str, pause_minutes: int = 60) -> DataFrame:
+    """Win percentage by the number of games played, and just lost in a row, in one sitting."""
+    rows = PL.player_rows(matches(spark, tables_dir), game_columns=["game_creation"])
+    return sittings.results(sittings.placed(ranked_or_draft(rows), pause_minutes))
+
+
 def player_multi_kills(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every player's mean multi-kills per champion, position and outcome."""
     return PL.player_multi_kills(_rows(spark, tables_dir, C.MULTI_KILL_FIELDS))
