@@ -161,12 +161,27 @@ def packed(rows: dict[str, np.ndarray], by: np.ndarray, names: dict[str, str]) -
 TYPES = {"first": "<u8", "rest": "<u4", "doc": "<i8", "place": "<i4"}
 
 
-def sent(home: int, parts: int, entries: dict[str, np.ndarray]) -> pa.Table:
+def ranks(smallest: np.ndarray, draws: int) -> np.ndarray:
+    """Rank from 0 up to 1 of the smallest of ``draws`` even hashes, which is mostly a small number.
+
+    Only products are used, which are the same on every machine.
+    """
+    above, left = np.ones(len(smallest)), draws
+    power = 1 - (smallest >> np.uint64(11)) / 2.0**53
+    while left:
+        if left & 1:
+            above = above * power
+        power, left = power * power, left >> 1
+    return 1 - above
+
+
+def sent(home: int, parts: int, entries: dict[str, np.ndarray], draws: int = 1) -> pa.Table:
     """Entries as rows for the tasks that order them, by their leading digit.
 
-    The smallest of many hashes is mostly a small number, so it is mixed again to deal entries evenly.
+    Each part is a range of ``first``, so its entries compress well; ranges are chosen to be
+    equally full if ``first`` is the smallest of ``draws`` hashes.
     """
-    part = ((mixed(entries["first"]) >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int64)
+    part = np.minimum(ranks(entries["first"].astype(np.uint64), draws) * parts, parts - 1).astype(np.int64)
     rows = [{"part": p, "home": home} | cells for p, cells in packed(entries, part, TYPES)]
     kinds = [("part", pa.int64()), ("home", pa.int64()), *((name, pa.binary()) for name in TYPES)]
     return pa.Table.from_pylist(rows, schema=pa.schema(kinds))
@@ -218,7 +233,8 @@ def send_runs(table: pa.Table, copies: pa.Table, parts: int) -> pa.Table:
     one, none = np.ones(len(marks), np.uint64), np.full(len(marks), -1)
     # Two marks with different rest make the group mixed wherever else the string occurs.
     extra = {"first": np.tile(marks, 2), "rest": np.append(one, one * np.uint64(2)), "doc": np.tile(none, 2), "place": np.tile(none, 2)}
-    return sent(table["home"][0].as_py(), parts, {n: np.concatenate([entries[n][outer], extra[n]]) for n in TYPES})
+    found = {n: np.concatenate([entries[n][outer], extra[n]]) for n in TYPES}
+    return sent(table["home"][0].as_py(), parts, found, draws=LENGTH - GRAM + 1)
 
 
 def window_entries(home: Home, windows: np.ndarray, runs: np.ndarray) -> dict[str, np.ndarray]:

@@ -373,3 +373,11 @@ def test_long_unbroken_texts_take_seconds(spark):
     found = mixing.inclusion(table(spark, texts), mixing.topic_of(F.col("text"))).collect()
     assert time.monotonic() - start < 60
     assert {r.doc_id for r in found if r.topic == "contact"} == {6}
+
+
+def test_ordering_tasks_get_equal_shares():
+    hashes = np.random.default_rng(2).integers(0, 2**64, (100_000, 31), np.uint64).min(axis=1)
+    shares = np.bincount((repeats.ranks(hashes, 31) * 50).astype(int), minlength=50) / 2000
+    assert len(shares) == 50 and shares.min() > 0.9 and shares.max() < 1.1
+    order = np.argsort(hashes)
+    assert (np.diff(repeats.ranks(hashes[order], 31)) >= 0).all()
