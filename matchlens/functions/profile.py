@@ -66,6 +66,13 @@ def profile_aggs(value: str | Column, name: str, exact: bool = True) -> list[Col
     ]
 
 
+def rounded_mean(total: Column, count: Column, scale: int | str | Column, places: int = 4) -> Column:
+    """Mean of ``count`` fixed-point values with sum ``total``, rounded half up; null for none."""
+    factor = float(10**places)
+    mean = F.try_divide(total.cast("double") * F.lit(factor), count.cast("double") * _scale_col(scale))
+    return F.when(count > 0, F.floor(mean + _half(scale)) / F.lit(factor))
+
+
 def profile_stats(
     name: str,
     scale: int | str | Column,
@@ -75,11 +82,7 @@ def profile_stats(
     """Mean and quartile columns from the aggregates of ``profile_aggs``."""
     out = list(out) if out is not None else [f"{name}_avg", f"{name}_q1", f"{name}_q2", f"{name}_q3"]
     n, s, p = F.col(f"{name}__n"), F.col(f"{name}__s"), F.col(f"{name}__p")
-    factor = float(10**places)
-    mean = F.floor(
-        F.try_divide(s.cast("double") * F.lit(factor), n.cast("double") * _scale_col(scale)) + _half(scale)
-    ) / F.lit(factor)
-    stats = [F.when(n > 0, mean).alias(out[0])]
+    stats = [rounded_mean(s, n, scale, places).alias(out[0])]
     for i, alias in enumerate(out[1:]):
         stats.append(F.when(n > 0, round_fixed(F.get(p, i), scale, places)).alias(alias))
     return stats

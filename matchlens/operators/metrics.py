@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchlens import catalog as C
-from matchlens.functions.profile import STAT_NAMES, profile_aggs, profile_stats
+from matchlens.functions.profile import STAT_NAMES, profile_aggs, profile_stats, rounded_mean
 
 FACT_FIELDS = [*C.METRIC_INPUT_FIELDS]
 
@@ -83,6 +83,16 @@ def metric_profiles(
     return long.select(*keys, "metric", *profile_stats("v", "scale", out=STAT_NAMES))
 
 
+def metric_means(facts: DataFrame, keys: Sequence[str], metrics: Sequence[str]) -> DataFrame:
+    """One row per group of ``keys``: ``games`` (its rows), and each metric's mean and number of values (``<metric>__n``)."""
+    fixed = {m: metric_sql(m) for m in metrics}
+    values = facts.select(*keys, *[F.expr(value).alias(m) for m, (value, _) in fixed.items()])
+    sums = [a for m in metrics for a in (F.sum(F.col(m).cast("decimal(20,0)")).alias(f"{m}__s"), F.count(m).alias(f"{m}__n"))]
+    groups = values.groupBy(*keys).agg(F.count(F.lit(1)).alias("games"), *sums)
+    means = [c for m, (_, scale) in fixed.items() for c in (rounded_mean(F.col(f"{m}__s"), F.col(f"{m}__n"), scale).alias(m), f"{m}__n")]
+    return groups.select(*keys, "games", *means)
+
+
 def per_minute_rates(facts: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The eighteen per-minute rates of each row, as doubles with 3 decimals (nulls kept)."""
     entries = []

@@ -21,7 +21,7 @@ from matchlens import catalog as C
 from matchlens.functions import derived as D
 from matchlens.functions.profile import STAT_NAMES, profile
 from matchlens.operators import cohorts as K
-from matchlens.operators.metrics import FACT_FIELDS, metric_profiles
+from matchlens.operators.metrics import FACT_FIELDS, metric_means, metric_profiles
 
 PROFILE_KEYS = ["puuid", "champion", "position", "win", "metric"]
 REF_STATS = [f"ref_{s}" for s in STAT_NAMES]
@@ -109,6 +109,13 @@ def player_profiles(rows: DataFrame, min_percent: float = 7.0, metrics: Sequence
     )
 
 
+def player_means(rows: DataFrame, by: Sequence[str] = (), metrics: Sequence[str] = C.PLAYER_METRICS, min_percent: float = 7.0) -> DataFrame:
+    """Games and metric means (see ``metric_means``) per player, frequent champion, position and the columns ``by``."""
+    keys = ["puuid", "queue_id", "champion_name", "individual_position", *by]
+    groups = _keep_frequent_champions(metric_means(_champion_groups(rows), keys, metrics), rows, min_percent)
+    return groups.drop("queue_id").withColumnsRenamed({"champion_name": "champion", "individual_position": "position"})
+
+
 def _round_mean(total: str, count: str, places: int = 4):
     factor = float(10**places)
     return F.floor(F.try_divide(F.col(total).cast("double") * F.lit(factor), F.col(count).cast("double")) + F.lit(0.5)) / F.lit(factor)

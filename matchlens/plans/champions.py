@@ -1,4 +1,4 @@
-"""Champion jobs: lane matchups and patch trends, with reference SQL (DuckDB dialect) for each."""
+"""Champion jobs: lane matchups, patch trends and playstyles, with reference SQL (DuckDB dialect) where it can state them."""
 
 from __future__ import annotations
 
@@ -6,7 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from matchlens.operators import champions as CH
 from matchlens.operators import matches as M
+from matchlens.operators import playstyles
+from matchlens.operators.baselines import baseline_facts
 from matchlens.plans._common import matches
+from matchlens.plans.baselines import METRIC_FIELDS
+from matchlens.sources.baseline_files import write_csv
+from matchlens.sources.tables import run_folder, stored
 
 
 def lane_matchups(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -20,6 +25,19 @@ def champion_patch_trends(spark: SparkSession, tables_dir: str) -> DataFrame:
     return CH.champion_patch_trends(M.valid_participants(matches(spark, tables_dir), fields, ["game_version"]))
 
 
+def champion_playstyle_groups(spark: SparkSession, tables_dir: str, output_root: str | None = None) -> DataFrame:
+    """Champions that play alike in each position, with a metric baseline per group and outcome.
+
+    The baseline is written to a new folder ``<output_root>/baseline`` as headerless CSV:
+    position, playstyle, win, metric and its four statistics.
+    """
+    root = output_root or run_folder(spark, "playstyles")
+    valid = stored(baseline_facts(matches(spark, tables_dir), METRIC_FIELDS), run_folder(spark, "participant_facts"))
+    groups = stored(playstyles.champion_playstyle_groups(valid), run_folder(spark, "playstyle_groups"))
+    write_csv(playstyles.playstyle_baseline(valid, groups).repartition(1), f"{root}/baseline", mode="errorifexists")
+    return groups
+
+
 _VALID = """
 WITH games AS (SELECT DISTINCT ON (info.game_id) info FROM matches WHERE info.game_id IS NOT NULL),
 players AS (SELECT info.game_id, info.game_version, info.game_duration, unnest(info.participants) AS p FROM games),

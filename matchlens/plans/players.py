@@ -12,13 +12,15 @@ from matchlens import catalog as C
 from matchlens.operators import baselines as B
 from matchlens.operators import matches as M
 from matchlens.operators import players as PL
-from matchlens.operators import sittings
+from matchlens.operators.advice import advice_outcomes as outcomes_of_advice
+from matchlens.operators.advice import given_advice
+from matchlens.operators import playstyles, sittings
 from matchlens.operators.cohorts import main_positions, ranked_or_draft
 from matchlens.operators.ordering import with_ordinal
 from matchlens.operators.standings import percentile_standings as percentile_standings_of
 from matchlens.plans._common import matches, output_folder
 from matchlens.sources.baseline_files import write_csv
-from matchlens.sources.tables import run_folder, stored
+from matchlens.sources.tables import read_table, run_folder, stored
 
 
 KEY_FIELDS = ["puuid", "champion_name", "individual_position", "win"]
@@ -86,6 +88,21 @@ def sitting_results(spark: SparkSession, tables_dir: str, pause_minutes: int = 6
     return sittings.results(sittings.placed(ranked_or_draft(rows), pause_minutes))
 
 
+def advice_outcomes(spark: SparkSession, tables_dir: str, texts: DataFrame) -> DataFrame:
+    """Each advised player's metrics before and after the advice in ``texts``, and whether they moved towards the baseline."""
+    facts = shared_facts(spark, tables_dir, C.METRIC_INPUT_FIELDS)
+    base = B.valid_rows(facts)
+    champions, roles = (baseline(base, metrics=C.PLAYER_METRICS) for baseline in (B.champion_baseline, B.role_baseline))
+    return outcomes_of_advice(PL.supported_rows(facts), given_advice(texts), champions, roles)
+
+
+def model_players(spark: SparkSession, tables_dir: str, tier: str = "CHALLENGER") -> DataFrame:
+    """For each player's champion and position, the three top-tier or specialist players whose play is most like theirs."""
+    means = stored(PL.player_means(_rows(spark, tables_dir, PL.FACT_FIELDS)), run_folder(spark, "player_means"))
+    top = playstyles.top_players(matches(spark, tables_dir), read_table(spark, tables_dir, "ladder_pages"), tier)
+    return playstyles.model_players(means, top)
+
+
 def player_multi_kills(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every player's mean multi-kills per champion, position and outcome."""
     return PL.player_multi_kills(_rows(spark, tables_dir, C.MULTI_KILL_FIELDS))

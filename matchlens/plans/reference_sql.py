@@ -674,3 +674,52 @@ PLAYER_TABLES_SQL = f"""
     UNION ALL
     SELECT 'surrender_curve', puuid, row_number() OVER (PARTITION BY puuid ORDER BY minute), NULL, NULL, NULL, minute
     FROM ({PLAYER_SURRENDER_CURVE_SQL})"""
+
+
+def _means(keys: str, source: str) -> str:
+    """Games and rounded mean of every player metric per group of ``keys``, as (keys, games, metric, n, mean)."""
+    half = "(CASE WHEN scale = 1000000000 THEN 0.50002 ELSE 0.5 END)"
+    return f"""
+    SELECT {keys}, count(*) AS games, metric, count(v) AS n,
+           CASE WHEN count(v) > 0 THEN floor(CAST(sum(v) AS DOUBLE) * 10000 / (count(v) * scale) + {half}) / 10000 END AS mean
+    FROM (SELECT *, m.metric AS metric, m.v AS v, m.scale AS scale FROM (
+            SELECT *, e.puuid AS puuid, e.champion_name AS champion, e.individual_position AS position, e.win AS win,
+                   UNNEST({_metric_list(C.PLAYER_METRICS)}) AS m FROM ({source})))
+    GROUP BY {keys}, metric, scale"""
+
+
+MODEL_PLAYERS_SQL = f"""
+    WITH means AS (
+      SELECT *, count(mean) OVER (PARTITION BY puuid, champion, position) AS present
+      FROM ({_means("puuid, champion, position", _FREQ_CHAMPION)})),
+    whole AS (SELECT * FROM means WHERE present = {len(C.PLAYER_METRICS)}),
+    widths AS (
+      SELECT champion, position, metric, stddev_pop(mean) AS width FROM whole
+      GROUP BY ALL HAVING min(mean) < max(mean)),
+    top AS (
+      SELECT UNNEST(entries).puuid AS puuid FROM ladder_pages WHERE tier = 'CHALLENGER'
+      UNION SELECT seed_puuid FROM matches WHERE corpus = 'specialist'),
+    gaps AS (
+      SELECT a.puuid, a.champion, a.position, b.puuid AS model_puuid, b.games AS model_games,
+             sqrt(sum(coalesce(((a.mean - b.mean) / width) ** 2, 0))) AS distance
+      FROM whole a JOIN whole b USING (champion, position, metric) LEFT JOIN widths USING (champion, position, metric)
+      WHERE a.puuid <> b.puuid AND b.puuid IN (SELECT puuid FROM top WHERE puuid IS NOT NULL) GROUP BY ALL)
+    SELECT puuid, champion, position, CAST(row_number() OVER w AS INTEGER) AS rank, model_puuid, distance, model_games
+    FROM gaps WINDOW w AS (PARTITION BY puuid, champion, position ORDER BY round(distance, 9), model_puuid) QUALIFY rank <= 3"""
+
+
+def advice_outcomes_sql(given: str) -> str:
+    """Reference for ``advice_outcomes``; ``given`` selects (puuid, given_at)."""
+    sides = f"SELECT c.*, coalesce(game_creation < epoch_us(g.given_at) / 1000, false) AS before FROM ({_FREQ_CHAMPION}) c JOIN ({given}) g ON c.e.puuid = g.puuid"
+    return f"""
+    WITH means AS ({_means("puuid, champion, position, win, before", sides)}),
+    both_sides AS (
+      SELECT b.puuid, b.champion, b.position, b.win, b.metric, b.n AS before_games, a.n AS after_games,
+             b.mean AS before_AVG, a.mean AS after_AVG
+      FROM means b JOIN means a USING (puuid, champion, position, win, metric) WHERE b.before AND NOT a.before AND b.n > 0 AND a.n > 0),
+    found AS (
+      SELECT s.*, coalesce(c.AVG, r.AVG) AS ref_AVG, CASE WHEN c.AVG IS NULL THEN 'role' ELSE 'champion' END AS baseline
+      FROM both_sides s LEFT JOIN ({CHAMPION_BASELINE_SQL}) c USING (champion, position, win, metric)
+      LEFT JOIN ({ROLE_BASELINE_SQL}) r ON s.position = r.position AND s.win = r.win AND s.metric = r.metric)
+    SELECT *, CASE sign(round(abs(after_AVG - ref_AVG) - abs(before_AVG - ref_AVG), 5)) WHEN -1 THEN 'closer' WHEN 1 THEN 'away' ELSE 'same' END AS moved
+    FROM found WHERE ref_AVG IS NOT NULL"""
