@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from matchlens.operators.filters import possibly_in
+
 MAX_LISTED = 100  # only the newest 100 ids of a listing count
 LADDER_FETCH_CAP = 40  # per ladder seed and run; specialist seeds have none
 
@@ -16,7 +18,8 @@ def unseen_match_ids(listings: DataFrame, stored: DataFrame) -> DataFrame:
     the list.  Each id's first occurrence is found with a ``min`` of that
     order per id, which aggregates map-side, so ids repeated across many
     listings shuffle once per partition.  Only then are the ids anti-joined
-    with the stored ids, a match counting as seen only once it is stored.
+    with the stored ids, a match counting as seen only once it is stored.  A
+    Bloom filter of the listed ids keeps most other stored ids out of the join.
     """
     listed = listings.select(
         "seed_puuid", "corpus", "listed_at", F.posexplode("match_ids").alias("pos", "match_id")
@@ -24,7 +27,7 @@ def unseen_match_ids(listings: DataFrame, stored: DataFrame) -> DataFrame:
     first = listed.groupBy("match_id").agg(
         F.min(F.struct("listed_at", "seed_puuid", "corpus", (F.col("pos") + 1).alias("list_position"))).alias("f")
     )
-    seen = stored.select("match_id").where(F.col("match_id").isNotNull())
+    seen = possibly_in(stored.select("match_id"), listed, "match_id")
     return first.join(seen, "match_id", "left_anti").select(
         "match_id",
         F.col("f.seed_puuid").alias("seed_puuid"),
@@ -43,9 +46,11 @@ def listed_match_states(listings: DataFrame, checked: DataFrame, stored: DataFra
     ``checked`` holds fetched payloads with the reason each is unusable.  A
     seed without any listed id keeps one row with neither id nor state.
     """
+    listed = listings.select("seed_puuid", "corpus", F.explode_outer("match_ids").alias("match_id"))
     fetched = checked.select("match_id", F.when(F.col("reason").isNull(), 2).otherwise(3).alias("state"))
-    fates = stored.select("match_id", F.lit(1).alias("state")).unionByName(fetched).groupBy("match_id").agg(F.min("state").alias("state"))
-    listed = listings.select("seed_puuid", "corpus", F.explode_outer("match_ids").alias("match_id")).distinct()
+    known = possibly_in(stored.select("match_id", F.lit(1).alias("state")).unionByName(fetched), listed, "match_id")
+    fates = known.groupBy("match_id").agg(F.min("state").alias("state"))
+    listed = listed.distinct()
     name = F.element_at(F.array(*map(F.lit, STATES)), F.coalesce("state", F.lit(len(STATES))))
     return listed.join(fates, "match_id", "left").select(
         "seed_puuid", "corpus", "match_id", F.when(F.col("match_id").isNotNull(), name).alias("state")
