@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchlens import catalog as C
-from matchlens.functions.profile import STAT_NAMES, profile_aggs, profile_stats, rounded_mean
+from matchlens.functions.profile import QUARTILES, STAT_NAMES, profile_aggs, profile_stats, round_fixed, rounded_mean
 
 FACT_FIELDS = [*C.METRIC_INPUT_FIELDS]
 
@@ -83,6 +83,35 @@ def metric_profiles(
     return long.select(*keys, "metric", *profile_stats("v", "scale", out=STAT_NAMES))
 
 
+def small_group_profiles(facts: DataFrame, keys: Sequence[str], metrics: Sequence[str] = C.BASELINE_METRICS) -> DataFrame:
+    """What ``metric_profiles`` gives, for groups of at most some thousand rows.
+
+    A group's rows are gathered as they are and each metric is sorted there.  With few
+    rows that is much cheaper than counting the distinct values of every
+    metric, but a group has to fit in memory.
+    """
+    fixed = {m: metric_sql(m) for m in metrics}
+    values = facts.select(*keys, F.array(*[F.expr(value) for value, _ in fixed.values()]).alias("values"))
+    groups = values.groupBy(*keys).agg(F.collect_list("values").alias("rows"))
+
+    def ordered(place: int):
+        return F.array_sort(F.filter(F.transform("rows", lambda row: row[place]), lambda v: v.isNotNull()))
+
+    entries = [
+        F.struct(F.lit(m).alias("metric"), F.lit(scale).alias("scale"), ordered(i).alias("v")) for i, (m, (_, scale)) in enumerate(fixed.items())
+    ]
+    long = groups.select(*keys, F.inline(F.array(*entries))).where(F.size("v") > 0)
+
+    def quartile(share: float):
+        place = (F.size("v") - 1) * F.lit(share)
+        low, high = (F.get("v", near(place).cast("int")) for near in (F.floor, F.ceil))
+        return round_fixed(low + (high - low) * (place - F.floor(place)), "scale", 4)
+
+    total = F.aggregate("v", F.lit(0).cast("long"), lambda a, b: a + b)
+    stats = [rounded_mean(total, F.size("v"), "scale"), *map(quartile, QUARTILES)]
+    return long.select(*keys, "metric", *[stat.alias(name) for stat, name in zip(stats, STAT_NAMES, strict=True)])
+
+
 def metric_means(facts: DataFrame, keys: Sequence[str], metrics: Sequence[str]) -> DataFrame:
     """One row per group of ``keys``: ``games`` (its rows), and each metric's mean and number of values (``<metric>__n``)."""
     fixed = {m: metric_sql(m) for m in metrics}

@@ -21,7 +21,10 @@ from matchlens import catalog as C
 from matchlens.functions import derived as D
 from matchlens.functions.profile import STAT_NAMES, profile
 from matchlens.operators import cohorts as K
-from matchlens.operators.metrics import FACT_FIELDS, metric_means, metric_profiles
+from matchlens.operators.metrics import FACT_FIELDS, metric_means, metric_profiles, small_group_profiles
+
+#: Games on one champion above which a player's rows are aggregated where they are read.
+BUSY_GAMES = 2000
 
 PROFILE_KEYS = ["puuid", "champion", "position", "win", "metric"]
 REF_STATS = [f"ref_{s}" for s in STAT_NAMES]
@@ -95,9 +98,18 @@ def _keep_frequent_champions(groups: DataFrame, rows: DataFrame, min_percent: fl
 
 
 def player_profiles(rows: DataFrame, min_percent: float = 7.0, metrics: Sequence[str] = C.PLAYER_METRICS) -> DataFrame:
-    """Mean and quartiles of 28 metrics per (player, champion, position, win) over frequent champions."""
-    keys = ["puuid", "queue_id", "champion_name", "individual_position", "win"]
-    prof = metric_profiles(_champion_groups(rows), keys, metrics)
+    """Mean and quartiles of 28 metrics per (player, champion, position, win) over frequent champions.
+
+    Most players have few games on a champion, and their rows are shuffled once
+    as they are.  Only the rows of those with more than ``BUSY_GAMES`` are
+    aggregated before the shuffle.
+    """
+    champion = ["puuid", "queue_id", "champion_name"]
+    keys = [*champion, "individual_position", "win"]
+    groups = _champion_groups(rows)
+    busy = groups.groupBy(*champion).agg(F.count(F.lit(1)).alias("games")).where(F.col("games") > BUSY_GAMES).select(*champion)
+    prof = small_group_profiles(groups.join(busy, champion, "left_anti"), keys, metrics)
+    prof = prof.unionByName(metric_profiles(groups.join(busy, champion, "left_semi"), keys, metrics))
     prof = _keep_frequent_champions(prof, rows, min_percent)
     return prof.select(
         "puuid",

@@ -32,7 +32,7 @@ def _rows(spark: SparkSession, tables_dir: str, fields=PL.STAT_FIELDS) -> DataFr
 
 def player_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every player's profiles of 28 metrics per champion, position and outcome."""
-    return PL.player_profiles(_rows(spark, tables_dir, PL.FACT_FIELDS))
+    return PL.player_profiles(stored(_rows(spark, tables_dir, PL.FACT_FIELDS), run_folder(spark, "player_rows")))
 
 
 def shared_facts(spark: SparkSession, tables_dir: str, fields: Sequence[str] = ()) -> DataFrame:
