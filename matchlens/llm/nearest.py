@@ -4,11 +4,13 @@ Vectors are scaled to length one, rotated at random and kept as the signs of
 their components: one bit each, plus one correction scalar, the inner product of
 the vector with its own code.  The inner product of a query with a code, divided
 by that scalar, estimates the cosine, with an error that is bounded with high
-probability.  Only vectors whose upper bound reaches the ``k``-th best lower
-bound are compared exactly, in double precision.
+probability.  The vectors of the best estimates are compared exactly, in double
+precision, and then all those whose upper bound reaches the ``k``-th best of them.
 
-Vectors and queries are handled in blocks, each query block against each vector
-block, and a block pair passes on its ``k`` best alone.  Vectors that are null,
+Every query meets every vector: cells of neighbouring vectors would save little
+where vectors point in all directions.  A task holds a shelf of vector blocks and
+reads a lane of query blocks one by one, so that neither side is sent again for
+each block of the other, and passes on the ``k`` best of its shelf alone.  Vectors that are null,
 zero, or hold null or non-finite components take no part, nor do those without
 an id; vectors of another length than a query's are no candidates for it.  Equal
 scores rank by the smaller id.  Repeated rows count once; different vectors under
@@ -29,8 +31,14 @@ from matchlens.sources.tables import read_table, run_folder
 
 #: Vectors and queries in a block, about.
 VECTOR_BLOCK, QUERY_BLOCK = 2048, 512
+#: Vector blocks on a shelf and query blocks in a lane, about, at most.
+SHELF, LANE = 32, 256
 #: Width of the error bound, in standard errors of the estimate.
 BOUND = 3.5
+#: Vectors compared exactly, for each neighbour wanted, to find the bar that the others must reach.
+LIKELY = 40
+#: Estimates that a task holds at once.
+HELD_ESTIMATES = 1 << 21
 
 
 def rotation(size: int) -> np.ndarray:
@@ -45,36 +53,51 @@ def encode(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.packbits(turned > 0, axis=1), np.abs(turned).sum(axis=1) / np.sqrt(vectors.shape[1])
 
 
-def bounds(codes: np.ndarray, scalars: np.ndarray, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Estimated cosine of each query (rows) with each code, and the half width of its error bound."""
-    size = queries.shape[1]
-    turned = (queries / np.linalg.norm(queries, axis=1, keepdims=True)) @ rotation(size).T
-    signs = np.unpackbits(codes, axis=1, count=size).astype(np.float32) * 2 - 1
-    estimate = (turned.astype(np.float32) @ signs.T) / (np.sqrt(size) * scalars)
-    return estimate, BOUND * np.sqrt(np.maximum(0, 1 - scalars**2)) / scalars / np.sqrt(max(1, size - 1))
-
-
-def nearest_in_block(ids, vectors, codes, scalars, query_ids, queries, k: int) -> Iterator[tuple[int, int, float]]:
-    """(query_id, vec_id, score) of the ``k`` nearest of a block for each query, exactly compared after the bounds."""
-    estimate, width = bounds(codes, scalars, queries)
-    norms = np.sqrt((vectors * vectors).sum(axis=1))
-    for i, query in enumerate(queries):
-        others = np.flatnonzero(ids != query_ids[i])
-        if not len(others):
-            continue
-        lower = (estimate[i] - width)[others]
-        bar = np.partition(lower, -k)[-k] if len(others) > k else -np.inf
-        near = others[(estimate[i] + width)[others] >= bar]
-        exact = (vectors[near] * query).sum(axis=1) / (norms[near] * np.sqrt((query * query).sum()))
-        for j in np.lexsort((ids[near], -exact))[:k]:
-            yield int(query_ids[i]), int(ids[near[j]]), float(exact[j])
-
-
-def blocks_of(vectors: DataFrame, name: str, rows: int) -> DataFrame:
-    """Vectors of equal size gathered into blocks of about ``rows``: ``size``, ``<name>`` (its number), ids and values."""
-    count = max(1, -(-vectors.count() // rows))
-    placed = vectors.withColumn(name, F.pmod(F.xxhash64("id"), F.lit(count)))
-    return placed.groupBy("size", name).agg(F.collect_set(F.struct("id", "vector")).alias(f"{name}_rows"))
+class Shelf:
+    """Vectors with their codes, in the order of their ids, that queries are compared with."""
+
+    def __init__(self, ids: np.ndarray, vectors: np.ndarray, codes: np.ndarray, scalars: np.ndarray):
+        order, size = np.argsort(ids, kind="stable"), vectors.shape[1]
+        self.ids, self.vectors, scalars = ids[order], vectors[order], scalars[order]
+        self.norms = np.sqrt((self.vectors * self.vectors).sum(axis=1))
+        signs = np.unpackbits(codes[order], axis=1, count=size).astype(np.float32) * 2 - 1
+        self.signs = signs / (np.sqrt(size) * scalars[:, None]).astype(np.float32)
+        self.width = (BOUND * np.sqrt(np.maximum(0, 1 - scalars**2)) / scalars / np.sqrt(max(1, size - 1))).astype(np.float32)
+
+    def estimates(self, queries: np.ndarray) -> np.ndarray:
+        """Estimated cosine of each query (rows) with each vector; ``width`` is half the error bound."""
+        turned = (queries / np.linalg.norm(queries, axis=1, keepdims=True)) @ rotation(queries.shape[1]).T
+        return turned.astype(np.float32) @ self.signs.T
+
+    def cosines(self, at: np.ndarray, query: np.ndarray) -> np.ndarray:
+        return (self.vectors[at] * query).sum(axis=1) / (self.norms[at] * np.sqrt((query * query).sum()))
+
+    def nearest(self, query_ids: np.ndarray, queries: np.ndarray, k: int) -> Iterator[tuple[int, int, float]]:
+        """(query_id, vec_id, score) of the ``k`` nearest for each query, exactly compared after the bounds."""
+        own = np.searchsorted(self.ids, query_ids), np.searchsorted(self.ids, query_ids, "right")
+        step = max(1, HELD_ESTIMATES // len(self.ids))
+        for start in range(0, len(queries), step):
+            for i, estimate in enumerate(self.estimates(queries[start : start + step]), start):
+                estimate[own[0][i] : own[1][i]] = -np.inf
+                near = np.flatnonzero(estimate > -np.inf)
+                if len(near) > LIKELY * k:
+                    likely = np.argpartition(estimate, -LIKELY * k)[-LIKELY * k :]
+                    bar = np.partition(self.cosines(likely, queries[i]), -k)[-k]
+                    reach = estimate + self.width >= bar
+                    reach[likely] = True
+                    near = np.flatnonzero(reach)
+                exact = self.cosines(near, queries[i])
+                if len(near) > k:
+                    best = exact >= np.partition(exact, -k)[-k]
+                    near, exact = near[best], exact[best]
+                for j in np.lexsort((self.ids[near], -exact))[:k]:
+                    yield int(query_ids[i]), int(self.ids[near[j]]), float(exact[j])
+
+
+def blocks_of(vectors: DataFrame, count: int) -> DataFrame:
+    """Vectors of equal size gathered into ``count`` blocks: ``size``, ``block`` (its number) and ``rows``."""
+    placed = vectors.withColumn("block", F.pmod(F.xxhash64("id"), F.lit(count)))
+    return placed.groupBy("size", "block").agg(F.collect_set(F.struct("id", "vector")).alias("rows"))
 
 
 def search(embeddings: DataFrame, is_query: Column, folder: str, k: int = 5) -> DataFrame:
@@ -83,37 +106,48 @@ def search(embeddings: DataFrame, is_query: Column, folder: str, k: int = 5) ->
     vector = F.col("embedding").cast("array<double>")
     fit = F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) & F.exists(vector, lambda x: x != 0)
     usable = embeddings.where(F.col("vec_id").isNotNull() & fit)
-    vectors = usable.select(F.col("vec_id").cast("long").alias("id"), vector.alias("vector"), F.size("embedding").alias("size"))
+    vectors = usable.select(F.col("vec_id").cast("long").alias("id"), vector.alias("vector"), F.size("embedding").alias("size"), is_query.alias("asks"))
 
     def index(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for size, number, rows in zip(batch["size"], batch["block"], batch["block_rows"], strict=True):
+            for size, number, rows in zip(batch["size"], batch["block"], batch["rows"], strict=True):
                 values = np.array([r["vector"] for r in rows])
                 codes, scalars = encode(values)
                 ids = np.array([r["id"] for r in rows], np.int64)
                 yield pd.DataFrame([{"size": size, "block": number, "ids": ids.tobytes(), "vectors": values.tobytes(), "codes": codes.tobytes(), "scalars": scalars.tobytes()}])
 
-    stored = blocks_of(vectors, "block", VECTOR_BLOCK).mapInPandas(
-        index, "size int, block long, ids binary, vectors binary, codes binary, scalars binary"
-    )
-    stored.write.parquet(f"{folder}/index")
-    stored = spark.read.schema(stored.schema).parquet(f"{folder}/index")
-
-    queries = blocks_of(vectors.join(usable.where(is_query).select(F.col("vec_id").alias("id")).distinct(), "id"), "part", QUERY_BLOCK)
-    pairs = queries.join(stored.select("size", "block"), "size").join(stored, ["size", "block"])
+    indexed = "size int, block long, ids binary, vectors binary, codes binary, scalars binary"
+    asked = vectors.where("asks")
+    blocks, parts = (max(1, -(-rows.count() // most)) for rows, most in ((vectors, VECTOR_BLOCK), (asked, QUERY_BLOCK)))
+    # Small tables are spread over more shelves than they fill, so that all cores have work.
+    shelves = max(-(-blocks // SHELF), min(blocks, 2 * spark.sparkContext.defaultParallelism))
+    lanes = -(-parts // LANE)
+    blocks_of(vectors, blocks).mapInPandas(index, indexed).write.parquet(f"{folder}/index")
+    stored = spark.read.schema(indexed).parquet(f"{folder}/index")
+
+    held = stored.withColumn("shelf", (F.col("block") % shelves).cast("int")).withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
+    sent = blocks_of(asked, parts).mapInPandas(index, indexed).withColumn("lane", (F.col("block") % lanes).cast("int"))
+    sent = sent.withColumn("shelf", F.explode(F.sequence(F.lit(0), F.lit(shelves - 1))))
+    met = held.withColumn("asks", F.lit(False)).unionByName(sent.withColumn("asks", F.lit(True)))
+    met = met.repartition("size", "shelf", "lane").sortWithinPartitions("size", "shelf", "lane", "asks")
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        at, waiting, shelf = None, [], None
         for batch in batches:
             for row in batch.itertuples():
-                ids, scalars = np.frombuffer(row.ids, np.int64), np.frombuffer(row.scalars)
+                if (row.size, row.shelf, row.lane) != at:
+                    at, waiting, shelf = (row.size, row.shelf, row.lane), [], None
+                ids = np.frombuffer(row.ids, np.int64)
                 values = np.frombuffer(row.vectors).reshape(len(ids), -1)
-                codes = np.frombuffer(row.codes, np.uint8).reshape(len(ids), -1)
-                asked = np.array([r["id"] for r in row.part_rows], np.int64)
-                wanted = np.array([r["vector"] for r in row.part_rows])
-                found = list(nearest_in_block(ids, values, codes, scalars, asked, wanted, k))
-                yield pd.DataFrame(found, columns=["query_id", "vec_id", "score"])
-
-    found = pairs.repartition("block", "part").mapInPandas(compare, "query_id long, vec_id long, score double")
+                if not row.asks:
+                    waiting.append((ids, values, np.frombuffer(row.codes, np.uint8).reshape(len(ids), -1), np.frombuffer(row.scalars)))
+                    continue
+                if waiting:
+                    shelf, waiting = Shelf(*(np.concatenate(c) for c in zip(*waiting, strict=True))), []
+                if shelf:
+                    yield pd.DataFrame(list(shelf.nearest(ids, values, k)), columns=["query_id", "vec_id", "score"])
+
+    found = met.mapInPandas(compare, "query_id long, vec_id long, score double")
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 

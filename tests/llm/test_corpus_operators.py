@@ -290,6 +290,26 @@ def test_nearest_vectors(spark, scratch):
     assert hits >= 0.9 * 5 * 12 and len(found) == 5 * 12
 
 
+def test_nearest_vectors_over_several_shelves_and_lanes(spark, scratch, monkeypatch):
+    for name, value in {"VECTOR_BLOCK": 40, "QUERY_BLOCK": 10, "SHELF": 3, "LANE": 2, "HELD_ESTIMATES": 300, "LIKELY": 2}.items():
+        monkeypatch.setattr(nearest, name, value)
+    vectors = np.random.default_rng(4).standard_normal((900, 16))
+    vectors[100:140] = vectors[99]  # more equal vectors than are asked for
+    rows = [(i, v.tolist()) for i, v in enumerate(vectors)] * 2 + [(2000, [1.0, 2.0]), (2001, [2.0, 1.0])]
+    found = nearest.search(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), F.col("vec_id") % 20 == 0, scratch, 3)
+    found = {(r.query_id, r["rank"]): (r.vec_id, r.score) for r in found.collect()}
+    unit, hits = vectors / np.linalg.norm(vectors, axis=1, keepdims=True), 0
+    for q in range(0, 900, 20):
+        scores = np.round(unit @ unit[q], 12)
+        best = [int(i) for i in np.lexsort((np.arange(900), -scores)) if i != q][:3]
+        for rank, i in enumerate(best, 1):
+            hits += found[q, rank][0] == i
+            assert found[q, rank][1] <= scores[i] + 1e-9
+    assert [found[100, rank][0] for rank in (1, 2, 3)] == [99, 101, 102]
+    assert found[2000, 1] == (2001, pytest.approx(0.8)) and len(found) == 45 * 3 + 1
+    assert hits >= 0.95 * 45 * 3
+
+
 def test_empty_tables(spark, scratch):
     none = spark.createDataFrame([], DOCUMENT)
     labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
