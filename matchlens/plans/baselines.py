@@ -13,6 +13,7 @@ from matchlens.operators.metrics import FACT_FIELDS
 from matchlens.operators.ordering import with_ordinal
 from matchlens.plans._common import matches, output_folder
 from matchlens.sources.baseline_files import BASELINE_SCHEMAS, read_baseline, write_baseline
+from matchlens.sources.tables import run_folder, stored
 
 METRIC_FIELDS = (*FACT_FIELDS, "champion_name", "win")
 MULTI_KILL_FIELDS = (*C.MULTI_KILL_FIELDS, "champion_name", "win")
@@ -93,11 +94,8 @@ def publish_baselines(spark: SparkSession, tables_dir: str, output_root: str | N
     the previous run's file.
     """
     root = output_root or output_folder(spark, "baselines")
-    facts = B.baseline_facts(matches(spark, tables_dir)).persist()
-    try:
-        written = write_all_baselines(spark, facts, root)
-    finally:
-        facts.unpersist()
+    facts = stored(B.baseline_facts(matches(spark, tables_dir)), run_folder(spark, "baseline-facts"))
+    written = write_all_baselines(spark, facts, root)
     counts = None
     for kind, df in written.items():
         part = df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(kind).alias("kind"), "rows")
@@ -108,8 +106,8 @@ def publish_baselines(spark: SparkSession, tables_dir: str, output_root: str | N
 def write_all_baselines(spark: SparkSession, facts: DataFrame, root: str) -> dict[str, DataFrame]:
     """Build the five baseline kinds from one baseline fact table, write each, and read them back.
 
-    ``facts`` (valid participant rows) should be persisted or checkpointed by
-    the caller, since all five kinds read it.
+    ``facts`` (valid participant rows) should be a stored table, since all five
+    kinds read it.
     """
     kinds = {
         "metric": B.combined_metric_baseline(facts),
