@@ -13,6 +13,11 @@ block pairs are spread over tasks.  Comparisons count links and give each set
 the smallest id it is linked with; pairs are never written out.  Texts with
 equal sets are one entry with a count, however many there are.
 
+Links can only be counted by comparing all pairs of such a bucket.  Where classes
+are enough, as for dropping near duplicates, its blocks are first compared with
+themselves and one leading block, which joins nearly all near copies to one class;
+then only sets of different classes are compared, so no link between classes is lost.
+
 Null text counts as empty.  A text of fewer than five words is one run; a text
 without words has no links and is a class of its own.  Repeated rows (equal ids)
 count as copies of each other and stay or go together; rows that share an id must
@@ -27,12 +32,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchlens.llm.components import connected_components
 from matchlens.llm.words import mixed, ngrams, word_hashes
-from matchlens.sources.tables import read_table, run_folder
+from matchlens.sources.tables import read_table, run_folder, stored
 
 WORDS = 5
 SIMILARITY = 0.8
@@ -136,10 +141,10 @@ def similar(sets: list[np.ndarray], similarity: float) -> np.ndarray:
 def compare_bucket(bucket: int, rows: list[dict], similarity: float) -> list[tuple[int, int, int]]:
     """(set_id, linked documents, smallest linked id) for the rows of one bucket or block pair.
 
-    A pair that also met in an earlier run is left to the bucket of that run.
+    Sets of equal ``label`` aren't compared.  A pair that also met in an earlier run is left to the bucket of that run.
     """
     ids = np.array([r["set_id"] for r in rows])
-    blocks = np.array([r["block"] for r in rows])
+    labels = np.array([r["label"] for r in rows])
     buckets = np.array([r["buckets"] for r in rows], np.int64)
     alone = np.array([r["alone"] for r in rows], bool)
     first = np.zeros((len(ids), len(ids)), np.int64)
@@ -148,9 +153,7 @@ def compare_bucket(bucket: int, rows: list[dict], similarity: float) -> list[tup
         meet = unmet & (buckets[:, run, None] == buckets[None, :, run]) & ~alone[:, run, None] & ~alone[None, :, run]
         first[meet] = buckets[np.nonzero(meet)[0], run]
         unmet &= ~meet
-    due = ~unmet & (first == bucket) & (ids[:, None] != ids)
-    if len(np.unique(blocks)) > 1:
-        due &= blocks[:, None] != blocks
+    due = ~unmet & (first == bucket) & (labels[:, None] != labels)
     if not due.any():
         return []
     linked = due & similar([np.frombuffer(r["tokens"], np.uint32) for r in rows], similarity)
@@ -162,19 +165,60 @@ def compare_bucket(bucket: int, rows: list[dict], similarity: float) -> list[tup
     return [(int(i), int(n), int(r)) for i, n, r in zip(ids, links, root, strict=True) if n]
 
 
+def in_blocks(members: DataFrame, all_pairs: bool) -> DataFrame:
+    """Cut buckets into blocks, each compared with all others, or with itself and the first block only.
+
+    ``places`` says, per bucket, which ``block`` a set is in and up to which ``last`` block it meets.
+    """
+
+    def place(met: Column) -> Column:
+        blocks = F.ceil(met["size"] / BLOCK)
+        block = F.pmod(F.xxhash64("set_id"), blocks)
+        last = blocks - 1 if all_pairs else F.when(block == 0, blocks - 1).otherwise(0)
+        return F.struct(met["bucket"].alias("bucket"), block.alias("block"), last.alias("last"))
+
+    label = F.lit(None).cast("long") if all_pairs else F.col("set_id")
+    return members.withColumn("places", F.transform(F.array_distinct(F.map_values("met")), place)).withColumn("label", label)
+
+
+def between_classes(members: DataFrame, classes: DataFrame) -> DataFrame:
+    """Sets of large buckets that hold several classes, placed so that all pairs of different classes meet.
+
+    Sets outside a bucket's largest class fill the first blocks and meet all others; the largest class meets only those.
+    """
+    known = members.join(classes.withColumnRenamed("node", "set_id"), "set_id", "left")
+    known = known.select("set_id", "copies", "met", F.coalesce("component", "set_id").alias("label"))
+    crowded = known.select("set_id", "label", F.explode(F.array_distinct(F.map_values("met"))).alias("met"))
+    crowded = crowded.where(F.col("met.size") > BLOCK).select("set_id", "label", "met.bucket")
+    shares = crowded.groupBy("bucket", "label").agg(F.count("*").alias("n")).groupBy("bucket").agg(
+        F.max(F.struct("n", "label")).alias("main"), F.sum("n").alias("size")
+    )
+    shares = shares.where("size > main.n").select(
+        "bucket", F.col("main.label").alias("main"),
+        F.ceil((F.col("size") - F.col("main.n")) / BLOCK).alias("few"), F.ceil(F.col("main.n") / BLOCK).alias("many"),
+    )
+    outside, few, many, spread = F.col("label") != F.col("main"), F.col("few"), F.col("many"), F.xxhash64("set_id")
+    place = F.struct(
+        "bucket", F.when(outside, F.pmod(spread, few)).otherwise(few + F.pmod(spread, many)).alias("block"),
+        F.when(outside, few + many - 1).otherwise(few - 1).alias("last"),
+    )
+    places = crowded.join(shares, "bucket").groupBy("set_id").agg(F.collect_list(place).alias("places"))
+    return known.join(places, "set_id")
+
+
 def find_links(documents: DataFrame, members: DataFrame, runs: int, similarity: float) -> DataFrame:
-    """``set_id``, ``links`` and ``root`` of sets found similar, one row per set and bucket."""
+    """``set_id``, ``links`` and ``root`` of sets found similar, one row per set and bucket; ``members`` have their places."""
     texts = documents.select(F.col("doc_id").cast("long").alias("set_id"), "text").join(members, "set_id")
     by_run = [F.col("met")[run] for run in range(runs)]
     texts = texts.select(
-        "set_id", "text", "copies",
+        "set_id", "text", "copies", "label",
         F.array(*[F.coalesce(b["bucket"], F.lit(0)) for b in by_run]).alias("buckets"),
-        F.array(*[b.isNull() for b in by_run]).alias("alone"),
-        F.array_distinct(F.map_values("met")).alias("met"),
+        F.array(*[b.isNull() for b in by_run]).alias("alone"), "places",
     )
+    place = pa.struct([("bucket", pa.int64()), ("block", pa.int64()), ("last", pa.int64())])
     described = pa.schema([
-        ("set_id", pa.int64()), ("copies", pa.int64()), ("buckets", pa.list_(pa.int64())), ("alone", pa.list_(pa.bool_())),
-        ("met", pa.list_(pa.struct([("bucket", pa.int64()), ("size", pa.int64())]))), ("tokens", pa.binary()),
+        ("set_id", pa.int64()), ("copies", pa.int64()), ("label", pa.int64()), ("buckets", pa.list_(pa.int64())),
+        ("alone", pa.list_(pa.bool_())), ("places", pa.list_(place)), ("tokens", pa.binary()),
     ])
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -183,15 +227,15 @@ def find_links(documents: DataFrame, members: DataFrame, runs: int, similarity:
             yield pa.RecordBatch.from_arrays([*(batch[f.name].cast(f.type) for f in list(described)[:-1]), tokens], schema=described)
 
     sets = texts.mapInArrow(read, (
-        "set_id long, copies long, buckets array<long>, alone array<boolean>, "
-        "met array<struct<bucket:long,size:long>>, tokens binary"
+        "set_id long, copies long, label long, buckets array<long>, alone array<boolean>, "
+        "places array<struct<bucket:long,block:long,last:long>>, tokens binary"
     ))
-    placed = sets.withColumn("met", F.explode("met")).select("*", "met.*").drop("met")
-    # A large bucket is compared as pairs of blocks; a set goes to each pair that its block is in.
-    blocks = F.ceil(F.col("size") / BLOCK).cast("int")
-    placed = placed.withColumn("block", F.pmod(F.xxhash64("set_id"), blocks).cast("int"))
-    placed = placed.withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
-    placed = placed.withColumn("cell", F.array(F.least("block", "other"), F.greatest("block", "other"))).drop("other", "size")
+    placed = sets.withColumn("place", F.explode("places")).select("*", "place.*").drop("place", "places")
+    placed = placed.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), "last")))
+    placed = placed.withColumn("cell", F.array(F.least("block", "other"), F.greatest("block", "other")))
+    # Pairs within a block are counted where the block meets itself.
+    within = F.when(F.col("block") != F.col("other"), F.col("block")).otherwise(F.col("set_id"))
+    placed = placed.withColumn("label", F.coalesce("label", within)).drop("block", "other", "last")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         at, rows = None, []
@@ -220,6 +264,19 @@ def find_links(documents: DataFrame, members: DataFrame, runs: int, similarity:
     return gathered.mapInArrow(compare, "set_id long, links long, root long")
 
 
+def distinct_sets(documents: DataFrame, folder: str, runs: int) -> tuple[DataFrame, DataFrame]:
+    """The documents with the key of their set, and the distinct sets, both as tables under ``folder``."""
+    described = stored(described_sets(documents, runs), f"{folder}/documents")
+    sets = described.where("set_key IS NOT NULL").groupBy("set_key").agg(
+        F.min("doc_id").alias("set_id"), F.count("*").alias("copies"), F.first("paths").alias("paths")
+    )
+    return described, stored(sets, f"{folder}/sets")
+
+
+def linked(found: DataFrame) -> DataFrame:
+    return found.select(F.col("set_id").alias("a"), F.col("root").alias("b"))
+
+
 def near_duplicates(documents: DataFrame, folder: str, similarity: float = SIMILARITY, recall: float = 0.999) -> DataFrame:
     """One row per document: ``doc_id``, ``class_id`` and ``links``.
 
@@ -227,20 +284,12 @@ def near_duplicates(documents: DataFrame, folder: str, similarity: float = SIMIL
     directly or through others; ``links`` counts the other documents of at least
     ``similarity``, copies included.  Intermediate tables go under ``folder``.
     """
-    spark, runs = documents.sparkSession, runs_for(recall, similarity)
-
-    def kept(df: DataFrame, name: str) -> DataFrame:
-        df.write.parquet(f"{folder}/{name}")
-        return spark.read.schema(df.schema).parquet(f"{folder}/{name}")
-
-    described = kept(described_sets(documents, runs), "documents")
-    sets = described.where("set_key IS NOT NULL").groupBy("set_key").agg(
-        F.min("doc_id").alias("set_id"), F.count("*").alias("copies"), F.first("paths").alias("paths")
-    )
-    sets = kept(sets, "sets")
-    found = kept(find_links(documents, bucket_members(sets), runs, similarity), "links")
+    runs = runs_for(recall, similarity)
+    described, sets = distinct_sets(documents, folder, runs)
+    members = in_blocks(bucket_members(sets), all_pairs=True)
+    found = stored(find_links(documents, members, runs, similarity), f"{folder}/links")
     links = found.groupBy("set_id").agg(F.sum("links").alias("others"))
-    classes = connected_components(found.select(F.col("set_id").alias("a"), F.col("root").alias("b")))
+    classes = connected_components(linked(found))
     named = sets.select("set_key", "set_id", "copies").join(links, "set_id", "left").join(
         classes.select(F.col("node").alias("set_id"), "component"), "set_id", "left"
     )
@@ -251,9 +300,25 @@ def near_duplicates(documents: DataFrame, folder: str, similarity: float = SIMIL
     )
 
 
+def duplicate_classes(documents: DataFrame, folder: str, similarity: float = SIMILARITY, recall: float = 0.999) -> DataFrame:
+    """``doc_id`` and ``class_id`` as of ``near_duplicates``, without comparing all pairs of a large class."""
+    runs = runs_for(recall, similarity)
+    described, sets = distinct_sets(documents, folder, runs)
+    members = stored(bucket_members(sets), f"{folder}/members")
+    found = stored(find_links(documents, in_blocks(members, all_pairs=False), runs, similarity), f"{folder}/links")
+    classes = connected_components(linked(found))
+    apart = stored(between_classes(members, classes), f"{folder}/apart")
+    if not apart.isEmpty():
+        more = stored(find_links(documents, apart, runs, similarity), f"{folder}/more-links")
+        classes = connected_components(classes.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(linked(more)))
+    named = sets.select("set_key", "set_id").join(classes.withColumnRenamed("node", "set_id"), "set_id", "left")
+    own = described.select("doc_id", F.col("set_key").alias("own_key")).join(named, F.col("own_key") == F.col("set_key"), "left")
+    return own.select("doc_id", F.coalesce("component", "set_id", "doc_id").alias("class_id"))
+
+
 def drop_near_duplicates(documents: DataFrame, folder: str) -> DataFrame:
     """The documents with one of each class of near duplicates, the smallest id; rows without an id stay."""
-    classes = near_duplicates(documents, folder)
+    classes = duplicate_classes(documents, folder)
     extra = classes.where(F.col("class_id") != F.col("doc_id")).select(F.col("doc_id").alias("extra_id"))
     return documents.join(extra, documents["doc_id"] == extra["extra_id"], "left_anti")
 
