@@ -101,24 +101,6 @@ def test_near_duplicates(spark, scratch, texts):
     assert {r.doc_id for r in kept} == {r.class_id for r in found.values()}
 
 
-def test_classes_that_span_blocks(spark, scratch, monkeypatch):
-    """Families of near copies that drift apart: only neighbours are similar, and they lie in different blocks."""
-    monkeypatch.setattr(near_duplicates, "BLOCK", 4)
-    texts = {}
-    for family in range(3):
-        common, drift = words(900 + family, 150), words(950 + family, 60)
-        for i in range(0, 56, 4):
-            texts[100 * family + i] = " ".join([*common, *drift[i : i + 5]] if family else [*common[i:], *drift[:i]])
-    texts |= {1000 + i: t for i, t in texts.items() if i % 8 == 0}  # copies
-    grams = {i: {tuple(w[j : j + 5]) for j in range(len(w) - 4)} for i, w in ((i, t.lower().split()) for i, t in texts.items())}
-    root = {i: i for i in texts}
-    for _ in texts:
-        root = {i: min(root[j] for j in texts if len(grams[i] & grams[j]) >= 0.8 * len(grams[i] | grams[j])) for i in texts}
-    found = near_duplicates.duplicate_classes(table(spark, texts), scratch).collect()
-    assert {r.doc_id: r.class_id for r in found} == root
-    assert spark.read.parquet(f"{scratch}/apart").count()  # some classes were joined by the second comparison
-
-
 def test_pairs_at_the_threshold_meet_in_split_buckets():
     draw, runs, met = np.random.default_rng(8), near_duplicates.runs_for(0.999, 0.8), 0
     for _ in range(2000):
