@@ -292,6 +292,18 @@ def test_landing_reads_folders_and_files_in_any_order(spark, scratch):
         assert [(r.game_id, r.seed_puuid, r.corpus) for r in found] == [(200, "early", "specialist")]
 
 
+def test_the_continuous_job_takes_small_files_together(spark, scratch):
+    matches_df(spark, [match(100)]).write.parquet(f"{scratch}/matches.parquet")
+    spark.createDataFrame([], "match_id string, seed_puuid string, corpus string").write.parquet(f"{scratch}/match_fetches.parquet")
+    t = dt.datetime(2025, 1, 1)
+    for game in (200, 300, 400):
+        rows = [(f"EUW1_{game}", "s", t, 200, json.dumps(payload_body(game)))]
+        _payloads(spark, rows).coalesce(1).write.mode("append").parquet(f"{scratch}/match_payloads.parquet")
+    found = ingest.stream_ingest_match_payloads(spark, scratch, f"{scratch}/work")
+    assert sorted(r.game_id for r in found.collect()) == [200, 300, 400]
+    assert spark.read.parquet(f"{scratch}/work/landed_matches").select("batch_id").distinct().count() == 1
+
+
 def test_landing_without_payload_files_is_an_error(spark, scratch):
     with pytest.raises(Exception, match="PATH_NOT_FOUND"):
         L.payload_stream(spark, f"{scratch}/nothing")
