@@ -2,6 +2,16 @@
 
 from __future__ import annotations
 
+import os
+import re
+import uuid
+from collections.abc import Iterator
+from itertools import groupby
+from operator import itemgetter
+from pathlib import Path
+
+import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -83,6 +93,20 @@ def player_lines(matches: DataFrame, players: DataFrame | None = None) -> DataFr
     )
 
 
+def _mounted(spark: SparkSession, path: str) -> str | None:
+    """``path`` as a path of the machines' own or mounted file system, or none if it lies in another store."""
+    scheme = re.match(r"\w+:", path)
+    store = scheme[0] if scheme else spark.sparkContext._jsc.hadoopConfiguration().get("fs.defaultFS")
+    if not store.startswith("file:"):
+        return None
+    return os.path.abspath(re.sub(r"^file:(//)?", "", path))
+
+
+def _folder_name(puuid: str) -> str:
+    """The name that Spark gives the folder of a partition value."""
+    return re.sub(r"""[\x01-\x1f\x7f"#%'*/:=?\\{\[\]^]""", lambda c: f"%{ord(c[0]):02X}", puuid or "__HIVE_DEFAULT_PARTITION__")
+
+
 def write_player_histories(lines: DataFrame, path: str) -> None:
     """Write each player's lines as comma-separated history files, one folder per player id.
 
@@ -93,14 +117,37 @@ def write_player_histories(lines: DataFrame, path: str) -> None:
     with a very large history over several tasks (several files in the
     player's folder) instead of giving it all to one task.  Lines without a
     player id share Spark's folder for missing partition values.
+
+    On a mounted file system, tasks write the files themselves: Spark's writer
+    starts several processes per file there, to set permissions, which takes
+    far longer than the writing.
     """
-    (
-        lines.select("puuid", "line", player_bucket().alias("bucket"))
-        .hint("rebalance", "puuid")
-        .write.mode("overwrite")
-        .partitionBy("bucket", "puuid")
-        .text(path)
-    )
+    placed = lines.select("puuid", "line", player_bucket().alias("bucket")).hint("rebalance", "puuid")
+    folder = _mounted(lines.sparkSession, path)
+    if folder is None:
+        placed.write.mode("overwrite").partitionBy("bucket", "puuid").text(path)
+        return
+    # Replaces earlier output by an empty folder, which is marked as complete at the end.
+    empty = lines.sparkSession.createDataFrame([], "line string, bucket int").write.mode("overwrite")
+    empty.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").partitionBy("bucket").text(path)
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        name = f"part-{TaskContext.get().partitionId():05d}.txt"
+        rows = (row for batch in batches for row in zip(*(batch[c].to_pylist() for c in ("bucket", "puuid", "line")), strict=True))
+        written = 0
+        for (bucket, player), history in groupby(rows, key=itemgetter(0, 1)):
+            home = f"{folder}/bucket={bucket}/puuid={_folder_name(player)}"
+            os.makedirs(home, exist_ok=True)
+            # A file gets its name when it is whole; a task that runs again replaces it.
+            unfinished = f"{home}/.{name}-{uuid.uuid4().hex}"
+            with open(unfinished, "w", encoding="utf-8", newline="") as file:
+                file.writelines(f"{line}\n" for _, _, line in history)
+            os.replace(unfinished, f"{home}/{name}")
+            written += 1
+        yield pa.RecordBatch.from_pydict({"files": pa.array([written], pa.int64())})
+
+    placed.fillna("", "puuid").sortWithinPartitions("bucket", "puuid").mapInArrow(write, "files long").agg(F.sum("files")).collect()
+    Path(folder, "_SUCCESS").touch()
 
 
 def player_line_schema() -> T.StructType:

@@ -9,6 +9,7 @@ import datetime as dt
 import json
 import os
 import re
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -320,3 +321,21 @@ def test_history_files_keep_lines_without_a_player_id(spark, scratch):
     FF.write_player_histories(lines, f"{scratch}/h")
     ids = [r.puuid for r in FF.read_player_lines(spark, f"{scratch}/h").collect()]
     assert sorted(ids, key=str) == [None, None, "p10", *[f"p{s}" for s in range(3, 10)]]
+
+
+def test_history_files_are_written_without_a_process_for_each(spark, scratch):
+    ids = ["a/b=c", "Zoë", "", "p:1", *[f"p{s}" for s in range(5, 11)]]
+    parts = [participant(s, puuid=name) for s, name in enumerate(ids, 1)]
+    lines = FF.player_lines(matches_df(spark, [match(1, participants=parts), match(2, participants=parts)]))
+    for _ in range(2):  # a second run replaces the files of the first
+        FF.write_player_histories(lines, f"file://{scratch}/h")
+    lines.select("puuid", "line", player_bucket().alias("bucket")).write.partitionBy("bucket", "puuid").text(f"{scratch}/by_spark")
+
+    def content(folder):
+        found = {}
+        for file in Path(folder).rglob("part-*"):
+            found.setdefault(str(file.parent.relative_to(folder)), []).extend(file.read_text().splitlines())
+        return {home: sorted(lines) for home, lines in found.items()}
+
+    assert content(f"{scratch}/h") == content(f"{scratch}/by_spark")
+    assert not list(Path(scratch, "h").rglob(".part-*.crc"))  # Hadoop's local writer, which starts the processes, leaves these
