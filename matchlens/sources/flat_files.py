@@ -178,6 +178,7 @@ def read_player_lines(spark: SparkSession, path: str, bucket: int | None = None)
         .option("quote", '"')
         .option("escape", '"')
         .option("multiLine", True)
+        .option("inputBufferSize", 65536)  # made anew for every file
         .option("mode", "PERMISSIVE")
         .option("recursiveFileLookup", True)
         .csv(path if bucket is None else f"{path}/bucket={bucket}")
