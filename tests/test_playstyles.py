@@ -63,3 +63,18 @@ def test_model_players_in_many_blocks(spark, monkeypatch):
         near = sorted((abs(kills - m[4]), m[0], m[3]) for m in means[:-1] if m[3] > 2 and m[0] != puuid)[:3]
         assert [found[puuid, i][:2] for i in (1, 2, 3)] == [m[1:] for m in near]
         assert [found[puuid, i][2] for i in (1, 2, 3)] == pytest.approx([m[0] / width for m in near])
+
+
+@settings(max_examples=100, deadline=None)
+@given(st.lists(st.tuples(*[st.integers(0, 3)] * 3), min_size=1, max_size=12), st.integers(1, 4))
+def test_nearest_styles_are_those_of_a_full_comparison(points, count):
+    styles, widths = np.array(points, float), np.array([0.5, np.nan, 3.0])
+    ids = np.array([f"p{i:02}" for i in range(len(points))], object)
+    known = styles[::2]
+    who, place, distance = playstyles.nearest_styles(styles, known, widths, ids, ids[::2], count)
+    expected = []
+    for i, point in enumerate(styles):
+        gaps = np.sqrt((((known - point) / widths)[:, [0, 2]] ** 2).sum(axis=1))
+        expected += sorted((i, gap, j) for j, gap in enumerate(gaps) if 2 * j != i)[:count]
+    assert list(zip(who, place, strict=True)) == [(i, j) for i, _, j in expected]
+    assert distance == pytest.approx([gap for _, gap, _ in expected])
