@@ -25,6 +25,8 @@ from matchlens.operators.metrics import FACT_FIELDS, metric_means, metric_profil
 
 #: Games on one champion above which a player's rows are aggregated where they are read.
 BUSY_GAMES = 2000
+#: Participant rows that one task gathers into players' groups.
+GATHERED_ROWS = 100_000
 
 PROFILE_KEYS = ["puuid", "champion", "position", "win", "metric"]
 REF_STATS = [f"ref_{s}" for s in STAT_NAMES]
@@ -97,20 +99,30 @@ def _keep_frequent_champions(groups: DataFrame, rows: DataFrame, min_percent: fl
     return groups.join(keys, ["puuid", "queue_id", "champion_name"], "left_semi")
 
 
+def _spread(rows: DataFrame, keys: Sequence[str], count: int) -> DataFrame:
+    """``rows``, about ``count`` of them, dealt by ``keys`` to tasks whose number grows with them; few rows are left as they are."""
+    spark, tasks = rows.sparkSession, -(-count // GATHERED_ROWS)
+    if tasks <= spark.sparkContext.defaultParallelism:
+        return rows
+    return rows.repartition(max(tasks, int(spark.conf.get("spark.sql.shuffle.partitions"))), *keys)
+
+
 def player_profiles(rows: DataFrame, min_percent: float = 7.0, metrics: Sequence[str] = C.PLAYER_METRICS) -> DataFrame:
     """Mean and quartiles of 28 metrics per (player, champion, position, win) over frequent champions.
 
     Most players have few games on a champion, and their rows are shuffled once
-    as they are.  Only the rows of those with more than ``BUSY_GAMES`` are
-    aggregated before the shuffle.
+    as they are, to as many tasks as they need, and lose rare champions before they are gathered.
+    Only the rows of those with more than ``BUSY_GAMES`` are aggregated before the shuffle.
     """
     champion = ["puuid", "queue_id", "champion_name"]
     keys = [*champion, "individual_position", "win"]
     groups = _champion_groups(rows)
-    busy = groups.groupBy(*champion).agg(F.count(F.lit(1)).alias("games")).where(F.col("games") > BUSY_GAMES).select(*champion)
-    prof = small_group_profiles(groups.join(busy, champion, "left_anti"), keys, metrics)
-    prof = prof.unionByName(metric_profiles(groups.join(busy, champion, "left_semi"), keys, metrics))
-    prof = _keep_frequent_champions(prof, rows, min_percent)
+    # At most one row per ``BUSY_GAMES`` participant rows.
+    busy = F.broadcast(groups.groupBy(*champion).agg(F.count(F.lit(1)).alias("games")).where(F.col("games") > BUSY_GAMES).select(*champion))
+    few = _spread(groups.join(busy, champion, "left_anti"), champion, rows.count())
+    prof = small_group_profiles(_keep_frequent_champions(few, rows, min_percent), keys, metrics)
+    many = metric_profiles(groups.join(busy, champion, "left_semi"), keys, metrics)
+    prof = prof.unionByName(_keep_frequent_champions(many, rows, min_percent))
     return prof.select(
         "puuid",
         F.col("champion_name").alias("champion"),

@@ -17,3 +17,14 @@ def test_busy_players_have_the_same_profiles(spark, monkeypatch, folder):
     for games in (0, 3):
         monkeypatch.setattr(PL, "BUSY_GAMES", games)
         assert_same_rows(PL.player_profiles(rows).collect(), ordinary, tol=0)
+
+
+def test_many_rows_are_dealt_to_more_tasks(spark, monkeypatch):
+    rows = PL.player_rows(matches(spark, data_dir("sf0.001")), PL.FACT_FIELDS).persist()
+    ordinary = PL.player_profiles(rows).collect()
+    monkeypatch.setattr(PL, "GATHERED_ROWS", 50)
+    dealt = PL.player_profiles(rows)
+    tasks = -(-rows.count() // 50)
+    assert tasks > spark.sparkContext.defaultParallelism
+    assert f", {tasks}), REPARTITION_BY_NUM" in dealt._jdf.queryExecution().executedPlan().toString()
+    assert_same_rows(dealt.collect(), ordinary, tol=0)
