@@ -100,18 +100,19 @@ def _keep_frequent_champions(groups: DataFrame, rows: DataFrame, min_percent: fl
 
 
 def _spread(rows: DataFrame, keys: Sequence[str], count: int) -> DataFrame:
-    """``rows``, about ``count`` of them, dealt by ``keys`` to tasks whose number grows with them; few rows are left as they are."""
+    """``rows``, at most ``count`` of them, dealt by ``keys`` to tasks whose number grows with them; few rows are left as they are."""
     spark, tasks = rows.sparkSession, -(-count // GATHERED_ROWS)
     if tasks <= spark.sparkContext.defaultParallelism:
         return rows
-    return rows.repartition(max(tasks, int(spark.conf.get("spark.sql.shuffle.partitions"))), *keys)
+    # With as many tasks as a join before it, Spark would take the join's own, and merge them into fewer and larger ones.
+    return rows.repartition(tasks + (tasks == int(spark.conf.get("spark.sql.shuffle.partitions"))), *keys)
 
 
 def player_profiles(rows: DataFrame, min_percent: float = 7.0, metrics: Sequence[str] = C.PLAYER_METRICS) -> DataFrame:
     """Mean and quartiles of 28 metrics per (player, champion, position, win) over frequent champions.
 
-    Most players have few games on a champion, and their rows are shuffled once
-    as they are, to as many tasks as they need, and lose rare champions before they are gathered.
+    Most players have few games on a champion. Their rows lose rare champions, then
+    they are gathered as they are, in as many tasks as they need.
     Only the rows of those with more than ``BUSY_GAMES`` are aggregated before the shuffle.
     """
     champion = ["puuid", "queue_id", "champion_name"]
@@ -119,8 +120,8 @@ def player_profiles(rows: DataFrame, min_percent: float = 7.0, metrics: Sequence
     groups = _champion_groups(rows)
     # At most one row per ``BUSY_GAMES`` participant rows.
     busy = F.broadcast(groups.groupBy(*champion).agg(F.count(F.lit(1)).alias("games")).where(F.col("games") > BUSY_GAMES).select(*champion))
-    few = _spread(groups.join(busy, champion, "left_anti"), champion, rows.count())
-    prof = small_group_profiles(_keep_frequent_champions(few, rows, min_percent), keys, metrics)
+    few = _keep_frequent_champions(groups.join(busy, champion, "left_anti"), rows, min_percent)
+    prof = small_group_profiles(_spread(few, champion, rows.count()), keys, metrics)
     many = metric_profiles(groups.join(busy, champion, "left_semi"), keys, metrics)
     prof = prof.unionByName(_keep_frequent_champions(many, rows, min_percent))
     return prof.select(

@@ -28,3 +28,17 @@ def test_many_rows_are_dealt_to_more_tasks(spark, monkeypatch):
     assert tasks > spark.sparkContext.defaultParallelism
     assert f", {tasks}), REPARTITION_BY_NUM" in dealt._jdf.queryExecution().executedPlan().toString()
     assert_same_rows(dealt.collect(), ordinary, tol=0)
+
+
+def test_joins_do_not_merge_the_tasks_that_gather_rows(spark, monkeypatch):
+    rows = PL.player_rows(matches(spark, data_dir("sf0.001")), PL.FACT_FIELDS).persist()
+    monkeypatch.setattr(PL, "GATHERED_ROWS", -(-rows.count() // 10))
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        for partitions, tasks in ((64, 10), (10, 11)):
+            spark.conf.set("spark.sql.shuffle.partitions", partitions)
+            profiles = PL.player_profiles(rows)
+            profiles.collect()
+            assert f", {tasks}), REPARTITION_BY_NUM" in profiles._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
