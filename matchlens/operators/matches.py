@@ -81,14 +81,10 @@ def participants(
     df = _corpus_filter(matches, corpus)
     if where is not None:
         df = df.where(where)
-    arrays = df.selectExpr("info.game_id AS game_id", *[f"info.{c} AS {c}" for c in game_columns], *_zip_sql(fields))
+    arrays = df.selectExpr("info.game_id AS game_id", *[f"info.{c} AS {c}" for c in game_columns], _arrays_sql(fields))
     keep = ["game_id", *game_columns]
-    g = (
-        arrays.selectExpr(*keep, f"arrays_zip({', '.join(fields)}) AS _p")
-        .where("game_id IS NOT NULL")
-        .dropDuplicates(["game_id"])
-    )
-    return g.selectExpr(*keep, "posexplode(_p) AS (_pos, _e)").selectExpr(
+    g = arrays.where("game_id IS NOT NULL").dropDuplicates(["game_id"])
+    return g.selectExpr(*keep, _rows_sql(fields)).selectExpr(
         *keep, "CAST(_pos + 1 AS INT) AS slot", *[f"_e.{f} AS {f}" for f in fields]
     )
 
@@ -96,9 +92,14 @@ def participants(
 FACT_GAME_COLUMNS = ["game_duration", "game_version", "queue_id", "game_creation"]
 
 
-def _zip_sql(fields: Sequence[str]) -> list[str]:
-    """SQL projecting each participant field as an array, to be zipped by name."""
-    return [f"info.participants.{f} AS {f}" for f in fields]
+def _arrays_sql(fields: Sequence[str]) -> str:
+    """SQL of a game's participants as one array per field, which takes less memory than an array of rows."""
+    return f"struct({', '.join(f'info.participants.{f} AS {f}' for f in fields)}) AS _p"
+
+
+def _rows_sql(fields: Sequence[str]) -> str:
+    """SQL that turns the arrays of ``_arrays_sql`` into one row per participant."""
+    return f"posexplode(arrays_zip({', '.join(f'_p.{f}' for f in fields)})) AS (_pos, _e)"
 
 
 def participant_facts(matches: DataFrame, fields: Sequence[str], where: Column | None = None) -> DataFrame:
@@ -118,16 +119,14 @@ def participant_facts(matches: DataFrame, fields: Sequence[str], where: Column |
         "corpus = 'ladder' AS _ladder",
         "coalesce(exists(info.participants.game_ended_in_surrender, x -> coalesce(x, false)), false) AS surrendered",
         *[f"info.{c} AS {c}" for c in FACT_GAME_COLUMNS],
-        *_zip_sql(fields),
+        _arrays_sql(fields),
     )
-    g = arrays.selectExpr(
-        "game_id", "_ladder", "surrendered", *FACT_GAME_COLUMNS, f"arrays_zip({', '.join(fields)}) AS _p"
-    ).where("game_id IS NOT NULL").groupBy("game_id").agg(
+    g = arrays.where("game_id IS NOT NULL").groupBy("game_id").agg(
         F.bool_or("_ladder").alias("in_ladder"),
         *[F.first(c).alias(c) for c in ["surrendered", *FACT_GAME_COLUMNS, "_p"]],
     )
     return g.selectExpr(
-        "game_id", "in_ladder", "surrendered", *FACT_GAME_COLUMNS, "posexplode(_p) AS (_pos, _e)"
+        "game_id", "in_ladder", "surrendered", *FACT_GAME_COLUMNS, _rows_sql(fields)
     ).selectExpr(
         "game_id", "CAST(_pos + 1 AS INT) AS slot", "in_ladder", "surrendered", *FACT_GAME_COLUMNS,
         *[f"_e.{f} AS {f}" for f in fields],

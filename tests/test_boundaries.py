@@ -244,3 +244,11 @@ def test_game_level_baselines_read_two_participant_fields(spark, sf001):
     facts = baselines._facts(spark, sf001, ())
     read = re.findall(r"participants:array<struct<([^>]*)>>", facts._jdf.queryExecution().executedPlan().toString())
     assert read and all(len(fields.split(",")) <= 4 for fields in read)
+
+
+def test_games_are_deduplicated_as_one_array_per_field(spark):
+    games = matches_df(spark, [match(1, participants=[participant(1), participant(2)])])
+    for rows in (M.participants(games, ["puuid", "kills"]), M.participant_facts(games, ["puuid", "kills"])):
+        above, below = rows._jdf.queryExecution().optimizedPlan().toString().split("Aggregate ", 1)
+        assert "arrays_zip" in above and "arrays_zip" not in below
+        assert sorted((r.slot, r.puuid) for r in rows.collect()) == [(1, "player-1"), (2, "player-2")]
