@@ -83,7 +83,7 @@ def participants(
         df = df.where(where)
     arrays = df.selectExpr("info.game_id AS game_id", *[f"info.{c} AS {c}" for c in game_columns], _arrays_sql(fields))
     keep = ["game_id", *game_columns]
-    g = arrays.where("game_id IS NOT NULL").dropDuplicates(["game_id"])
+    g = _copies_together(arrays).dropDuplicates(["game_id"])
     return g.selectExpr(*keep, _rows_sql(fields)).selectExpr(
         *keep, "CAST(_pos + 1 AS INT) AS slot", *[f"_e.{f} AS {f}" for f in fields]
     )
@@ -102,6 +102,15 @@ def _rows_sql(fields: Sequence[str]) -> str:
     return f"posexplode(arrays_zip({', '.join(f'_p.{f}' for f in fields)})) AS (_pos, _e)"
 
 
+def _copies_together(games: DataFrame) -> DataFrame:
+    """Rows with a game id, dealt by it before copies are dropped.
+
+    Otherwise Spark drops copies in the reading tasks too, and for that sorts all
+    participants of a task's share of the files in memory.
+    """
+    return games.where("game_id IS NOT NULL").repartition("game_id")
+
+
 def participant_facts(matches: DataFrame, fields: Sequence[str], where: Column | None = None) -> DataFrame:
     """Participant rows of every distinct game, for both the baseline and the player side.
 
@@ -121,7 +130,7 @@ def participant_facts(matches: DataFrame, fields: Sequence[str], where: Column |
         *[f"info.{c} AS {c}" for c in FACT_GAME_COLUMNS],
         _arrays_sql(fields),
     )
-    g = arrays.where("game_id IS NOT NULL").groupBy("game_id").agg(
+    g = _copies_together(arrays).groupBy("game_id").agg(
         F.bool_or("_ladder").alias("in_ladder"),
         *[F.first(c).alias(c) for c in ["surrendered", *FACT_GAME_COLUMNS, "_p"]],
     )

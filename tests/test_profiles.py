@@ -1,9 +1,10 @@
-"""Players' profiles don't depend on whether they count as busy."""
+"""Players' profiles don't depend on how their rows are gathered, and no task has to hold many of them."""
 
 from __future__ import annotations
 
 import pytest
 
+from matchlens.operators import matches as M
 from matchlens.operators import players as PL
 from matchlens.plans._common import matches
 from tests.conftest import data_dir
@@ -42,3 +43,11 @@ def test_joins_do_not_merge_the_tasks_that_gather_rows(spark, monkeypatch):
             assert f", {tasks}), REPARTITION_BY_NUM" in profiles._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
+@pytest.mark.parametrize("participants", [M.participants, M.participant_facts])
+def test_reading_tasks_do_not_sort_games(spark, participants):
+    rows = participants(matches(spark, data_dir("sf0.001")), ["puuid", "kills"])
+    above, reading = rows._jdf.queryExecution().executedPlan().toString().split("Exchange", 1)
+    assert "Sort" in above
+    assert "Sort" not in reading
